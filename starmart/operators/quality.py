@@ -33,27 +33,34 @@ def row_flags(df: DataFrame) -> dict[str, Column]:
     }
 
 
-def check_counts(staged: DataFrame, batch_col: str = "batch_date") -> DataFrame:
+def check_counts(
+    staged: DataFrame, batch_col: str = "batch_date", extra: dict[str, Column] | None = None
+) -> DataFrame:
     """Wide report: one row per batch with a violation count per check.
 
     Batches are the distinct values of ``batch_col``; a batch present in the
     data is never empty, so ``dq_staging_not_empty`` is 0 there (see
     :func:`check_counts_single` for a staging table that may be empty).
+    ``extra`` adds more per-row counts (name -> predicate) to the same pass.
     """
-    flags = row_flags(staged)
+    flags = {**row_flags(staged), **(extra or {})}
     per_key = staged.groupBy(batch_col, "uuid").agg(
         F.count(F.lit(1)).alias("n"),
         *[F.count_if(pred).alias(name) for name, pred in flags.items()],
     )
     return per_key.groupBy(batch_col).agg(
         F.sum("n").alias("rows"),
-        F.sum("dq_no_null_uuid").alias("dq_no_null_uuid"),
         F.count_if(F.col("n") > 1).alias("dq_no_duplicate_uuid"),
-        F.sum("dq_required_fields_present").alias("dq_required_fields_present"),
-        F.sum("dq_valid_dates").alias("dq_valid_dates"),
+        *[F.sum(name).alias(name) for name in flags],
     ).withColumn("dq_staging_not_empty", (F.col("rows") == 0).cast("bigint"))
 
 
+def failed_checks(counts: DataFrame) -> Column:
+    """Names of the failed checks of a wide report row, in check order."""
+    names = F.array(*[F.when(F.col(n) != 0, F.lit(n)) for n in STAGING_CHECKS])
+    return F.filter(names, lambda x: x.isNotNull())
+
+
 def to_long(counts: DataFrame, batch_col: str = "batch_date") -> DataFrame:
     """(batch, check_name, violations, passed) in the fixed check order."""
     stacked = counts.select(
