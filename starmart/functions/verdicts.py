@@ -2,25 +2,25 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # Text values that count as a pass; compared exactly, case-sensitive, untrimmed.
 TRUTHY_TEXT = ("t", "true", "1")
 
 
-def passes(cell: Column, data_type: T.DataType) -> Column:
-    """True only for boolean true, a number equal to 1, or the exact texts above.
+def passes_sql(cell: str, data_type: T.DataType) -> str:
+    """SQL predicate: true only for boolean true, a number equal to 1, or the exact texts above.
 
-    Anything else, NULL included, is false.
+    Anything else, NULL included, is false. ``cell`` is a SQL expression of
+    type ``data_type``.
     """
     if isinstance(data_type, T.BooleanType):
-        out = cell
+        test = f"{cell}"
     elif isinstance(data_type, T.NumericType):
-        out = cell.cast("double") == F.lit(1.0)
+        test = f"CAST({cell} AS DOUBLE) = 1.0"
     elif isinstance(data_type, T.StringType):
-        out = cell.isin(*TRUTHY_TEXT)
+        texts = ", ".join(f"'{t}'" for t in TRUTHY_TEXT)
+        test = f"{cell} IN ({texts})"
     else:
-        out = F.lit(False)
-    return F.coalesce(out, F.lit(False))
+        test = "false"
+    return f"coalesce({test}, false)"
