@@ -15,10 +15,6 @@ from pyspark.sql import functions as F
 
 from starmart.session import state_root
 
-# Rows per range partition aimed at when numbering; the partition count
-# follows the data instead of a fixed setting.
-ROWS_PER_PARTITION = 2_000_000
-
 
 def assign_keys(
     rows: DataFrame,
@@ -36,7 +32,7 @@ def assign_keys(
     spark = rows.sparkSession
     state_root(spark)
     if partitions is None:
-        partitions = max(1, min(spark.sparkContext.defaultParallelism * 4, 1 + rows.count() // ROWS_PER_PARTITION))
+        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     pinned = ordered.checkpoint(eager=True)
     numbered = pinned.withColumn("_pid", F.spark_partition_id()).withColumn(

@@ -35,7 +35,7 @@ def type1_upsert(
     update column from the source even where it is NULL, and get ``stamp``.
     Target rows with no match are kept as they are (repeats included).
     ``insert_map`` gives each target column of a new row as an expression
-    over the source.
+    over the source; ``stamp`` may refer to source columns as ``s.<name>``.
     """
     t = target.alias("t")
     s = source.alias("s")

@@ -55,12 +55,14 @@ def has_address() -> Column:
 # ----------------------------------------------------------------- users
 
 
-def audit_user_source(staged: DataFrame, users: DataFrame) -> None:
+def audit_user_source(staged: DataFrame, users: DataFrame, stored_usernames: bool = True) -> None:
     """Refuse a batch the user upsert cannot apply.
 
     A NULL or repeated uuid, or a written row with a NULL or over-long
     required value. Matched users keep their stored username, so that value
-    is checked on the stored rows of matched users only.
+    is checked on the stored rows of matched users, unless
+    ``stored_usernames`` is false (the upsert never changes a username, so
+    it cannot introduce a bad one).
     """
     per_key = staged.groupBy("uuid").agg(F.count(F.lit(1)).alias("n"))
     key_counts = per_key.agg(
@@ -75,9 +77,11 @@ def audit_user_source(staged: DataFrame, users: DataFrame) -> None:
     keys_t = users.select(F.col("user_uuid").alias("uuid")).distinct()
     bad_name = F.col("username").isNull() | over_length("username", USER_LENGTHS["username"])
     new_bad = staged.join(keys_t, "uuid", "left_anti").where(bad_name).count()
-    matched_bad = (
-        users.where(bad_name).select(F.col("user_uuid").alias("uuid")).join(staged.select("uuid"), "uuid", "left_semi").count()
-    )
+    matched_bad = 0
+    if stored_usernames:
+        matched_bad = (
+            users.where(bad_name).select(F.col("user_uuid").alias("uuid")).join(staged.select("uuid"), "uuid", "left_semi").count()
+        )
     _raise_if(
         {
             "null_uuid": key_counts["null_uuid"],
@@ -90,10 +94,19 @@ def audit_user_source(staged: DataFrame, users: DataFrame) -> None:
     )
 
 
-def load_users(users: DataFrame, staged: DataFrame, as_of: dt.datetime, audit: bool = True) -> DataFrame:
+def audit_stored_usernames(users: DataFrame, staged: DataFrame) -> None:
+    """Refuse a batch matching stored users whose username is NULL or over-long."""
+    bad_name = F.col("username").isNull() | over_length("username", USER_LENGTHS["username"])
+    n = users.where(bad_name).select(F.col("user_uuid").alias("uuid")).join(staged.select("uuid"), "uuid", "left_semi").count()
+    _raise_if({"bad_stored_username": n}, "user load refused")
+
+
+def load_users(
+    users: DataFrame, staged: DataFrame, as_of: dt.datetime, audit: bool = True, stored_usernames: bool = True
+) -> DataFrame:
     """The user dimension after a type-1 upsert of one staged batch."""
     if audit:
-        audit_user_source(staged, users)
+        audit_user_source(staged, users, stored_usernames)
     insert_map = {"user_uuid": F.col("s.uuid"), "username": F.col("s.username")}
     insert_map.update({c: F.col(f"s.{c}") for c in USER_UPDATE_COLUMNS})
     return merge.type1_upsert(

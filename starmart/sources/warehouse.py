@@ -37,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._committed: dict[str, list[int]] | None = None
 
     # ------------------------------------------------------------ layout
 
@@ -50,9 +51,14 @@ class Warehouse:
             return self.spark.createDataFrame([], COMMITS_SCHEMA)
 
     def committed(self) -> dict[str, list[int]]:
-        """Committed versions per table (a few rows per run; collected)."""
-        rows = self._commits().groupBy("table_name").agg(F.sort_array(F.collect_set("version")).alias("v")).collect()
-        return {r.table_name: list(r.v) for r in rows}
+        """Committed versions per table (a few rows per run; collected once per instance).
+
+        This instance is the only writer, so its own commits keep the cache current.
+        """
+        if self._committed is None:
+            rows = self._commits().groupBy("table_name").agg(F.sort_array(F.collect_set("version")).alias("v")).collect()
+            self._committed = {r.table_name: list(r.v) for r in rows}
+        return self._committed
 
     def next_version(self) -> int:
         versions = [v for vs in self.committed().values() for v in vs]
@@ -99,6 +105,9 @@ class Warehouse:
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         rows = [(n, version, now) for n in names]
         self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_commits"))
+        committed = self.committed()
+        for n in names:
+            committed[n] = sorted(set(committed.get(n, [])) | {version})
 
     def seed(self, tables: dict[str, DataFrame]) -> None:
         """Start the warehouse from existing tables (version 1 of each)."""
