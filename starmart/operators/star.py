@@ -48,6 +48,13 @@ def _raise_if(counts: dict[str, int], what: str) -> None:
         raise LoadAuditError(f"{what}: " + ", ".join(f"{k}={v}" for k, v in bad.items()))
 
 
+def ddl_of(table: str) -> str:
+    """Declared columns of a warehouse table as a DDL string (for empty tables)."""
+    from starmart.schema import WAREHOUSE_TABLES, ddl
+
+    return ddl(WAREHOUSE_TABLES[table])
+
+
 def has_address() -> Column:
     return ~_any([F.col(k).isNull() for k in ADDRESS_KEY])
 
