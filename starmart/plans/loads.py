@@ -198,3 +198,66 @@ def custom_sql_checks(spark: SparkSession, base: str) -> DataFrame:
     dates = [r.batch_date for r in partitioned.select("batch_date").distinct().orderBy("batch_date").collect()]
     rules = [(r.rule_name, r.sql_text) for r in tables.quality_rules(spark, base).collect()]
     return checks.run_checks(spark, partitioned, dates, rules)
+
+
+# Reference SQL (DuckDB dialect) stating what the jobs above return, for the
+# default batch 2026-06-30 and as_of 2026-07-01 00:00:00.
+_S = "(SELECT * FROM landed_users WHERE batch_date = DATE '2026-06-30')"
+_ATTRS = ", ".join(USER_UPDATE_COLUMNS)
+
+UPSERT_DIM_USERS_SQL = f"""
+SELECT t.user_uuid, t.username, {", ".join(f"s.{c}" for c in USER_UPDATE_COLUMNS)},
+       TIMESTAMP '2026-07-01 00:00:00' AS updated_at
+FROM warehouse_users t JOIN {_S} s ON s.uuid = t.user_uuid
+UNION ALL
+SELECT * FROM warehouse_users t WHERE t.user_uuid NOT IN (SELECT uuid FROM {_S} WHERE uuid IS NOT NULL)
+UNION ALL
+SELECT s.uuid, s.username, {_ATTRS}, TIMESTAMP '2026-07-01 00:00:00'
+FROM {_S} s WHERE s.uuid NOT IN (SELECT user_uuid FROM warehouse_users)
+"""
+
+ASSIGN_SURROGATE_KEYS_SQL = """
+WITH new AS (
+  SELECT DISTINCT street_number, street_name, postcode FROM landed_users l
+  WHERE street_number IS NOT NULL AND street_name IS NOT NULL AND postcode IS NOT NULL
+    AND NOT EXISTS (SELECT 1 FROM warehouse_locations w WHERE w.street_number = l.street_number
+                    AND w.street_name = l.street_name AND w.postcode = l.postcode))
+SELECT street_number, street_name, postcode,
+       (SELECT max(location_key) FROM warehouse_locations) + row_number() OVER (ORDER BY street_number, street_name, postcode) AS location_key
+FROM new
+"""
+
+UPSERT_CHANGE_CLASSIFICATION_SQL = f"""
+WITH s AS (SELECT * FROM {_S} WHERE uuid IS NOT NULL),
+k AS (SELECT uuid AS user_uuid FROM s UNION SELECT user_uuid FROM warehouse_users),
+pairs AS (
+  SELECT s.uuid AS user_uuid, {", ".join(f"bool_or(s.{c} IS DISTINCT FROM t.{c}) AS d_{c}" for c in USER_UPDATE_COLUMNS)}
+  FROM s JOIN warehouse_users t ON t.user_uuid = s.uuid GROUP BY s.uuid)
+SELECT k.user_uuid,
+  CASE WHEN p.user_uuid IS NOT NULL THEN 'matched'
+       WHEN k.user_uuid IN (SELECT uuid FROM s) THEN 'new' ELSE 'untouched' END AS status,
+  CASE WHEN p.user_uuid IS NOT NULL THEN list_filter([{", ".join(f"CASE WHEN p.d_{c} THEN '{c}' END" for c in USER_UPDATE_COLUMNS)}], lambda x: x IS NOT NULL)
+       ELSE CAST([] AS VARCHAR[]) END AS changed
+FROM k LEFT JOIN pairs p USING (user_uuid)
+"""
+
+CASCADE_DELETE_USERS_SQL = """
+WITH r AS (SELECT DISTINCT lower(trim(user_uuid, ' ')) AS k FROM erasure_requests)
+SELECT 'dim_users' AS table_name, user_uuid, CAST(NULL AS BIGINT) AS registration_id
+FROM warehouse_users WHERE lower(user_uuid) IN (SELECT k FROM r)
+UNION ALL
+SELECT 'fact_user_registrations', user_uuid, registration_id
+FROM warehouse_registrations WHERE lower(user_uuid) IN (SELECT k FROM r)
+"""
+
+LOAD_DIM_DATES_SQL = """
+WITH k AS (SELECT dob_date_key AS k FROM warehouse_registrations UNION SELECT reg_date_key FROM warehouse_registrations),
+days AS (
+  SELECT CAST(to_timestamp(k) AS DATE) AS d FROM k WHERE k IS NOT NULL
+  UNION
+  SELECT CAST(t.d AS DATE) FROM generate_series(TIMESTAMP '2006-01-01', TIMESTAMP '2026-12-31', INTERVAL 1 DAY) t(d))
+SELECT CAST(epoch(d) AS INT) AS date_key, d AS full_date, CAST(year(d) AS INT) AS year, CAST(month(d) AS INT) AS month,
+       CAST(day(d) AS INT) AS day, CAST(quarter(d) AS INT) AS quarter, rpad(dayname(d), 9, ' ') AS day_of_week,
+       isodow(d) IN (6, 7) AS is_weekend
+FROM days
+"""
