@@ -58,6 +58,7 @@ def run_checks(
     rules: list[tuple[str, str]],
     batch_col: str = "batch_date",
     workers: int = 8,
+    batches_per_statement: int = 1,
 ) -> DataFrame:
     """Verdicts of every rule over every batch: (batch, rule_name, outcome, passed).
 
@@ -74,13 +75,17 @@ def run_checks(
         schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema
         typed.append((name, sql, passes_sql("first(v)", schema.fields[0].dataType)))
 
-    def work(value) -> list[tuple]:
-        result = spark.sql(batch_statement(typed, source, batch_col, value)).collect()
-        return [(value, r.rule_name, r.outcome, r.passed) for r in result]
+    def work(group: list) -> list[tuple]:
+        parts = [
+            f"SELECT {_literal(v)} AS _batch, * FROM ({batch_statement(typed, source, batch_col, v)})" for v in group
+        ]
+        result = spark.sql(" UNION ALL ".join(parts)).collect()
+        return [(r._batch, r.rule_name, r.outcome, r.passed) for r in result]
 
+    groups = [batch_values[i : i + batches_per_statement] for i in range(0, len(batch_values), batches_per_statement)]
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(batch_values)))) as pool:
-            results = [row for part in pool.map(work, batch_values) for row in part]
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(groups)))) as pool:
+            results = [row for part in pool.map(work, groups) for row in part]
     finally:
         spark.catalog.dropTempView(source)
     return spark.createDataFrame(results, schema_out)
