@@ -55,3 +55,24 @@ def max_key(df: DataFrame, col: str) -> int:
     """The largest key of a table, 0 when it is empty (one aggregate row)."""
     value = df.agg(F.max(col)).first()[0]
     return int(value) if value is not None else 0
+
+
+def with_previous(rows: DataFrame, order: list[str], group: str, carry: list[str]) -> DataFrame:
+    """Each row with the ``carry`` columns of the row before it in ``order`` within its ``group``.
+
+    A lag over a window partitioned by ``group`` sorts a whole group in one
+    task, which a group holding a third of all rows cannot afford. Here the
+    rows get dense global positions (range-partitioned, see
+    :func:`assign_keys`) and are joined to themselves on position - 1: an
+    equi-join on a unique key, so no task receives more than its share.
+    ``order`` must start with ``group`` and be a total order over the rows.
+    Rows without a predecessor in their group are dropped.
+    """
+    numbered = assign_keys(rows, order, "_pos")
+    prev = numbered.select(
+        (F.col("_pos") + F.lit(1)).alias("_pos"),
+        F.col(group).alias("_prev_group"),
+        *[F.col(c).alias(f"prev_{c}") for c in carry],
+    )
+    joined = numbered.join(prev, "_pos").where(F.col(group) == F.col("_prev_group"))
+    return joined.drop("_pos", "_prev_group")

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import (
@@ -15,6 +15,7 @@ from starmart.functions.dates import (
     parse_day,
 )
 from starmart.functions.text import email_domain, is_blank
+from starmart.operators import keys
 from starmart.schema import ADDRESS_KEY, LANDED_COLUMNS
 from starmart.sources import tables
 
@@ -130,17 +131,15 @@ def user_attribute_changes(spark: SparkSession, base: str) -> DataFrame:
     """Each change of a user's email or phone between consecutive landed appearances.
 
     Appearances tied on (batch, extraction) are reduced to distinct values
-    first; the window then compares each appearance with the previous one.
+    first. The previous appearance comes from a global ordering joined on
+    position (:func:`keys.with_previous`), not from a window per uuid, so a
+    user with a huge history is spread over many tasks.
     """
     landed = tables.landed_users(spark, base).where(~is_blank("uuid"))
     seen = landed.select("uuid", "batch_date", "extracted_at", "email", "phone").distinct()
-    w = Window.partitionBy("uuid").orderBy("batch_date", "extracted_at", "email", "phone")
-    with_prev = seen.select(
-        "*",
-        F.lag("email").over(w).alias("prev_email"),
-        F.lag("phone").over(w).alias("prev_phone"),
-        F.row_number().over(w).alias("_pos"),
-    ).where(F.col("_pos") > 1)
+    with_prev = keys.with_previous(
+        seen, ["uuid", "batch_date", "extracted_at", "email", "phone"], "uuid", ["email", "phone"]
+    )
     changes = F.array(
         F.when(
             ~F.col("email").eqNullSafe(F.col("prev_email")),
