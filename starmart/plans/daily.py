@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START
 from starmart.operators import calendar, quality, star
 from starmart.plans.audit_reports import batch_acceptance
+from starmart.plans.ingest import landing_table_for
 from starmart.schema import DIM_USERS, FACT_REGISTRATIONS, columns
 from starmart.session import fresh_dir
 from starmart.sources import landing, tables
@@ -161,8 +162,10 @@ def daily_star_load(
 ) -> DataFrame:
     """The fact table after the daily run for one batch date over the existing warehouse."""
     wh = seed_warehouse(spark, base, fresh_dir(spark, "warehouse"))
+    files = tables.landing_files(spark, base)
     run_daily_load(
-        spark, wh, tables.landed_users(spark, base), batch_date, as_of, files=tables.landing_files(spark, base)
+        spark, wh, tables.landed_users(spark, base), batch_date, as_of, files=files,
+        landing_table=landing_table_for(spark, files),
     )
     return wh.read(FACT)
 

@@ -13,7 +13,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.schema import LANDED_COLUMNS, STAGING_COLUMNS
+from starmart.schema import LANDED_COLUMNS, RECORD_FIELDS, STAGING_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -79,3 +79,28 @@ def drop_batches(spark: SparkSession, table: str, dates: list[dt.date]) -> list[
             log.warning("could not drop batch %s from %s: %s", d, table, exc)
             failures.append((d, str(exc)))
     return failures
+
+
+LANDING_DDL = "extracted_at timestamp, " + ", ".join(f"{name} {t}" for name, t in RECORD_FIELDS)
+
+
+def register_landing_table(spark: SparkSession, table: str, location: str, dates: list[dt.date]) -> str:
+    """A catalog table over a landing area, partitioned by batch date, listing ``dates``.
+
+    The table is external (it owns no data): dropping a partition takes the
+    batch out of the table without deleting files, which stays the job of
+    the storage's own lifecycle rules.
+    """
+    spark.sql(
+        f"CREATE TABLE IF NOT EXISTS {table} ({LANDING_DDL}, batch_date date) USING parquet "
+        f"PARTITIONED BY (batch_date) LOCATION '{location}'"
+    )
+    for i in range(0, len(dates), 100):
+        specs = " ".join(f"PARTITION (batch_date = DATE'{d.isoformat()}')" for d in dates[i : i + 100])
+        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
+    return table
+
+
+def listed_batches(spark: SparkSession, table: str) -> list[dt.date]:
+    """Batch dates a landing table lists (catalog metadata only)."""
+    return sorted(dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())

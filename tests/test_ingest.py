@@ -22,3 +22,23 @@ def test_ingest_matches_sql(spark, sf001, query, sql):
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
 def test_ingest_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
+
+
+def test_expired_batches_leave_the_landing_table(spark, sf001):
+    from starmart.sources import landing, tables
+
+    files = tables.landing_files(spark, sf001)
+    table = ig.landing_table_for(spark, files)
+    report = ig.expire_landing_batches(spark, sf001, landing_table=table)
+    kept = sorted(r.batch_date for r in report.where("NOT expired").collect())
+    assert landing.listed_batches(spark, table) == kept
+    assert 0 < len(kept) < report.count()
+
+
+def test_retention_cutoff_is_strict(spark):
+    rows = [(dt.date(2026, 6, 1), dt.datetime(2026, 6, 28)), (dt.date(2026, 6, 2), dt.datetime(2026, 6, 27, 23, 59, 59))]
+    files = spark.createDataFrame(rows, "batch_date date, modified_at timestamp")
+    from starmart.sources import landing
+
+    got = {r.batch_date: r.expired for r in landing.expiry_report(files, dt.datetime(2026, 7, 1), 3).collect()}
+    assert got == {dt.date(2026, 6, 1): False, dt.date(2026, 6, 2): True}
