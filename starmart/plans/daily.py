@@ -177,7 +177,11 @@ def _compare_runs(first: dict[str, DataFrame], second: dict[str, DataFrame]) ->
     for name in ("dim_users", "dim_locations", FACT):
         a, b = first[name], second[name]
         cols = [c for c in a.columns if c != "updated_at"]
-        new = b.select(*cols).exceptAll(a.select(*cols))
+        same = None
+        for c in cols:
+            cond = b[c].eqNullSafe(a[c])
+            same = cond if same is None else same & cond
+        new = b.select(*cols).alias("b").join(a.select(*cols).alias("a"), same, "left_anti")
         out.append((name, a.count(), b.count(), new.count()))
     return spark.createDataFrame(out, "table_name string, rows_first bigint, rows_second bigint, new_rows bigint")
 

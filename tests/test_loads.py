@@ -12,6 +12,8 @@ CASES = [
     (ld.upsert_change_classification, ld.UPSERT_CHANGE_CLASSIFICATION_SQL),
     (ld.cascade_delete_users, ld.CASCADE_DELETE_USERS_SQL),
     (ld.load_dim_dates, ld.LOAD_DIM_DATES_SQL),
+    (ig.load_landing_to_staging, ig.LOAD_LANDING_TO_STAGING_SQL),
+    (ig.expire_landing_batches, ig.EXPIRE_LANDING_BATCHES_SQL),
 ]
 
 
