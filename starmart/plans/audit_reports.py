@@ -135,7 +135,7 @@ def constraint_audit_summary(spark: SparkSession, base: str) -> DataFrame:
     return out.withColumn("passed", F.col("violations") == 0)
 
 
-# Reference SQL (DuckDB dialect) stating what the audits above return.
+# The audits above stated as DuckDB SQL; the tests compare the two.
 def _incoming_length_sql() -> str:
     from starmart.schema import STAGED_LENGTHS
 

@@ -249,7 +249,7 @@ def approx_distinct_emails_by_domain(spark: SparkSession, base: str) -> DataFram
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return.
+# The reports above stated as DuckDB SQL; the tests compare the two.
 EXACT_DUPLICATE_RECORDS_SQL = f"""
 SELECT batch_date, extracted_at, uuid, count(*) AS copies FROM landed_users
 GROUP BY {", ".join(LANDED_COLUMNS)} HAVING count(*) > 1

@@ -200,7 +200,7 @@ def custom_sql_checks(spark: SparkSession, base: str) -> DataFrame:
     return checks.run_checks(spark, partitioned, dates, rules)
 
 
-# Reference SQL (DuckDB dialect) stating what the jobs above return, for the
+# The jobs above stated as DuckDB SQL; the tests compare the two. For the
 # default batch 2026-06-30 and as_of 2026-07-01 00:00:00.
 _S = "(SELECT * FROM landed_users WHERE batch_date = DATE '2026-06-30')"
 _ATTRS = ", ".join(USER_UPDATE_COLUMNS)

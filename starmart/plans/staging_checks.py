@@ -37,7 +37,7 @@ def dq_violation_rows(spark: SparkSession, base: str, quarantine: str | None = N
     return spark.read.parquet(target)
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return.
+# The reports above stated as DuckDB SQL; the tests compare the two.
 STAGING_QUALITY_GATE_SQL = """
 WITH per_key AS (
   SELECT batch_date, uuid, count(*) AS n,

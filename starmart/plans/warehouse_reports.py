@@ -143,7 +143,7 @@ def landing_storage_by_date(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-# Reference SQL (DuckDB dialect) stating what the reports above return.
+# The reports above stated as DuckDB SQL; the tests compare the two.
 USERNAME_COLLISIONS_SQL = """
 SELECT username, count(DISTINCT user_uuid) AS users FROM warehouse_users
 WHERE username IS NOT NULL GROUP BY username HAVING count(DISTINCT user_uuid) >= 2
