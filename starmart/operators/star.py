@@ -191,12 +191,15 @@ def new_facts(
     as_of: dt.datetime,
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
+    registered_years_to_as_of: bool = False,
 ) -> DataFrame:
     """Fact rows of users seen for the first time, without registration ids.
 
     The address lookup uses one location per complete address key; the
     dates dimension holds one row per day of a bounded range, so both date
-    lookups broadcast it.
+    lookups broadcast it. By default ``registered_years`` repeats the age at
+    registration (as the warehouse always has); ``registered_years_to_as_of``
+    counts years from registration to ``as_of`` instead.
     """
     loc = (
         locations.where(has_address())
@@ -217,6 +220,7 @@ def new_facts(
     fresh = one.join(facts.select(F.col("user_uuid").alias("uuid")).where(F.col("uuid").isNotNull()).distinct(), "uuid", "left_anti")
     as_of_day = F.lit(as_of.date())
     age = completed_years("dob", "reg")
+    years = completed_years("reg", as_of_day) if registered_years_to_as_of else age
     return fresh.select(
         F.col("uuid").alias("user_uuid"),
         "location_key",
@@ -224,7 +228,7 @@ def new_facts(
         "reg_date_key",
         age.alias("age_at_registration"),
         completed_years("dob", as_of_day).alias("current_age"),
-        age.alias("registered_years"),
+        years.alias("registered_years"),
         ntz(as_of).alias("created_at"),
     )
 

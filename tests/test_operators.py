@@ -127,3 +127,11 @@ def test_custom_check_truthiness(spark):
             assert out[name] == ("no_rows", False)
         else:
             assert out[name] == ("fail", False), name
+
+
+def test_registered_years_option_counts_to_as_of(spark):
+    s = staged(spark, [row("a")])
+    locs = star.load_locations(empty(spark, "dim_locations"), s)
+    new = star.new_facts(empty(spark, "fact_user_registrations"), locs, calendar.calendar(spark), s,
+                         dt.datetime(2026, 6, 8), registered_years_to_as_of=True).first()
+    assert (new.age_at_registration, new.registered_years) == (11, 6)
