@@ -67,17 +67,29 @@ def expiry_report(files: DataFrame, as_of: dt.datetime, days_to_keep: int = 3) -
 def drop_batches(spark: SparkSession, table: str, dates: list[dt.date]) -> list[tuple[dt.date, str]]:
     """Drop the partitions of ``dates`` from a partitioned landing table in the catalog.
 
-    Spark removes the data of a managed table's dropped partitions. A failed
-    drop is logged and returned, not raised, so that retention never fails
-    the run it follows.
+    Dates go in groups of 100 per statement; if a group fails, its dates
+    are retried one by one. A failed drop is logged and returned, not
+    raised, so that retention never fails the run it follows.
     """
     failures = []
-    for d in dates:
+
+    def drop(group: list[dt.date]) -> None:
+        specs = ", ".join(f"PARTITION (batch_date = DATE'{d.isoformat()}')" for d in group)
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {specs}")
+
+    for i in range(0, len(dates), 100):
+        group = dates[i : i + 100]
         try:
-            spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (batch_date = DATE'{d.isoformat()}')")
-        except Exception as exc:  # reported, by design
-            log.warning("could not drop batch %s from %s: %s", d, table, exc)
-            failures.append((d, str(exc)))
+            drop(group)
+            continue
+        except Exception as exc:
+            log.warning("dropping %d batches from %s failed, retrying one by one: %s", len(group), table, exc)
+        for d in group:
+            try:
+                drop([d])
+            except Exception as exc:
+                log.warning("could not drop batch %s from %s: %s", d, table, exc)
+                failures.append((d, str(exc)))
     return failures
 
 
