@@ -407,3 +407,54 @@ def replay_fact_registrations(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after replaying every landed batch in date order (set-wise backfill)."""
     wh = backfill_warehouse(spark, base, fresh_dir(spark, "replay"))
     return wh.read(FACT).select(*columns(FACT_REGISTRATIONS))
+
+
+def replay_batch_report(spark: SparkSession, base: str) -> DataFrame:
+    """Per landed batch of a history replay: loaded or skipped, why, and what it adds.
+
+    One row per batch date: status (``loaded`` or ``skipped``), the failed
+    staging checks, rows breaking a load rule, and the users, location rows
+    and facts the batch adds to the warehouse when replayed in date order.
+    Computed set-wise like :func:`backfill`: each user, address and fact is
+    credited to the first accepted batch that brings it.
+    """
+    from starmart.functions.dates import in_range, parse_day
+    from starmart.schema import ADDRESS_KEY, STAGING_COLUMNS
+
+    staged = tables.landed_users(spark, base).select(*STAGING_COLUMNS)
+    verdicts = batch_acceptance(staged)
+    accepted = verdicts.where("accepted").select("batch_date")
+    rows = staged.join(F.broadcast(accepted), "batch_date", "left_semi")
+    users = tables.warehouse_users(spark, base).select(F.col("user_uuid").alias("uuid")).distinct()
+    locations = tables.warehouse_locations(spark, base).where(star.has_address()).select(*ADDRESS_KEY).distinct()
+    facts = tables.warehouse_registrations(spark, base).select(F.col("user_uuid").alias("uuid")).distinct()
+
+    new_users = (
+        rows.groupBy("uuid").agg(F.min("batch_date").alias("batch_date")).join(users, "uuid", "left_anti")
+        .groupBy("batch_date").agg(F.count(F.lit(1)).alias("new_users"))
+    )
+    first_addr = (
+        rows.where(star.has_address()).groupBy(*ADDRESS_KEY).agg(F.min("batch_date").alias("batch_date"))
+        .join(locations, ADDRESS_KEY, "left_anti").select("batch_date")
+    )
+    partial = rows.where(~star.has_address()).select("batch_date")
+    new_locations = first_addr.unionByName(partial).groupBy("batch_date").agg(F.count(F.lit(1)).alias("new_locations"))
+    eligible = rows.where(
+        star.has_address()
+        & in_range(parse_day("dob_date"), CALENDAR_START, CALENDAR_END)
+        & in_range(parse_day("registered_date"), CALENDAR_START, CALENDAR_END)
+    )
+    new_facts = (
+        eligible.groupBy("uuid").agg(F.min("batch_date").alias("batch_date")).join(facts, "uuid", "left_anti")
+        .groupBy("batch_date").agg(F.count(F.lit(1)).alias("new_facts"))
+    )
+    out = verdicts
+    for part in (new_users, new_locations, new_facts):
+        out = out.join(part, "batch_date", "left")
+    return out.select(
+        "batch_date",
+        F.when(F.col("accepted"), F.lit("loaded")).otherwise(F.lit("skipped")).alias("status"),
+        "failed_checks",
+        "audit_failures",
+        *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("new_users", "new_locations", "new_facts")],
+    )

@@ -73,3 +73,16 @@ def test_resume_after_stop_reaches_uninterrupted_facts(spark, sf0001):
     resumed = daily.resume_after_failed_fact_load(spark, sf0001)
     straight = daily.daily_star_load(spark, sf0001)
     assert _rows(resumed, drop=ignore) == _rows(straight, drop=ignore)
+
+
+def test_replay_batch_report_adds_up_to_the_backfill(spark, sf001):
+    report = daily.replay_batch_report(spark, sf001)
+    totals = report.agg(F.sum("new_users"), F.sum("new_locations"), F.sum("new_facts")).first()
+    users = daily.replay_landing_history(spark, sf001)
+    stored = tables.warehouse_users(spark, sf001)
+    new_users = users.select("user_uuid").distinct().subtract(stored.select("user_uuid").distinct()).count()
+    facts = daily.replay_fact_registrations(spark, sf001).count() - tables.warehouse_registrations(spark, sf001).count()
+    assert totals[0] == new_users and totals[2] == facts
+    skipped = report.where("status = 'skipped'").collect()
+    assert skipped and all(r.failed_checks or r.audit_failures for r in skipped)
+    assert report.where("status = 'skipped' AND (new_users + new_locations + new_facts) > 0").count() == 0
