@@ -50,19 +50,20 @@ class RunResult:
 
 
 def seed_warehouse(spark: SparkSession, base: str, root: str) -> Warehouse:
-    """A warehouse at ``root`` holding the existing tables of ``base``.
+    """A warehouse at ``root`` over the existing tables of ``base``.
 
-    The dates dimension starts with the days the existing facts refer to.
+    The user, location and fact tables are adopted in place, not copied; the
+    dates dimension starts with the days the existing facts refer to.
     """
     wh = Warehouse(spark, root)
     facts = tables.warehouse_registrations(spark, base)
     wh.seed(
-        {
-            "dim_users": tables.warehouse_users(spark, base),
-            "dim_locations": tables.warehouse_locations(spark, base),
-            "dim_dates": calendar.calendar_for_keys(facts),
-            FACT: facts,
-        }
+        {"dim_dates": calendar.calendar_for_keys(facts)},
+        paths={
+            "dim_users": tables.table_path(base, "warehouse_users"),
+            "dim_locations": tables.table_path(base, "warehouse_locations"),
+            FACT: tables.table_path(base, "warehouse_registrations"),
+        },
     )
     return wh
 

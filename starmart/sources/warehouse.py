@@ -10,7 +10,8 @@ version ``_version``:
   new version; readers take every committed version.
 
 A version becomes visible only when a row naming it is appended to the
-``_commits`` table, after its data is fully written. A run that stops midway
+``_commits`` table, after its data is fully written. An existing Parquet
+table can be adopted as a table's first version by path, without copying. A run that stops midway
 leaves an uncommitted partition that no reader sees; the retry reuses the
 same version number and overwrites that partition (dynamic partition
 overwrite), so nothing partial survives and writes are safe to repeat.
@@ -28,7 +29,7 @@ from starmart.schema import WAREHOUSE_TABLES, columns, ddl
 
 REPLACED = {"dim_users"}
 INSERT_ONLY = {"dim_locations", "dim_dates", "fact_user_registrations"}
-COMMITS_SCHEMA = "table_name string, version int, committed_at timestamp"
+COMMITS_SCHEMA = "table_name string, version int, committed_at timestamp, source string"
 
 
 class Warehouse:
@@ -38,6 +39,7 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._committed: dict[str, list[int]] | None = None
+        self._sources: dict[tuple[str, int], str] = {}
 
     # ------------------------------------------------------------ layout
 
@@ -56,8 +58,13 @@ class Warehouse:
         This instance is the only writer, so its own commits keep the cache current.
         """
         if self._committed is None:
-            rows = self._commits().groupBy("table_name").agg(F.sort_array(F.collect_set("version")).alias("v")).collect()
-            self._committed = {r.table_name: list(r.v) for r in rows}
+            rows = self._commits().collect()
+            committed: dict[str, set[int]] = {}
+            for r in rows:
+                committed.setdefault(r.table_name, set()).add(r.version)
+                if r.source:
+                    self._sources[(r.table_name, r.version)] = r.source
+            self._committed = {t: sorted(v) for t, v in committed.items()}
         return self._committed
 
     def next_version(self) -> int:
@@ -75,13 +82,20 @@ class Warehouse:
         versions = self.committed().get(name)
         if not versions:
             return self.spark.createDataFrame([], ddl(fields))
-        schema = ddl(fields) + ", _version int"
-        df = self.spark.read.schema(schema).parquet(self.path(name))
-        if name in REPLACED:
-            df = df.where(F.col("_version") == versions[-1])
-        else:
-            df = df.where(F.col("_version").isin(versions))
-        return df.select(*columns(fields))
+        cols = columns(fields)
+        wanted = versions[-1:] if name in REPLACED else versions
+        adopted = [self._sources[(name, v)] for v in wanted if (name, v) in self._sources]
+        written = [v for v in wanted if (name, v) not in self._sources]
+        frames = [
+            self.spark.read.parquet(src).select(*[F.col(c).cast(t).alias(c) for c, t in fields]) for src in adopted
+        ]
+        if written:
+            df = self.spark.read.schema(ddl(fields) + ", _version int").parquet(self.path(name))
+            frames.append(df.where(F.col("_version").isin(written)).select(*cols))
+        out = frames[0]
+        for f in frames[1:]:
+            out = out.unionByName(f)
+        return out
 
     # ------------------------------------------------------------ writes
 
@@ -100,21 +114,32 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    def commit(self, names: list[str], version: int) -> None:
-        """Make ``version`` of each table visible: one small append to the commit log."""
+    def commit(self, names: list[str], version: int, sources: dict[str, str] | None = None) -> None:
+        """Make ``version`` of each table visible: one small append to the commit log.
+
+        ``sources`` names tables whose version is an existing Parquet path.
+        """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        rows = [(n, version, now) for n in names]
+        sources = sources or {}
+        rows = [(n, version, now, sources.get(n)) for n in names]
         self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_commits"))
         committed = self.committed()
         for n in names:
             committed[n] = sorted(set(committed.get(n, [])) | {version})
+            if n in sources:
+                self._sources[(n, version)] = sources[n]
 
-    def seed(self, tables: dict[str, DataFrame]) -> None:
-        """Start the warehouse from existing tables (version 1 of each)."""
+    def seed(self, tables: dict[str, DataFrame], paths: dict[str, str] | None = None) -> None:
+        """Start the warehouse from existing tables as its first version.
+
+        ``paths`` are existing Parquet tables adopted in place (never copied
+        or changed); ``tables`` are DataFrames written into the warehouse.
+        """
         version = self.next_version()
         for name, df in tables.items():
             self.write(name, df, version)
-        self.commit(list(tables), version)
+        paths = paths or {}
+        self.commit([*tables, *paths], version, sources=paths)
 
     # ------------------------------------------------------------ staging
 
