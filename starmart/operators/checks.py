@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.verdicts import passes_sql
+from starmart.session import apply_settings
 
 VIEW = "staging_users"
 
@@ -51,6 +52,17 @@ def batch_statement(rules: list[tuple[str, str, str]], source: str, batch_col: s
     return " UNION ALL ".join(parts)
 
 
+# Batches below this many rows run with whole-stage code generation and
+# adaptive re-planning off: compiling and re-planning a statement costs more
+# than interpreting it over so few rows. Larger batches keep the defaults.
+SMALL_BATCH_ROWS = 1_000_000
+SMALL_BATCH_SETTINGS = {
+    "spark.sql.adaptive.enabled": "false",
+    "spark.sql.shuffle.partitions": "1",
+    "spark.sql.codegen.wholeStage": "false",
+}
+
+
 def run_checks(
     spark: SparkSession,
     rows: DataFrame,
@@ -59,33 +71,47 @@ def run_checks(
     batch_col: str = "batch_date",
     workers: int = 8,
     batches_per_statement: int = 1,
+    batch_rows: dict | None = None,
 ) -> DataFrame:
     """Verdicts of every rule over every batch: (batch, rule_name, outcome, passed).
 
     ``rows`` should be partitioned by ``batch_col`` so that each batch's
-    filter prunes to its own partition.
+    filter prunes to its own partition. ``batch_rows`` (batch -> row count)
+    lets small batches run in a session tuned for tiny statements.
     """
     schema_out = f"{batch_col} date, rule_name string, outcome string, passed boolean"
     if not batch_values or not rules:
         return spark.createDataFrame([], schema_out)
-    source = f"starmart_checked_{uuid.uuid4().hex[:10]}"
-    rows.createOrReplaceTempView(source)
+    # A global temporary view is visible to both sessions of this context.
+    view = f"starmart_checked_{uuid.uuid4().hex[:10]}"
+    rows.createOrReplaceGlobalTempView(view)
+    source = f"global_temp.{view}"
+    small_session = spark.newSession()
+    apply_settings(small_session)
+    for k, v in SMALL_BATCH_SETTINGS.items():
+        small_session.conf.set(k, v)
     typed = []
     for name, sql in rules:
         schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema
         typed.append((name, sql, passes_sql("first(v)", schema.fields[0].dataType)))
 
-    def work(group: list) -> list[tuple]:
+    def work(job) -> list[tuple]:
+        session, group = job
         parts = [
             f"SELECT {_literal(v)} AS _batch, * FROM ({batch_statement(typed, source, batch_col, v)})" for v in group
         ]
-        result = spark.sql(" UNION ALL ".join(parts)).collect()
+        result = session.sql(" UNION ALL ".join(parts)).collect()
         return [(r._batch, r.rule_name, r.outcome, r.passed) for r in result]
 
-    groups = [batch_values[i : i + batches_per_statement] for i in range(0, len(batch_values), batches_per_statement)]
+    sizes = batch_rows or {}
+    jobs = []
+    for i in range(0, len(batch_values), batches_per_statement):
+        group = batch_values[i : i + batches_per_statement]
+        small = all(sizes.get(v, SMALL_BATCH_ROWS) < SMALL_BATCH_ROWS for v in group)
+        jobs.append((small_session if small else spark, group))
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(groups)))) as pool:
-            results = [row for part in pool.map(work, groups) for row in part]
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
+            results = [row for part in pool.map(work, jobs) for row in part]
     finally:
-        spark.catalog.dropTempView(source)
+        spark.catalog.dropGlobalTempView(view)
     return spark.createDataFrame(results, schema_out)

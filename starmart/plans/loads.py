@@ -195,9 +195,10 @@ def custom_sql_checks(spark: SparkSession, base: str) -> DataFrame:
     layout = fresh_dir(spark, "checked_batches")
     landing.land(landed, layout)
     partitioned = spark.read.parquet(layout)
-    dates = [r.batch_date for r in partitioned.select("batch_date").distinct().orderBy("batch_date").collect()]
+    sizes = {r.batch_date: r["count"] for r in partitioned.groupBy("batch_date").count().collect()}
+    dates = sorted(sizes)
     rules = [(r.rule_name, r.sql_text) for r in tables.quality_rules(spark, base).collect()]
-    return checks.run_checks(spark, partitioned, dates, rules)
+    return checks.run_checks(spark, partitioned, dates, rules, batch_rows=sizes)
 
 
 # The jobs above stated as DuckDB SQL; the tests compare the two. For the
