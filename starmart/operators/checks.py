@@ -86,10 +86,13 @@ def run_checks(
     view = f"starmart_checked_{uuid.uuid4().hex[:10]}"
     rows.createOrReplaceGlobalTempView(view)
     source = f"global_temp.{view}"
-    small_session = spark.newSession()
-    apply_settings(small_session)
-    for k, v in SMALL_BATCH_SETTINGS.items():
-        small_session.conf.set(k, v)
+    try:
+        small_session = spark.newSession()
+        apply_settings(small_session)
+        for k, v in SMALL_BATCH_SETTINGS.items():
+            small_session.conf.set(k, v)
+    except Exception:  # sessions that cannot fork run every batch with the defaults
+        small_session = spark
     typed = []
     for name, sql in rules:
         schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema

@@ -151,5 +151,20 @@ class Warehouse:
         )
         return self.staging()
 
+    def replace_staging_jdbc(self, batch: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
+        """Replace a staging table in a relational database with one batch.
+
+        The table is truncated and reloaded in inserts of 1,000 rows, each
+        task writing its own partition over its own connection.
+        """
+        fields = WAREHOUSE_TABLES["staging_users"]
+        (
+            batch.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+            .write.mode("overwrite")
+            .option("truncate", "true")
+            .option("batchsize", 1000)
+            .jdbc(url, table, properties=properties or {})
+        )
+
     def staging(self) -> DataFrame:
         return self.spark.read.schema(ddl(WAREHOUSE_TABLES["staging_users"])).parquet(self.path("staging_users"))
