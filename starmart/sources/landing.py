@@ -22,10 +22,18 @@ class EmptyBatchError(ValueError):
     """A batch date with no landed rows: the load refuses it."""
 
 
-def land(df: DataFrame, path: str) -> None:
-    """Write rows into the landing area, replacing only the dates present in ``df``."""
+def land(df: DataFrame, path: str, partitions: int | None = None) -> None:
+    """Write rows into the landing area, replacing only the dates present in ``df``.
+
+    Rows are first range-partitioned on (batch_date, uuid): each task then
+    holds a contiguous slice of one or a few dates, so a date lands as a few
+    large files instead of one small file per task, and a date holding a
+    third of all rows is still split over many tasks.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.write.mode("overwrite")
+        df.repartitionByRange(n, "batch_date", "uuid")
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date")
         .parquet(path)
