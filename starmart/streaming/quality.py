@@ -1,12 +1,16 @@
 """The five-check staging report per batch date, kept current from a stream of landed rows.
 
-Rows of any batch may arrive in any micro-batch, late ones included. Each
-micro-batch is reduced to partial counts per (batch date, uuid) and written
-under its own epoch, so a replayed micro-batch overwrites its own partials
-instead of adding them twice. The report rows of the batch dates the
-micro-batch touched are then recomputed from all partials of those dates
-(partition pruning on batch date) and replace only those dates in the
-report table. No row is ever dropped for being late.
+Rows of any batch may arrive in any micro-batch, late ones included. The
+state is the counts per (batch date, uuid), kept per batch date in versions
+named by epoch. Micro-batch N reduces its rows to partial counts, merges
+them with the latest state version before N of each batch date it touches,
+and writes the merged state of those dates as version N; a small index
+table records which dates each version holds. A replayed micro-batch reads
+the same earlier versions and overwrites its own, so nothing is counted
+twice, and each micro-batch reads one state version per touched date, not
+the whole history. The report rows of the touched dates are recomputed from
+their merged state and replace only those dates in the report table. No
+row is ever dropped for being late.
 """
 
 from __future__ import annotations
@@ -27,32 +31,61 @@ def partial_counts(rows: DataFrame) -> DataFrame:
     )
 
 
-def report_from_partials(partials: DataFrame) -> DataFrame:
-    per_key = partials.groupBy("batch_date", "uuid").agg(
-        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in ("dq_no_null_uuid", "dq_required_fields_present", "dq_valid_dates")]
-    )
-    counts = per_key.groupBy("batch_date").agg(
+def report_from_state(state: DataFrame) -> DataFrame:
+    """The five-check report per batch date from per-(batch_date, uuid) counts."""
+    counts = state.groupBy("batch_date").agg(
         F.sum("n").alias("rows"),
         F.count_if(F.col("n") > 1).alias("dq_no_duplicate_uuid"),
-        *[F.sum(c).alias(c) for c in ("dq_no_null_uuid", "dq_required_fields_present", "dq_valid_dates")],
+        *[F.sum(c).alias(c) for c in CHECK_COUNTS],
     ).withColumn("dq_staging_not_empty", (F.col("rows") == 0).cast("bigint"))
     return quality.to_long(counts)
 
 
+CHECK_COUNTS = ("dq_no_null_uuid", "dq_required_fields_present", "dq_valid_dates")
+
+
+def _merge(frames: list[DataFrame]) -> DataFrame:
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out.groupBy("batch_date", "uuid").agg(
+        F.sum("n").alias("n"), *[F.sum(c).alias(c) for c in CHECK_COUNTS]
+    )
+
+
 def maintain_report(stream: DataFrame, root: str, checkpoint: str) -> None:
     """Run the stream to the end of the available rows, keeping ``root``/report current."""
-    partials_path, report_path = f"{root}/partials", f"{root}/report"
+    state_path, index_path, report_path = f"{root}/state", f"{root}/state_index", f"{root}/report"
 
     def per_batch(rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession
-        partial = partial_counts(rows).withColumn("epoch", F.lit(epoch))
-        partial.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("epoch", "batch_date").parquet(partials_path)
-        touched = [r.batch_date for r in spark.read.parquet(f"{partials_path}/epoch={epoch}").select("batch_date").distinct().collect()]
+        partial = partial_counts(rows)
+        touched = [r.batch_date for r in partial.select("batch_date").distinct().collect()]
         if not touched:
             return
-        current = spark.read.parquet(partials_path).where(F.col("batch_date").isin(touched))
-        report = report_from_partials(current)
-        report.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(report_path)
+        frames = [partial]
+        try:
+            index = spark.read.parquet(index_path)
+            latest = (
+                index.where((F.col("epoch") < epoch) & F.col("batch_date").isin(touched))
+                .groupBy("batch_date").agg(F.max("epoch").alias("epoch")).collect()
+            )
+        except Exception:
+            latest = []
+        if latest:
+            paths = [f"{state_path}/epoch={r.epoch}/batch_date={r.batch_date}" for r in latest]
+            frames.append(spark.read.option("basePath", state_path).parquet(*paths).drop("epoch"))
+        merged = _merge(frames)
+        merged.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("epoch", "batch_date").parquet(state_path)
+        spark.createDataFrame([(d, epoch) for d in touched], "batch_date date, epoch int").write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(index_path)
+        current = spark.read.option("basePath", state_path).parquet(f"{state_path}/epoch={epoch}").drop("epoch")
+        report_from_state(current).write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
+            "batch_date"
+        ).parquet(report_path)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
 
