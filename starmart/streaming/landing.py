@@ -2,11 +2,14 @@
 
 Whether a batch date is accepted depends on the latest request of every url
 of that date, which may arrive in a later micro-batch and may refuse a date
-accepted before. So each micro-batch appends its requests to a request log
-(written under its epoch: a replay overwrites, never doubles), then re-derives
-only the batch dates it touched from all their logged requests: their
-landing partitions are replaced and their verdicts updated. Readers see the
-landing rows of dates whose current verdict is accepted.
+accepted before. The state is therefore the latest request per (batch date,
+url), kept per batch date in versions named by epoch. Micro-batch N merges
+its requests with the latest state version before N of each date it
+touches, keeps the latest request per url, and writes that as version N (a
+replay rereads the same versions and overwrites its own). The touched
+dates are then re-derived from their state: landing partitions replaced,
+verdicts updated. Readers see the landing rows of dates whose current
+verdict is accepted.
 """
 
 from __future__ import annotations
@@ -22,19 +25,39 @@ from starmart.streaming.source import run_available, table_stream
 
 
 def maintain_landing(stream: DataFrame, root: str, checkpoint: str) -> None:
-    log_path, land_path, verdict_path = f"{root}/requests", f"{root}/landing", f"{root}/verdicts"
+    state_path, index_path = f"{root}/requests", f"{root}/requests_index"
+    land_path, verdict_path = f"{root}/landing", f"{root}/verdicts"
 
     def per_batch(rows: DataFrame, epoch: int) -> None:
         spark = rows.sparkSession
-        rows.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
-            "partitionOverwriteMode", "dynamic"
-        ).partitionBy("epoch", "batch_date").parquet(log_path)
-        touched = [r.batch_date for r in spark.read.parquet(f"{log_path}/epoch={epoch}").select("batch_date").distinct().collect()]
+        touched = [r.batch_date for r in rows.select("batch_date").distinct().collect()]
         if not touched:
             return
-        logged = spark.read.parquet(log_path).where(F.col("batch_date").isin(touched)).drop("epoch")
-        landing.land(extract_rows(logged), land_path)
-        verdicts = batch_verdicts(responses.parse(responses.counted_requests(logged))).select("batch_date", "refused")
+        frames = [rows]
+        try:
+            latest = (
+                spark.read.parquet(index_path)
+                .where((F.col("epoch") < epoch) & F.col("batch_date").isin(touched))
+                .groupBy("batch_date").agg(F.max("epoch").alias("epoch")).collect()
+            )
+        except Exception:
+            latest = []
+        if latest:
+            paths = [f"{state_path}/epoch={r.epoch}/batch_date={r.batch_date}" for r in latest]
+            frames.append(spark.read.option("basePath", state_path).parquet(*paths).drop("epoch").select(*rows.columns))
+        merged = frames[0]
+        for f in frames[1:]:
+            merged = merged.unionByName(f)
+        counted = responses.counted_requests(merged)
+        counted.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("epoch", "batch_date").parquet(state_path)
+        spark.createDataFrame([(d, epoch) for d in touched], "batch_date date, epoch int").write.mode(
+            "overwrite"
+        ).option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(index_path)
+        current = spark.read.option("basePath", state_path).parquet(f"{state_path}/epoch={epoch}").drop("epoch")
+        landing.land(extract_rows(current), land_path)
+        verdicts = batch_verdicts(responses.parse(current)).select("batch_date", "refused")
         verdicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(verdict_path)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
