@@ -105,18 +105,26 @@ def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _column_rules(df: DataFrame, table: str) -> DataFrame:
+    """NOT NULL and length violations of one table, counted in a single aggregate."""
+    entries = [(f"nn_{table}_{c}", "not_null", F.count_if(F.col(c).isNull())) for c in NOT_NULL_SPEC.get(table, [])]
+    entries += [
+        (f"len_{table}_{c}", "length", F.count_if(audits.over_length(c, n))) for c, n in LENGTH_SPEC.get(table, {}).items()
+    ]
+    wide = df.agg(*[agg.alias(f"_{i}") for i, (_, _, agg) in enumerate(entries)])
+    stacked = F.array(
+        *[
+            F.struct(F.lit(name).alias("constraint_name"), F.lit(kind).alias("kind"), F.col(f"_{i}").cast("bigint").alias("violations"))
+            for i, (name, kind, _) in enumerate(entries)
+        ]
+    )
+    return wide.select(F.explode(stacked).alias("r")).select("r.*")
+
+
 def constraint_audit_summary(spark: SparkSession, base: str) -> DataFrame:
     """One violation count and verdict per declared warehouse constraint."""
-    nn = not_null_audit(spark, base).select(
-        F.concat_ws("_", F.lit("nn"), "table_name", "column_name").alias("constraint_name"),
-        F.lit("not_null").alias("kind"),
-        F.col("null_rows").alias("violations"),
-    )
-    ln = length_audit(spark, base).select(
-        F.concat_ws("_", F.lit("len"), "table_name", "column_name").alias("constraint_name"),
-        F.lit("length").alias("kind"),
-        F.col("over_length_rows").alias("violations"),
-    )
+    wh = _warehouse(spark, base)
+    columns_rules = audits._union([_column_rules(wh[t], t) for t in (USERS, LOCATIONS, FACTS)])
     kinds = {name: ("primary_key" if pk else "unique") for name, _, _, pk in KEY_SPEC}
     kind_col = F.when(F.col("constraint_name").isin(*[n for n, k in kinds.items() if k == "primary_key"]), "primary_key").otherwise("unique")
     ky = key_audit(spark, base).select(
@@ -131,7 +139,7 @@ def constraint_audit_summary(spark: SparkSession, base: str) -> DataFrame:
     fk = fk_names.join(F.broadcast(fk_counts), "constraint_name", "left").select(
         "constraint_name", F.lit("foreign_key").alias("kind"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations")
     )
-    out = nn.unionByName(ln).unionByName(ky).unionByName(fk)
+    out = columns_rules.unionByName(ky).unionByName(fk)
     return out.withColumn("passed", F.col("violations") == 0)
 
 
