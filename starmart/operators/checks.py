@@ -31,23 +31,31 @@ def _literal(value) -> str:
 
 
 def _scoped(sql: str, source: str, batch_col: str, value) -> str:
-    """The check's SQL with ``staging_users`` naming one batch of ``source``."""
+    """The check's SQL with ``staging_users`` naming one batch of ``source``.
+
+    A trailing semicolon, allowed in a stand-alone check, is dropped so the
+    check can sit inside the statement.
+    """
     rows = f"SELECT * FROM {source} WHERE {batch_col} = {_literal(value)}"
-    return f"WITH {VIEW} AS ({rows}) {sql}"
+    body = sql.strip().rstrip(";").rstrip()
+    return f"WITH {VIEW} AS ({rows}) {body}"
 
 
-def batch_statement(rules: list[tuple[str, str, str]], source: str, batch_col: str, value) -> str:
+def batch_statement(rules: list[tuple[str, str, str, int]], source: str, batch_col: str, value) -> str:
     """One statement giving (rule_name, outcome, passed) for every rule on one batch.
 
-    ``rules`` holds (name, sql, pass expression over the first cell ``first(v)``).
+    ``rules`` holds (name, sql, pass expression over the first cell
+    ``first(v)``, number of result columns). Result columns are renamed by
+    position, so the first cell is found whatever the columns are called.
     """
     parts = []
-    for name, sql, ok in rules:
+    for name, sql, ok, width in rules:
         first = f"SELECT * FROM ({_scoped(sql, source, batch_col, value)}) LIMIT 1"
+        names = ", ".join(["v", *[f"_c{i}" for i in range(1, width)]])
         parts.append(
             f"SELECT {_literal(name)} AS rule_name, CASE WHEN count(*) = 0 THEN 'no_rows' "
             f"WHEN {ok} THEN 'pass' ELSE 'fail' END AS outcome, count(*) > 0 AND {ok} AS passed "
-            f"FROM (SELECT v FROM ({first}) t(v))"
+            f"FROM (SELECT v FROM ({first}) t({names}))"
         )
     return " UNION ALL ".join(parts)
 
@@ -96,7 +104,7 @@ def run_checks(
     typed = []
     for name, sql in rules:
         schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema
-        typed.append((name, sql, passes_sql("first(v)", schema.fields[0].dataType)))
+        typed.append((name, sql, passes_sql("first(v)", schema.fields[0].dataType), len(schema.fields)))
 
     def work(job) -> list[tuple]:
         session, group = job

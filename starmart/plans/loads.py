@@ -194,7 +194,8 @@ def custom_sql_checks(spark: SparkSession, base: str) -> DataFrame:
     landed = tables.landed_users(spark, base)
     layout = fresh_dir(spark, "checked_batches")
     landing.land(landed, layout)
-    partitioned = spark.read.parquet(layout)
+    # The layout moves the partition column last; checks see the landed column order.
+    partitioned = spark.read.parquet(layout).select(*landed.columns)
     sizes = {r.batch_date: r["count"] for r in partitioned.groupBy("batch_date").count().collect()}
     dates = sorted(sizes)
     rules = [(r.rule_name, r.sql_text) for r in tables.quality_rules(spark, base).collect()]
