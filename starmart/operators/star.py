@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import CALENDAR_END, CALENDAR_START, completed_years, day_key, parse_day
+from starmart.functions.dates import CALENDAR_END, CALENDAR_START, completed_years, parse_day
 from starmart.functions.numbers import coordinate_failure, to_coordinate
 from starmart.functions.text import over_length
 from starmart.operators import calendar, keys, merge
@@ -251,6 +251,3 @@ def load_facts(
     keyed = keys.assign_keys(new, ["user_uuid"], "registration_id", start)
     return keyed.select(*columns(FACT_REGISTRATIONS))
 
-
-def day_keys_in_range(d: Column, start: dt.date, end: dt.date) -> Column:
-    return F.when((d >= F.lit(start)) & (d <= F.lit(end)), day_key(d))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START
-from starmart.operators import calendar, quality, star
+from starmart.operators import calendar, star
 from starmart.plans.audit_reports import batch_acceptance
 from starmart.plans.ingest import landing_table_for
 from starmart.schema import DIM_USERS, FACT_REGISTRATIONS, columns

@@ -3,7 +3,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators import calendar, checks, quality, star
 from starmart.schema import STAGING_USERS, ddl

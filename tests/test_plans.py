@@ -6,7 +6,6 @@ import io
 import random
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.operators import calendar, keys, star
 from starmart.plans import audit_reports, history_reports, ingest, staging_checks, warehouse_reports
