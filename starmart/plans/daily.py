@@ -306,9 +306,11 @@ def backfill(
     from starmart.schema import ADDRESS_KEY, DIM_LOCATIONS, STAGING_COLUMNS, USER_UPDATE_COLUMNS
 
     staged = landed.select(*STAGING_COLUMNS)
-    accepted = batch_acceptance(staged).where("accepted").select("batch_date")
-    # One row per batch date: bounded by the calendar, safe to broadcast.
-    rows = staged.join(F.broadcast(accepted), "batch_date", "left_semi")
+    # One verdict per batch date (bounded by the calendar): decided once, then
+    # applied as a literal filter that the scans can prune on, instead of
+    # recomputing the acceptance aggregate for each of the four uses below.
+    accepted_dates = [r.batch_date for r in batch_acceptance(staged).where("accepted").select("batch_date").collect()]
+    rows = staged.where(F.col("batch_date").isin(accepted_dates))
 
     # Users: last accepted appearance wins; username from the first one.
     per_user = rows.groupBy("uuid").agg(
@@ -342,8 +344,7 @@ def backfill(
     all_locs = locations.select(*columns(DIM_LOCATIONS)).unionByName(keyed_locs)
 
     # Dates: the first accepted batch adds every missing calendar day.
-    any_accepted = accepted.limit(1).count() > 0
-    new_dates = star.new_dates(dates, start, end) if any_accepted else dates.limit(0)
+    new_dates = star.new_dates(dates, start, end) if accepted_dates else dates.limit(0)
 
     # Facts: first accepted batch with a complete address and dates in the calendar.
     eligible = complete.select(
@@ -424,8 +425,8 @@ def replay_batch_report(spark: SparkSession, base: str) -> DataFrame:
 
     staged = tables.landed_users(spark, base).select(*STAGING_COLUMNS)
     verdicts = batch_acceptance(staged)
-    accepted = verdicts.where("accepted").select("batch_date")
-    rows = staged.join(F.broadcast(accepted), "batch_date", "left_semi")
+    accepted = [r.batch_date for r in verdicts.where("accepted").select("batch_date").collect()]
+    rows = staged.where(F.col("batch_date").isin(accepted))
     users = tables.warehouse_users(spark, base).select(F.col("user_uuid").alias("uuid")).distinct()
     locations = tables.warehouse_locations(spark, base).where(star.has_address()).select(*ADDRESS_KEY).distinct()
     facts = tables.warehouse_registrations(spark, base).select(F.col("user_uuid").alias("uuid")).distinct()
