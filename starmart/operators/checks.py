@@ -13,6 +13,7 @@ so only (batch, check, verdict) rows ever reach the Spark driver.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
@@ -21,6 +22,8 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.functions.verdicts import passes_sql
 from starmart.session import apply_settings
 
+log = logging.getLogger(__name__)
+
 VIEW = "staging_users"
 
 
@@ -101,9 +104,14 @@ def run_checks(
             small_session.conf.set(k, v)
     except Exception:  # sessions that cannot fork run every batch with the defaults
         small_session = spark
-    typed = []
+    typed, broken = [], []
     for name, sql in rules:
-        schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema
+        try:
+            schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema
+        except Exception as exc:  # a check that cannot run fails; the others still run
+            log.warning("custom check %s cannot run: %s", name, str(exc).splitlines()[0])
+            broken.append(name)
+            continue
         typed.append((name, sql, passes_sql("first(v)", schema.fields[0].dataType), len(schema.fields)))
 
     def work(job) -> list[tuple]:
@@ -115,6 +123,10 @@ def run_checks(
         return [(r._batch, r.rule_name, r.outcome, r.passed) for r in result]
 
     sizes = batch_rows or {}
+    failed_rows = [(v, name, "fail", False) for v in batch_values for name in broken]
+    if not typed:
+        spark.catalog.dropGlobalTempView(view)
+        return spark.createDataFrame(failed_rows, schema_out)
     jobs = []
     for i in range(0, len(batch_values), batches_per_statement):
         group = batch_values[i : i + batches_per_statement]
@@ -125,4 +137,4 @@ def run_checks(
             results = [row for part in pool.map(work, jobs) for row in part]
     finally:
         spark.catalog.dropGlobalTempView(view)
-    return spark.createDataFrame(results, schema_out)
+    return spark.createDataFrame(results + failed_rows, schema_out)

@@ -118,6 +118,7 @@ def test_custom_check_truthiness(spark):
         ("count_check", "SELECT COUNT(*) = 1 FROM staging_users"),
         ("semicolon", "SELECT COUNT(*) = 1 FROM staging_users;  "),
         ("first_column", "SELECT * FROM staging_users"),
+        ("broken", "SELEC nothing FROM staging_users"),
     ]
     out = {r.rule_name: (r.outcome, r.passed) for r in checks.run_checks(spark, s, [B], rules).collect()}
     passing = {"bool_true", "one", "one_point_zero", "text_one", "text_t", "text_true", "count_check", "semicolon"}
