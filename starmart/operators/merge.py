@@ -54,10 +54,16 @@ def type1_upsert(
     return joined.select(*out)
 
 
-def new_keys_only(source: DataFrame, target: DataFrame, keys: list[str]) -> DataFrame:
-    """Source rows whose key no target row holds (NULL never matches): ON CONFLICT DO NOTHING."""
+def new_keys_only(source: DataFrame, target: DataFrame, keys: list[str], null_safe: bool = False) -> DataFrame:
+    """Source rows whose key no target row holds: ON CONFLICT DO NOTHING.
+
+    NULL never matches unless ``null_safe``, which treats NULL parts as equal.
+    """
     existing = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
-    cond = _key_match(source, existing, [(k, f"_t_{k}") for k in keys])
+    if null_safe:
+        cond = reduce(lambda a, b: a & b, [source[k].eqNullSafe(existing[f"_t_{k}"]) for k in keys])
+    else:
+        cond = _key_match(source, existing, [(k, f"_t_{k}") for k in keys])
     return source.join(existing, cond, "left_anti")
 
 

@@ -131,29 +131,35 @@ def audit_coordinates(staged: DataFrame) -> None:
     _raise_if({"unloadable_coordinates": row["n"]}, "location load refused")
 
 
-def new_locations(locations: DataFrame, staged: DataFrame) -> DataFrame:
+def new_locations(locations: DataFrame, staged: DataFrame, null_safe_keys: bool = False) -> DataFrame:
     """New address rows of a batch, without keys.
 
     One row per new complete address key (from the staged row with the
     lowest uuid), plus one row per staged row with a NULL key part, which
-    never conflicts with anything.
+    never conflicts with anything. With ``null_safe_keys`` a NULL part
+    compares equal to NULL, so such addresses are deduplicated too.
     """
     cols = ["uuid", *[c for c in columns(DIM_LOCATIONS) if c != "location_key"]]
     rows = staged.select(*cols)
+    if null_safe_keys:
+        every = merge.first_per_key(rows, ADDRESS_KEY, ["uuid"], cols)
+        return merge.new_keys_only(every, locations, ADDRESS_KEY, null_safe=True).select(*cols)
     complete = merge.first_per_key(rows.where(has_address()), ADDRESS_KEY, ["uuid"], cols)
     fresh = merge.new_keys_only(complete, locations, ADDRESS_KEY)
     partial = rows.where(~has_address())
     return fresh.select(*cols).unionByName(partial)
 
 
-def load_locations(locations: DataFrame, staged: DataFrame, audit: bool = True) -> DataFrame:
+def load_locations(
+    locations: DataFrame, staged: DataFrame, audit: bool = True, null_safe_keys: bool = False
+) -> DataFrame:
     """Keyed new rows of the location dimension (to append); existing rows never change.
 
     Keys continue after the current largest key, dense, in address order.
     """
     if audit:
         audit_coordinates(staged)
-    new = new_locations(locations, staged).withColumns(
+    new = new_locations(locations, staged, null_safe_keys).withColumns(
         {"latitude": to_coordinate("latitude"), "longitude": to_coordinate("longitude")}
     )
     start = keys.max_key(locations, "location_key")
@@ -192,6 +198,7 @@ def new_facts(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
     registered_years_to_as_of: bool = False,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Fact rows of users seen for the first time, without registration ids.
 
@@ -199,20 +206,25 @@ def new_facts(
     dates dimension holds one row per day of a bounded range, so both date
     lookups broadcast it. By default ``registered_years`` repeats the age at
     registration (as the warehouse always has); ``registered_years_to_as_of``
-    counts years from registration to ``as_of`` instead.
+    counts years from registration to ``as_of`` instead. ``null_safe_keys``
+    lets an address with a NULL part match a location holding the same NULL.
     """
-    loc = (
-        locations.where(has_address())
-        .groupBy(*ADDRESS_KEY)
-        .agg(F.min("location_key").alias("location_key"))
-    )
+    usable = locations if null_safe_keys else locations.where(has_address())
+    loc = usable.groupBy(*ADDRESS_KEY).agg(F.min("location_key").alias("location_key"))
     in_calendar = (F.col("full_date") >= F.lit(start)) & (F.col("full_date") <= F.lit(end))
     day = F.broadcast(dates.where(in_calendar).select("full_date", "date_key"))
-    rows = staged.where(F.col("uuid").isNotNull() & has_address()).select(
+    keep = F.col("uuid").isNotNull() if null_safe_keys else F.col("uuid").isNotNull() & has_address()
+    rows = staged.where(keep).select(
         "uuid", *ADDRESS_KEY, parse_day("dob_date").alias("dob"), parse_day("registered_date").alias("reg")
     )
+    if null_safe_keys:
+        lk = loc.select(*[F.col(k).alias(f"_l_{k}") for k in ADDRESS_KEY], "location_key")
+        cond = reduce(lambda a, b: a & b, [rows[k].eqNullSafe(lk[f"_l_{k}"]) for k in ADDRESS_KEY])
+        by_address = rows.join(lk, cond).drop(*[f"_l_{k}" for k in ADDRESS_KEY])
+    else:
+        by_address = rows.join(loc, ADDRESS_KEY)
     matched = (
-        rows.join(loc, ADDRESS_KEY)
+        by_address
         .join(day.select(F.col("full_date").alias("dob"), F.col("date_key").alias("dob_date_key")), "dob")
         .join(day.select(F.col("full_date").alias("reg"), F.col("date_key").alias("reg_date_key")), "reg")
     )
@@ -242,11 +254,12 @@ def load_facts(
     audit: bool = True,
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
+    null_safe_keys: bool = False,
 ) -> DataFrame:
     """Keyed new fact rows (to append); existing facts never change."""
     if audit:
         audit_fact_dates(staged)
-    new = new_facts(facts, locations, dates, staged, as_of, start, end)
+    new = new_facts(facts, locations, dates, staged, as_of, start, end, null_safe_keys=null_safe_keys)
     start = keys.max_key(facts, "registration_id")
     keyed = keys.assign_keys(new, ["user_uuid"], "registration_id", start)
     return keyed.select(*columns(FACT_REGISTRATIONS))

@@ -137,3 +137,17 @@ def test_registered_years_option_counts_to_as_of(spark):
     new = star.new_facts(empty(spark, "fact_user_registrations"), locs, calendar.calendar(spark), s,
                          dt.datetime(2026, 6, 8), registered_years_to_as_of=True).first()
     assert (new.age_at_registration, new.registered_years) == (11, 6)
+
+
+def test_null_street_number_repeats_by_default_and_not_with_null_safe_keys(spark):
+    s = staged(spark, [row("a", street_number=None)])
+    cal = calendar.calendar(spark)
+    first = star.load_locations(empty(spark, "dim_locations"), s)
+    again = star.load_locations(first, s)
+    assert first.count() == 1 and again.count() == 1  # inserted again on every load
+    facts = star.load_facts(empty(spark, "fact_user_registrations"), first.unionByName(again), cal, s, AS_OF)
+    assert facts.count() == 0  # never matches
+    safe_first = star.load_locations(empty(spark, "dim_locations"), s, null_safe_keys=True)
+    assert star.load_locations(safe_first, s, null_safe_keys=True).count() == 0
+    safe_facts = star.load_facts(empty(spark, "fact_user_registrations"), safe_first, cal, s, AS_OF, null_safe_keys=True)
+    assert safe_facts.count() == 1
