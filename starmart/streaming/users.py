@@ -1,11 +1,13 @@
 """The user dimension kept current from a stream of landed rows; the newest record wins.
 
-Rows may arrive in any order. Per uuid the job keeps two values: the
-latest record (by batch date, then extraction time) and the earliest
-(whose username a new user keeps). Both are a max or min over a struct, so
-merging a micro-batch into the state is idempotent: replaying a micro-batch
-changes nothing, and a late row never overwrites a newer one. Each
-micro-batch writes the merged state as a new version named by its epoch.
+Rows may arrive in any order. Per uuid the job keeps two values in Spark's
+streaming state store: the latest record (by batch date, then extraction
+time) and the earliest (whose username a new user keeps). Both are a max
+or min over a struct, so a late row never overwrites a newer one. The
+aggregation runs in update mode: each micro-batch emits only the users it
+changed, written under its epoch (a replay overwrites its own epoch), and
+the state lives in a RocksDB store checkpointed with the query, so neither
+the state nor the output is rewritten whole per micro-batch.
 """
 
 from __future__ import annotations
@@ -19,6 +21,8 @@ from starmart.session import fresh_dir
 from starmart.sources import tables
 from starmart.streaming.source import run_available, table_stream
 
+STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 def reduce_rows(rows: DataFrame) -> DataFrame:
     """Per uuid: the latest and the earliest record among ``rows`` (blank uuids ignored)."""
@@ -28,33 +32,25 @@ def reduce_rows(rows: DataFrame) -> DataFrame:
     )
 
 
-def _previous(spark: SparkSession, state: str, epoch: int) -> DataFrame | None:
-    try:
-        versions = spark.read.parquet(state).select("v").distinct().where(F.col("v") < epoch)
-    except Exception:
-        return None
-    last = versions.agg(F.max("v")).first()[0]
-    if last is None:
-        return None
-    return spark.read.parquet(f"{state}/v={last}")
-
+def maintain_state(stream: DataFrame, updates: str, checkpoint: str) -> None:
+    """Run the stream to the end of the available rows, writing changed users per epoch."""
+    spark = stream.sparkSession
+    spark.conf.set("spark.sql.streaming.stateStore.providerClass", STATE_STORE)
 
-def maintain_state(stream: DataFrame, state: str, checkpoint: str) -> None:
-    def per_batch(rows: DataFrame, epoch: int) -> None:
-        spark = rows.sparkSession
-        fresh = reduce_rows(rows)
-        prev = _previous(spark, state, epoch)
-        merged = fresh if prev is None else prev.unionByName(fresh).groupBy("uuid").agg(
-            F.max("latest").alias("latest"), F.min("earliest").alias("earliest")
-        )
-        merged.write.mode("overwrite").parquet(f"{state}/v={epoch}")
+    def per_batch(changed: DataFrame, epoch: int) -> None:
+        changed.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("epoch").parquet(updates)
 
-    run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)
+    run_available(reduce_rows(stream).writeStream.outputMode("update").foreachBatch(per_batch), checkpoint)
 
 
-def current_state(spark: SparkSession, state: str) -> DataFrame:
-    last = spark.read.parquet(state).agg(F.max("v")).first()[0]
-    return spark.read.parquet(f"{state}/v={last}")
+def current_state(spark: SparkSession, updates: str) -> DataFrame:
+    """Each user's values as of the last epoch that changed them."""
+    last = F.max(F.struct("epoch", "latest", "earliest")).alias("m")
+    return spark.read.parquet(updates).groupBy("uuid").agg(last).select(
+        "uuid", F.col("m.latest").alias("latest"), F.col("m.earliest").alias("earliest")
+    )
 
 
 def apply_state(users: DataFrame, state: DataFrame) -> DataFrame:
@@ -75,5 +71,5 @@ def apply_state(users: DataFrame, state: DataFrame) -> DataFrame:
 def stream_dim_users_upsert(spark: SparkSession, base: str, root: str | None = None) -> DataFrame:
     """The user dimension after streaming every landed row into it; restartable from its checkpoint."""
     root = root or fresh_dir(spark, "stream_users")
-    maintain_state(table_stream(spark, base, "landed_users"), f"{root}/state", f"{root}/_checkpoint")
-    return apply_state(tables.warehouse_users(spark, base), current_state(spark, f"{root}/state"))
+    maintain_state(table_stream(spark, base, "landed_users"), f"{root}/updates", f"{root}/_checkpoint")
+    return apply_state(tables.warehouse_users(spark, base), current_state(spark, f"{root}/updates"))

@@ -61,8 +61,8 @@ def test_user_stream_is_order_independent(spark, sf001, split_dir):
     one = users.stream_dim_users_upsert(spark, sf001)
     stream = table_stream(spark, split_dir, "landed_users", max_files=1)
     root = split_dir + "-users"
-    users.maintain_state(stream, root + "/state", root + "/_checkpoint")
-    many = users.apply_state(spark.read.parquet(os.path.join(sf001, "warehouse_users.parquet")), users.current_state(spark, root + "/state"))
+    users.maintain_state(stream, root + "/updates", root + "/_checkpoint")
+    many = users.apply_state(spark.read.parquet(os.path.join(sf001, "warehouse_users.parquet")), users.current_state(spark, root + "/updates"))
     cols = ["user_uuid", "username", "email", "phone", "updated_at"]
     assert spark_rows(one.select(*cols)) == spark_rows(many.select(*cols))
 
