@@ -35,7 +35,7 @@ def main(argv: list[str] | None = None) -> int:
         p.add_argument("--master", default=None, help="Spark master; default: whatever spark-submit provides")
     args = parser.parse_args(argv)
 
-    spark = build_session(master=args.master) if args.master else build_session(master="local[*]")
+    spark = build_session(master=args.master)
     from starmart.plans import daily
     from starmart.sources import tables
     from starmart.sources.warehouse import Warehouse

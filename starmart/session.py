@@ -25,9 +25,14 @@ SESSION_SETTINGS = {
 }
 
 
-def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: str = "starmart") -> SparkSession:
-    """Create (or reuse) a session with the settings the library expects."""
-    builder = SparkSession.builder.master(master).appName(app)
+def build_session(master: str | None = "local[*]", shuffle_partitions: int = 8, app: str = "starmart") -> SparkSession:
+    """Create (or reuse) a session with the settings the library expects.
+
+    ``master=None`` leaves the master to whatever launches the job (spark-submit).
+    """
+    builder = SparkSession.builder.appName(app)
+    if master:
+        builder = builder.master(master)
     builder = builder.config("spark.sql.shuffle.partitions", str(shuffle_partitions))
     builder = builder.config("spark.ui.enabled", "false")
     for key, value in SESSION_SETTINGS.items():
