@@ -29,3 +29,49 @@ def test_completed_years_and_day_keys_on_random_dates(spark):
     for r in got:
         assert r.y == years_between(r.a, r.b), (r.a, r.b)
         assert r.k == (r.a - epoch).days * 86400
+
+
+def test_staging_checks_match_python_on_random_odd_rows(spark):
+    """Random batches of made-up rows with NULLs, blanks, tabs, repeated uuids and odd dates."""
+    import re
+
+    from starmart.operators import quality
+    from starmart.schema import STAGING_USERS, ddl
+
+    rnd = random.Random(99)
+    texts = [None, "", "   ", "\t", " x ", "Jane", "a@b.c"]
+    date_texts = [None, "2020-01-01", "2020-13-45", "2020-01-01\n", "2020-1-1", "12:30:00", "1990-02-30"]
+    uuids = [None, "", " ", "u1", "U1", "u2", "u3", "u4"]
+    names = [n for n, _ in STAGING_USERS]
+    rows = []
+    for _ in range(600):
+        rec = {n: None for n in names}
+        rec.update(
+            batch_date=dt.date(2026, 6, rnd.randint(1, 5)), uuid=rnd.choice(uuids), first_name=rnd.choice(texts),
+            last_name=rnd.choice(texts), email=rnd.choice(texts), dob_date=rnd.choice(date_texts),
+            registered_date=rnd.choice(date_texts),
+        )
+        rows.append(tuple(rec[n] for n in names))
+    got = {(r.batch_date, r.check_name): r.violations for r in quality.check_report(spark.createDataFrame(rows, ddl(STAGING_USERS))).collect()}
+
+    def blank(v):
+        return v is None or v.strip(" ") == ""
+
+    shape = re.compile(r"[0-9]{4}-[0-9]{2}-[0-9]{2}\Z")
+    want = {}
+    for d in sorted({r[0] for r in rows}):
+        batch = [dict(zip(names, r)) for r in rows if r[0] == d]
+        counts = {}
+        for r in batch:
+            counts[r["uuid"]] = counts.get(r["uuid"], 0) + 1
+        want[(d, "dq_staging_not_empty")] = 0
+        want[(d, "dq_no_null_uuid")] = sum(blank(r["uuid"]) for r in batch)
+        want[(d, "dq_no_duplicate_uuid")] = sum(1 for n in counts.values() if n > 1)
+        want[(d, "dq_required_fields_present")] = sum(
+            blank(r["first_name"]) or blank(r["last_name"]) or blank(r["email"]) for r in batch
+        )
+        want[(d, "dq_valid_dates")] = sum(
+            not (r["dob_date"] and shape.match(r["dob_date"]) and r["registered_date"] and shape.match(r["registered_date"]))
+            for r in batch
+        )
+    assert got == want
