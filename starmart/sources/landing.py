@@ -22,17 +22,17 @@ class EmptyBatchError(ValueError):
     """A batch date with no landed rows: the load refuses it."""
 
 
-def land(df: DataFrame, path: str, partitions: int | None = None) -> None:
+def land(df: DataFrame, path: str) -> None:
     """Write rows into the landing area, replacing only the dates present in ``df``.
 
-    Rows are first range-partitioned on (batch_date, uuid): each task then
-    holds a contiguous slice of one or a few dates, so a date lands as a few
-    large files instead of one small file per task, and a date holding a
-    third of all rows is still split over many tasks.
+    Rows are first rebalanced on batch_date: each task then holds one date,
+    so a date lands as a few large files instead of one small file per task.
+    Adaptive execution splits a date that holds a third of all rows over
+    many tasks and merges small ones, at run time and without the sampling
+    pass a range partitioning would add over the upstream plan.
     """
-    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     (
-        df.repartitionByRange(n, "batch_date", "uuid")
+        df.hint("rebalance", "batch_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("batch_date")
