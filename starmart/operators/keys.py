@@ -1,11 +1,12 @@
 """Dense, deterministic surrogate keys assigned without a single-partition window.
 
 A global ``row_number()`` with no partitioning pulls every row into one task.
-Instead the new rows are range-partitioned on the key order and sorted within
-partitions, the layout is pinned with a reliable checkpoint (so the two passes
-below see identical partitions), each partition is counted, and each row's
-key is the start value plus the rows of all earlier partitions plus its place
-in its own partition. Only one count per partition reaches the Spark driver.
+Instead the new rows are materialised once, range-partitioned on the key
+order and sorted within partitions, the layout is pinned with a reliable
+checkpoint (so the two passes below see identical partitions), each
+partition is counted, and each row's key is the start value plus the rows
+of all earlier partitions plus its place in its own partition. Only one
+count per partition reaches the Spark driver.
 """
 
 from __future__ import annotations
@@ -33,7 +34,11 @@ def assign_keys(
     state_root(spark)
     if partitions is None:
         partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ordered = rows.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    # Materialise the new rows once: the range partitioner samples its input
+    # in a separate pass, which would otherwise recompute the whole plan
+    # that produced them.
+    materialised = rows.checkpoint(eager=True)
+    ordered = materialised.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
     pinned = ordered.checkpoint(eager=True)
     numbered = pinned.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
