@@ -86,3 +86,16 @@ def test_replay_batch_report_adds_up_to_the_backfill(spark, sf001):
     skipped = report.where("status = 'skipped'").collect()
     assert skipped and all(r.failed_checks or r.audit_failures for r in skipped)
     assert report.where("status = 'skipped' AND (new_users + new_locations + new_facts) > 0").count() == 0
+
+
+def test_replay_resumes_after_a_stop_without_doubling(spark, sf0001, week, scratch):
+    first_days = week.where(F.col("batch_date") <= F.lit(dt.date(2026, 3, 15)))
+    root = scratch + "/resumed"
+    daily.replay(spark, sf0001, root, landed=first_days)
+    wh, results = daily.replay(spark, sf0001, root, landed=week)
+    assert min(r.batch_date for r in results) > dt.date(2026, 3, 15)
+    straight, _ = daily.replay(spark, sf0001, scratch + "/straight", landed=week)
+    ignore = ("registration_id", "location_key")
+    assert _rows(wh.read("fact_user_registrations"), drop=ignore) == _rows(straight.read("fact_user_registrations"), drop=ignore)
+    assert _rows(wh.read("dim_users")) == _rows(straight.read("dim_users"))
+    assert wh.read("dim_locations").count() == straight.read("dim_locations").count()
