@@ -460,3 +460,38 @@ def replay_batch_report(spark: SparkSession, base: str) -> DataFrame:
         "audit_failures",
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in ("new_users", "new_locations", "new_facts")],
     )
+
+
+def _replay_report_sql() -> str:
+    from starmart.plans.audit_reports import BATCH_ACCEPTANCE_REPORT_SQL
+
+    day = "CASE WHEN regexp_full_match({c}, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN try_cast({c} AS DATE) END"
+    return f"""
+WITH acc AS ({BATCH_ACCEPTANCE_REPORT_SQL}),
+r AS (SELECT l.* FROM landed_users l JOIN acc USING (batch_date) WHERE acc.accepted),
+nu AS (SELECT b AS batch_date, count(*) AS n FROM (SELECT uuid, min(batch_date) AS b FROM r GROUP BY uuid)
+       WHERE uuid NOT IN (SELECT user_uuid FROM warehouse_users) GROUP BY b),
+fa AS (SELECT street_number, street_name, postcode, min(batch_date) AS b FROM r
+       WHERE street_number IS NOT NULL AND street_name IS NOT NULL AND postcode IS NOT NULL
+       GROUP BY 1, 2, 3),
+nl AS (SELECT batch_date, count(*) AS n FROM (
+         SELECT b AS batch_date FROM fa WHERE NOT EXISTS (
+           SELECT 1 FROM warehouse_locations w WHERE w.street_number = fa.street_number
+             AND w.street_name = fa.street_name AND w.postcode = fa.postcode)
+         UNION ALL
+         SELECT batch_date FROM r WHERE street_number IS NULL OR street_name IS NULL OR postcode IS NULL)
+       GROUP BY batch_date),
+el AS (SELECT uuid, batch_date FROM r
+       WHERE street_number IS NOT NULL AND street_name IS NOT NULL AND postcode IS NOT NULL
+         AND {day.format(c="dob_date")} BETWEEN DATE '2006-01-01' AND DATE '2026-12-31'
+         AND {day.format(c="registered_date")} BETWEEN DATE '2006-01-01' AND DATE '2026-12-31'),
+nf AS (SELECT b AS batch_date, count(*) AS n FROM (SELECT uuid, min(batch_date) AS b FROM el GROUP BY uuid)
+       WHERE uuid NOT IN (SELECT user_uuid FROM warehouse_registrations WHERE user_uuid IS NOT NULL) GROUP BY b)
+SELECT acc.batch_date, CASE WHEN acc.accepted THEN 'loaded' ELSE 'skipped' END AS status,
+       acc.failed_checks, acc.audit_failures,
+       coalesce(nu.n, 0) AS new_users, coalesce(nl.n, 0) AS new_locations, coalesce(nf.n, 0) AS new_facts
+FROM acc LEFT JOIN nu USING (batch_date) LEFT JOIN nl USING (batch_date) LEFT JOIN nf USING (batch_date)
+"""
+
+
+REPLAY_BATCH_REPORT_SQL = _replay_report_sql()

@@ -46,3 +46,13 @@ def stream_windowed_record_counts(spark: SparkSession, base: str, root: str | No
         "window_start", "window_end", F.col("m.rows").alias("rows")
     )
 
+
+
+# The windowed counts stated as DuckDB SQL, for a table streamed in one
+# micro-batch (no row arrives behind the watermark).
+STREAM_WINDOWED_RECORD_COUNTS_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, extracted_at) AS window_start,
+       time_bucket(INTERVAL 1 HOUR, extracted_at) + INTERVAL 1 HOUR AS window_end,
+       count(*) AS rows
+FROM landed_users GROUP BY 1, 2
+"""
