@@ -1,4 +1,4 @@
-"""Custom SQL checks: user-written queries judged by the first cell they return.
+"""Custom SQL checks: user-written queries decided by the first cell they return.
 
 A check is arbitrary SQL over ``staging_users``, a table holding one batch.
 For each batch every check is wrapped unchanged in a subquery whose
