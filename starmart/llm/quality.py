@@ -28,6 +28,7 @@ SAMPLE_LABELS = 20_000
 WORD_FEATURES = 1 << 20
 MIN_Z = 4.5
 MIN_DOCUMENTS = 5
+MAX_WORDS = 500
 
 #: Documents whose probability of being unfit is above this are rejected.
 REJECT_ABOVE = 0.5
@@ -77,40 +78,28 @@ class TextClassifier:
     intercept: float = -3.0
 
     @classmethod
-    def fit(cls, words: list[np.ndarray], shapes: np.ndarray, unfit: np.ndarray) -> TextClassifier:
-        """From the features of labelled documents; without both classes, everything counts as fit."""
+    def fit(cls, words: list[int], present: np.ndarray, shapes: np.ndarray, unfit: np.ndarray) -> TextClassifier:
+        """From labelled documents: which of ``words`` each has, and its shape. Without both classes, everything counts as fit."""
         if not 0 < unfit.sum() < len(unfit):
             return cls()
-        rate = unfit.mean()
-        flat = np.concatenate(words)
-        owner = np.repeat(np.arange(len(words)), [len(w) for w in words])
-        seen = np.bincount(flat, minlength=WORD_FEATURES)
-        bad = np.bincount(flat, weights=unfit[owner], minlength=WORD_FEATURES)
-        # Words of longer documents turn up in both classes alike; their own rate is the yardstick.
-        usual = bad.sum() / seen.sum()
-        z = (bad - seen * usual) / np.sqrt(np.maximum(seen, 1) * usual * (1 - usual) + 1e-9)
-        chosen = np.flatnonzero((np.abs(z) >= MIN_Z) & (seen >= MIN_DOCUMENTS))
-        chosen = chosen[np.argsort(-np.abs(z[chosen]), kind="stable")][:500]
-        column = np.full(WORD_FEATURES, -1)
-        column[chosen] = np.arange(len(chosen))
-        present = np.zeros((len(words), len(chosen)))
-        hit = column[flat] >= 0
-        present[owner[hit], column[flat[hit]]] = 1
-        mean, scale = shapes.mean(axis=0), shapes.std(axis=0) + 1e-6
-        x = np.hstack([np.ones((len(words), 1)), np.clip((shapes - mean) / scale, -8, 8), present])
-        weights = np.zeros(x.shape[1])
-        weights[0] = np.log(rate / (1 - rate))
-        penalty = np.full(x.shape[1], 0.3)
-        penalty[0] = 0
-        for _ in range(15):  # Newton's method
-            p = _sigmoid(x @ weights)
-            slope = x.T @ (p - unfit) + penalty * weights
-            curve = (x * (p * (1 - p))[:, None]).T @ x + np.diag(penalty + 1e-6)
+        mean, scale, rate = shapes.mean(axis=0), shapes.std(axis=0) + 1e-6, unfit.mean()
+        size = 1 + shapes.shape[1] + len(words)
+        weights, penalty = np.zeros(size), np.full(size, 0.3)
+        weights[0], penalty[0] = np.log(rate / (1 - rate)), 0
+        for _ in range(15):  # Newton's method, summed up over blocks of documents
+            slope, curve = penalty * weights, np.diag(penalty + 1e-6)
+            for at in range(0, len(unfit), 2048):
+                block = slice(at, at + 2048)
+                shape = np.clip((shapes[block] - mean) / scale, -8, 8)
+                x = np.hstack([np.ones((len(shape), 1)), shape, present[block]])
+                p = _sigmoid(x @ weights)
+                slope += x.T @ (p - unfit[block])
+                curve += (x * (p * (1 - p))[:, None]).T @ x
             step = np.linalg.solve(curve, slope)
             weights -= step
             if np.abs(step).max() < 1e-4:
                 break
-        return cls({int(w): i for i, w in enumerate(chosen)}, mean, scale, weights[1:], float(weights[0]))
+        return cls({word: i for i, word in enumerate(words)}, mean, scale, weights[1:], float(weights[0]))
 
     def log_odds(self, text: str | None) -> float:
         """The evidence that a text is unfit, as log odds."""
@@ -125,7 +114,8 @@ class TextClassifier:
 def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_LABELS) -> TextClassifier:
     """Fit the text classifier on up to about ``sample`` labelled documents, read whole.
 
-    Features are computed in the tasks; the driver gets those of the sample.
+    Features are computed and chosen in the tasks; the driver gets the chosen
+    ones of the sample.
     Labels with neither value, or for documents that aren't there, are left out.
     """
     unfit = F.coalesce(F.col("quality") == 0, F.lit(False)) | F.coalesce(F.col("toxic") == 1, F.lit(False))
@@ -139,11 +129,31 @@ def learn(docs: DataFrame, labels: DataFrame, sample: int = SAMPLE_LABELS) -> Te
             yield pd.DataFrame({"unfit": pdf["unfit"], "words": texts.map(word_features), "shape": texts.map(shape_features)})
 
     rows = docs.select("doc_id", "text").join(chosen, "doc_id").select("unfit", "text")
-    found = rows.mapInPandas(features, "unfit boolean, words array<int>, shape array<double>").toPandas()
-    if not len(found):
+    found = persisted(rows.mapInPandas(features, "unfit boolean, words array<int>, shape array<double>"), "quality-sample")
+    words = _telling_words(found)
+    has = F.array_intersect("words", F.lit(words).cast("array<int>"))
+    few = found.select("unfit", "shape", has.alias("words")).toPandas()
+    if not len(few):
         return TextClassifier()
-    words = [np.asarray(w, dtype=np.int64) for w in found["words"]]
-    return TextClassifier.fit(words, np.stack(found["shape"].to_list()), found["unfit"].to_numpy(float))
+    column = {word: i for i, word in enumerate(words)}
+    present = np.zeros((len(few), len(words)), np.uint8)
+    for row, own in zip(present, few["words"], strict=True):
+        row[[column[w] for w in own]] = 1
+    return TextClassifier.fit(words, present, np.stack(few["shape"].to_list()), few["unfit"].to_numpy(float))
+
+
+def _telling_words(found: DataFrame) -> list[int]:
+    """The word features that fit and unfit documents differ in most, and surely."""
+    weight = F.size("words").cast("double")
+    total = found.agg(F.sum(weight), F.sum(weight * F.col("unfit").cast("int"))).first()
+    if not total[0] or not 0 < total[1] < total[0]:
+        return []
+    # Longer documents have more words of either kind; their own rate is the yardstick.
+    usual = total[1] / total[0]
+    seen = found.select("unfit", F.explode("words").alias("word")).groupBy("word").agg(F.count("*").alias("n"), F.count_if("unfit").alias("bad"))
+    z = F.abs(F.col("bad") - F.col("n") * usual) / F.sqrt(F.col("n") * usual * (1 - usual))
+    telling = seen.where(F.col("n") >= MIN_DOCUMENTS).select("word", z.alias("z")).where(F.col("z") >= MIN_Z)
+    return [r["word"] for r in telling.sort(F.desc("z"), "word").limit(MAX_WORDS).collect()]
 
 
 def _logit(p: Column) -> Column:
