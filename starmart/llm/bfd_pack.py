@@ -21,6 +21,9 @@ from starmart.llm.tokens import ID_TYPE, encode_all
 #: Tokens in a row of the id matrix.
 ROW_TOKENS = 2048
 
+#: Positions within a segment are unsigned 16-bit little-endian integers, enough for rows of 65,536 tokens.
+POSITION_TYPE = np.dtype("<u2")
+
 #: A task packs its pieces in groups of this many tokens: about 1,000 rows, enough for almost no padding.
 GROUP_TOKENS = 2_000_000
 
@@ -69,7 +72,7 @@ def best_fit(lengths: list[int], capacity: int) -> list[list[int]]:
     """Indices of ``lengths`` grouped into rows of at most ``capacity``, by best fit decreasing."""
     tree, rows = CapacityTree(capacity), []
     for i in sorted(range(len(lengths)), key=lambda i: -lengths[i]):
-        found = tree.take(lengths[i])
+        found = tree.take(lengths[i]) if lengths[i] < capacity else None
         room, row = found if found else (capacity, len(rows))
         if not found:
             rows.append([])
@@ -83,8 +86,8 @@ def pack(docs: DataFrame, length: int = ROW_TOKENS, tokenizer_dir: str | None =
     """Pack ``doc_id, text`` into rows of ``length`` tokens; one output row per sequence.
 
     ``input_ids`` holds ``length`` ids (unsigned 32-bit, little-endian, zero
-    padding at the end) and ``position_ids`` as many positions that restart at
-    0 with each segment. ``cu_seqlens`` are the segment borders from 0 to
+    padding at the end) and ``position_ids`` as many positions (unsigned 16-bit)
+    that restart at 0 with each segment. ``cu_seqlens`` are the segment borders from 0 to
     ``n_tokens``. Segment ``i`` holds the ids of document ``doc_ids[i]`` from
     its token ``doc_starts[i]`` on.
 
@@ -117,17 +120,17 @@ def _pack(batches: Iterator[pa.RecordBatch], length: int, tokenizer_dir: str | N
 
 
 def _rows(pieces: list[tuple], length: int, first_id: int, kind: pa.DataType) -> Iterator[pa.RecordBatch]:
-    rows = best_fit([len(ids) for _, _, ids in pieces], length)
+    rows, counted = best_fit([len(ids) for _, _, ids in pieces], length), np.arange(length, dtype=POSITION_TYPE)
     for at in range(0, len(rows), 256):
         columns: list[list] = [[] for _ in range(7)]
         for number, row in enumerate(rows[at : at + 256], first_id + at):
             segments = [pieces[i] for i in row]
             sizes = [len(ids) for _, _, ids in segments]
-            matrix_row, positions = np.zeros(length, ID_TYPE), np.zeros(length, ID_TYPE)
+            matrix_row, positions = np.zeros(length, ID_TYPE), np.zeros(length, POSITION_TYPE)
             borders = [0, *np.cumsum(sizes).tolist()]
             for (_, _, ids), begin, end in zip(segments, borders, borders[1:], strict=False):
                 matrix_row[begin:end] = ids
-                positions[begin:end] = np.arange(end - begin)
+                positions[begin:end] = counted[: end - begin]
             values = (number, matrix_row.tobytes(), borders, positions.tobytes(), borders[-1], [s[0] for s in segments], [s[1] for s in segments])
             for column, value in zip(columns, values, strict=True):
                 column.append(value)

@@ -5,6 +5,7 @@ from __future__ import annotations
 import base64
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -45,7 +46,8 @@ class Encoder:
         self._words: dict[str, bytes] = {}
 
     def _encode(self, text: str) -> bytes:
-        return np.array(self._bpe.encode(text, allowed_special="all"), dtype=ID_TYPE).tobytes()
+        """The ids of a text or word without special tokens."""
+        return array("I", self._bpe.encode_ordinary(text)).tobytes()
 
     def encode(self, text: str | None) -> np.ndarray:
         """The ids of ``text`` followed by ``END_ID``; a missing or empty text has that id alone."""
@@ -53,7 +55,7 @@ class Encoder:
         if not text:
             return np.frombuffer(end, dtype=ID_TYPE)
         if IRREGULAR.search(text):
-            return np.frombuffer(self._encode(text) + end, dtype=ID_TYPE)
+            return np.array([*self._bpe.encode(text, allowed_special="all"), END_ID], dtype=ID_TYPE)
         first, *rest = text.split(" ")
         words, found = self._words, [self._encode(first)]
         for word in rest:

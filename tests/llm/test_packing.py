@@ -74,7 +74,7 @@ def test_best_fit_decreasing_against_a_plain_search():
 def test_matrix_rows_round_trip(spark, odd_docs, tokenizer):
     documents = {}
     for row in bfd_pack.pack(odd_docs, length=128).collect():
-        ids, positions = np.frombuffer(row["input_ids"], "<u4"), np.frombuffer(row["position_ids"], "<u4")
+        ids, positions = np.frombuffer(row["input_ids"], "<u4"), np.frombuffer(row["position_ids"], "<u2")
         borders = row["cu_seqlens"]
         assert len(ids) == len(positions) == 128 and borders[0] == 0 and borders[-1] == row["n_tokens"]
         assert not ids[row["n_tokens"] :].any()
