@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 # A readable number: optional surrounding spaces, an optional sign, digits with
 # at most one decimal point and at least one digit.
-NUMBER_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *$"
+NUMBER_TEXT = r"^ *[+-]?([0-9]+[.]?[0-9]*|[.][0-9]+) *\z"
 
 # DECIMAL(9,6) holds magnitudes below 1000 after rounding to six places.
 COORDINATE_LIMIT = 1000

@@ -16,8 +16,10 @@ def passes_sql(cell: str, data_type: T.DataType) -> str:
     """
     if isinstance(data_type, T.BooleanType):
         test = f"{cell}"
-    elif isinstance(data_type, T.NumericType):
-        test = f"CAST({cell} AS DOUBLE) = 1.0"
+    elif isinstance(data_type, T.FractionalType) and not isinstance(data_type, T.DecimalType):
+        test = f"{cell} = 1D"
+    elif isinstance(data_type, T.NumericType):  # exact types compare exactly
+        test = f"{cell} = 1BD"
     elif isinstance(data_type, T.StringType):
         texts = ", ".join(f"'{t}'" for t in TRUTHY_TEXT)
         test = f"{cell} IN ({texts})"

@@ -84,13 +84,3 @@ def add_missing_days(
     """
     have = F.broadcast(existing.select("full_date").distinct())
     return attributes(days(spark, start, end).join(have, "full_date", "left_anti"))
-
-
-def load_dates(
-    existing: DataFrame,
-    spark: SparkSession,
-    start: dt.date = CALENDAR_START,
-    end: dt.date = CALENDAR_END,
-) -> DataFrame:
-    """Existing rows unchanged plus the missing days: idempotent when rerun."""
-    return existing.select(*columns(DIM_DATES)).unionByName(add_missing_days(existing, spark, start, end))

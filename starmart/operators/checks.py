@@ -2,12 +2,14 @@
 
 A check is arbitrary SQL over ``staging_users``, a table holding one batch.
 For each batch every check is wrapped unchanged in a subquery whose
-``WITH staging_users AS (...)`` names that batch's rows, and all checks of a
-batch are combined into one statement, so each batch costs one planning
-step and one job. The rows come from a layout partitioned by batch date,
-so a batch's job reads only its own partition. Batches are submitted from
-a few threads concurrently; every job returns one verdict row per check,
-so only (batch, check, verdict) rows ever reach the Spark driver.
+``WITH staging_users AS (...)`` names that batch's rows, and the checks of
+several batches are combined into one statement. Where the rows are stored by
+batch date, each part reads only its own partition. Statements are submitted
+from a few threads; every check returns one verdict row per batch, so only
+(batch, check, verdict) rows ever reach the Spark driver.
+
+A check that fails while it runs, on a cast for example, fails for its own
+batch only: the statement that held it is run again in parts.
 """
 
 from __future__ import annotations
@@ -17,10 +19,10 @@ import logging
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.functions.verdicts import passes_sql
-from starmart.session import apply_settings
 
 log = logging.getLogger(__name__)
 
@@ -44,34 +46,21 @@ def _scoped(sql: str, source: str, batch_col: str, value) -> str:
     return f"WITH {VIEW} AS ({rows}) {body}"
 
 
-def batch_statement(rules: list[tuple[str, str, str, int]], source: str, batch_col: str, value) -> str:
-    """One statement giving (rule_name, outcome, passed) for every rule on one batch.
+def check_statement(rule: tuple[str, str, str, int], source: str, batch_col: str, value) -> str:
+    """SQL giving (batch, rule_name, outcome, passed) of one rule on one batch.
 
-    ``rules`` holds (name, sql, pass expression over the first cell
-    ``first(v)``, number of result columns). Result columns are renamed by
-    position, so the first cell is found whatever the columns are called.
+    A rule is (name, sql, pass expression over the first cell ``first(v)``,
+    number of result columns). Result columns are renamed by position, so the
+    first cell is found whatever the columns are called.
     """
-    parts = []
-    for name, sql, ok, width in rules:
-        first = f"SELECT * FROM ({_scoped(sql, source, batch_col, value)}) LIMIT 1"
-        names = ", ".join(["v", *[f"_c{i}" for i in range(1, width)]])
-        parts.append(
-            f"SELECT {_literal(name)} AS rule_name, CASE WHEN count(*) = 0 THEN 'no_rows' "
-            f"WHEN {ok} THEN 'pass' ELSE 'fail' END AS outcome, count(*) > 0 AND {ok} AS passed "
-            f"FROM (SELECT v FROM ({first}) t({names}))"
-        )
-    return " UNION ALL ".join(parts)
-
-
-# Batches below this many rows run with whole-stage code generation and
-# adaptive re-planning off: compiling and re-planning a statement costs more
-# than interpreting it over so few rows. Larger batches keep the defaults.
-SMALL_BATCH_ROWS = 1_000_000
-SMALL_BATCH_SETTINGS = {
-    "spark.sql.adaptive.enabled": "false",
-    "spark.sql.shuffle.partitions": "1",
-    "spark.sql.codegen.wholeStage": "false",
-}
+    name, sql, ok, width = rule
+    first = f"SELECT * FROM ({_scoped(sql, source, batch_col, value)}) LIMIT 1"
+    names = ", ".join(["v", *[f"_c{i}" for i in range(1, width)]])
+    return (
+        f"SELECT {_literal(value)} AS _batch, {_literal(name)} AS rule_name, CASE WHEN count(*) = 0 THEN 'no_rows' "
+        f"WHEN {ok} THEN 'pass' ELSE 'fail' END AS outcome, count(*) > 0 AND {ok} AS passed "
+        f"FROM (SELECT v FROM ({first}) t({names}))"
+    )
 
 
 def run_checks(
@@ -81,60 +70,45 @@ def run_checks(
     rules: list[tuple[str, str]],
     batch_col: str = "batch_date",
     workers: int = 8,
-    batches_per_statement: int = 1,
-    batch_rows: dict | None = None,
+    batches_per_statement: int = 4,
 ) -> DataFrame:
-    """Verdicts of every rule over every batch: (batch, rule_name, outcome, passed).
-
-    ``rows`` should be partitioned by ``batch_col`` so that each batch's
-    filter prunes to its own partition. ``batch_rows`` (batch -> row count)
-    lets small batches run in a session tuned for tiny statements.
-    """
+    """Verdicts of every rule over every batch: (batch, rule_name, outcome, passed)."""
     schema_out = f"{batch_col} date, rule_name string, outcome string, passed boolean"
     if not batch_values or not rules:
         return spark.createDataFrame([], schema_out)
-    # A global temporary view is visible to both sessions of this context.
     view = f"starmart_checked_{uuid.uuid4().hex[:10]}"
-    rows.createOrReplaceGlobalTempView(view)
-    source = f"global_temp.{view}"
-    try:
-        small_session = spark.newSession()
-        apply_settings(small_session)
-        for k, v in SMALL_BATCH_SETTINGS.items():
-            small_session.conf.set(k, v)
-    except Exception:  # sessions that cannot fork run every batch with the defaults
-        small_session = spark
-    typed, broken = [], []
+    rows.createOrReplaceTempView(view)
+    typed, failed = [], []
     for name, sql in rules:
         try:
-            schema = spark.sql(_scoped(sql, source, batch_col, batch_values[0])).schema
-        except Exception as exc:  # a check that cannot run fails; the others still run
+            schema = spark.sql(_scoped(sql, view, batch_col, batch_values[0])).schema
+        except PySparkException as exc:  # a check that cannot be planned fails; the others still run
             log.warning("custom check %s cannot run: %s", name, str(exc).splitlines()[0])
-            broken.append(name)
+            failed += [(value, name, "fail", False) for value in batch_values]
             continue
         typed.append((name, sql, passes_sql("first(v)", schema.fields[0].dataType), len(schema.fields)))
 
-    def work(job) -> list[tuple]:
-        session, group = job
-        parts = [
-            f"SELECT {_literal(v)} AS _batch, * FROM ({batch_statement(typed, source, batch_col, v)})" for v in group
-        ]
-        result = session.sql(" UNION ALL ".join(parts)).collect()
-        return [(r._batch, r.rule_name, r.outcome, r.passed) for r in result]
-
-    sizes = batch_rows or {}
-    failed_rows = [(v, name, "fail", False) for v in batch_values for name in broken]
-    if not typed:
-        spark.catalog.dropGlobalTempView(view)
-        return spark.createDataFrame(failed_rows, schema_out)
-    jobs = []
-    for i in range(0, len(batch_values), batches_per_statement):
-        group = batch_values[i : i + batches_per_statement]
-        small = all(sizes.get(v, SMALL_BATCH_ROWS) < SMALL_BATCH_ROWS for v in group)
-        jobs.append((small_session if small else spark, group))
+    def verdicts(parts: list[tuple]) -> list[tuple]:
+        """Run (rule, batch) pairs in one statement; if it fails, find the pair at fault by halving."""
+        sql = " UNION ALL ".join(check_statement(rule, view, batch_col, value) for rule, value in parts)
+        try:
+            return [tuple(r) for r in spark.sql(sql).collect()]
+        except PySparkException as exc:
+            if len(parts) == 1:
+                (rule, value), reason = parts[0], str(exc).splitlines()[0]
+                log.warning("custom check %s failed on batch %s: %s", rule[0], value, reason)
+                return [(value, rule[0], "fail", False)]
+            half = len(parts) // 2
+            return verdicts(parts[:half]) + verdicts(parts[half:])
+
+    jobs = [
+        [(rule, value) for value in batch_values[i : i + batches_per_statement] for rule in typed]
+        for i in range(0, len(batch_values), batches_per_statement)
+        if typed
+    ]
     try:
         with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
-            results = [row for part in pool.map(work, jobs) for row in part]
+            results = [row for part in pool.map(verdicts, jobs) for row in part]
     finally:
-        spark.catalog.dropGlobalTempView(view)
-    return spark.createDataFrame(results + failed_rows, schema_out)
+        spark.catalog.dropTempView(view)
+    return spark.createDataFrame(results + failed, schema_out)

@@ -27,18 +27,16 @@ def assign_keys(
     """Number ``rows`` 1, 2, ... in ``order`` and add ``start_after`` as ``key_col`` (BIGINT).
 
     ``order`` must be a total order over the rows for the keys to be
-    deterministic. ``start_after`` may be a literal or a one-row aggregate
+    deterministic. Without ``partitions``, adaptive execution sizes them to the data. ``start_after`` may be a literal or a one-row aggregate
     column such as the current largest key.
     """
     spark = rows.sparkSession
     state_root(spark)
-    if partitions is None:
-        partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
     # Materialise the new rows once: the range partitioner samples its input
     # in a separate pass, which would otherwise recompute the whole plan
     # that produced them.
     materialised = rows.checkpoint(eager=True)
-    ordered = materialised.repartitionByRange(partitions, *order).sortWithinPartitions(*order)
+    ordered = materialised.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
     pinned = ordered.checkpoint(eager=True)
     numbered = pinned.withColumn("_pid", F.spark_partition_id()).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)

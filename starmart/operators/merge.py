@@ -3,8 +3,9 @@
 Each operator takes the current table and the incoming rows as DataFrames and
 returns the rows to write; nothing here writes. Matching is an equi-join on
 the key, so both sides shuffle on the key once (or the small side is
-broadcast by adaptive execution) and a hot key is split by skew-join
-handling rather than landing in one task.
+broadcast by adaptive execution). Inner and one-sided joins split hot keys at
+run time; the upsert is a full outer join, which Spark does not split, and
+relies on keys being nearly unique.
 """
 
 from __future__ import annotations

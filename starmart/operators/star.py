@@ -62,58 +62,43 @@ def has_address() -> Column:
 # ----------------------------------------------------------------- users
 
 
-def audit_user_source(staged: DataFrame, users: DataFrame, stored_usernames: bool = True) -> None:
+def audit_user_source(staged: DataFrame) -> None:
     """Refuse a batch the user upsert cannot apply.
 
-    A NULL or repeated uuid, or a written row with a NULL or over-long
-    required value. Matched users keep their stored username, so that value
-    is checked on the stored rows of matched users, unless
-    ``stored_usernames`` is false (the upsert never changes a username, so
-    it cannot introduce a bad one).
+    A NULL or repeated uuid, or a row with a NULL or over-long required value.
+    Stored users never fail a load: the upsert leaves their usernames alone.
     """
     per_key = staged.groupBy("uuid").agg(F.count(F.lit(1)).alias("n"))
     key_counts = per_key.agg(
         F.count_if(F.col("uuid").isNull()).alias("null_uuid"),
         F.count_if(F.col("uuid").isNotNull() & (F.col("n") > 1)).alias("repeated_uuid"),
     ).first()
-    src_limits = {c: n for c, n in USER_LENGTHS.items() if c not in ("user_uuid", "username")}
+    limits = {("uuid" if c == "user_uuid" else c): n for c, n in USER_LENGTHS.items()}
     src = staged.agg(
-        F.count_if(F.col("first_name").isNull() | F.col("last_name").isNull()).alias("null_name"),
-        F.count_if(_any([over_length(c, n) for c, n in src_limits.items()] + [over_length("uuid", USER_LENGTHS["user_uuid"])])).alias("over_length"),
+        F.count_if(_any([F.col(c).isNull() for c in ("username", "first_name", "last_name")])).alias("null_name"),
+        F.count_if(_any([over_length(c, n) for c, n in limits.items()])).alias("over_length"),
     ).first()
-    keys_t = users.select(F.col("user_uuid").alias("uuid")).distinct()
-    bad_name = F.col("username").isNull() | over_length("username", USER_LENGTHS["username"])
-    new_bad = staged.join(keys_t, "uuid", "left_anti").where(bad_name).count()
-    matched_bad = 0
-    if stored_usernames:
-        matched_bad = (
-            users.where(bad_name).select(F.col("user_uuid").alias("uuid")).join(staged.select("uuid"), "uuid", "left_semi").count()
-        )
     _raise_if(
         {
             "null_uuid": key_counts["null_uuid"],
             "repeated_uuid": key_counts["repeated_uuid"],
-            "null_first_or_last_name": src["null_name"],
+            "null_name": src["null_name"],
             "over_length": src["over_length"],
-            "bad_username": new_bad + matched_bad,
         },
         "user load refused",
     )
 
 
-def audit_stored_usernames(users: DataFrame, staged: DataFrame) -> None:
-    """Refuse a batch matching stored users whose username is NULL or over-long."""
-    bad_name = F.col("username").isNull() | over_length("username", USER_LENGTHS["username"])
-    n = users.where(bad_name).select(F.col("user_uuid").alias("uuid")).join(staged.select("uuid"), "uuid", "left_semi").count()
-    _raise_if({"bad_stored_username": n}, "user load refused")
+def changed_users(users: DataFrame, staged: DataFrame, as_of: dt.datetime) -> DataFrame:
+    """Only the rows of users that one staged batch overwrites or adds: all that a load has to write."""
+    matched = users.join(staged.select(F.col("uuid").alias("user_uuid")), "user_uuid", "left_semi")
+    return load_users(matched, staged, as_of, audit=False)
 
 
-def load_users(
-    users: DataFrame, staged: DataFrame, as_of: dt.datetime, audit: bool = True, stored_usernames: bool = True
-) -> DataFrame:
+def load_users(users: DataFrame, staged: DataFrame, as_of: dt.datetime, audit: bool = True) -> DataFrame:
     """The user dimension after a type-1 upsert of one staged batch."""
     if audit:
-        audit_user_source(staged, users, stored_usernames)
+        audit_user_source(staged)
     insert_map = {"user_uuid": F.col("s.uuid"), "username": F.col("s.username")}
     insert_map.update({c: F.col(f"s.{c}") for c in USER_UPDATE_COLUMNS})
     return merge.type1_upsert(

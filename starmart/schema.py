@@ -155,22 +155,6 @@ STAGED_LENGTHS = {
     "timezone_desc": 255,
 }
 
-# NOT NULL and primary-key columns of the warehouse tables.
-NOT_NULL_COLUMNS = {
-    "dim_users": ["user_uuid", "username", "first_name", "last_name"],
-    "dim_locations": ["location_key"],
-    "fact_user_registrations": ["registration_id"],
-}
-
-# Primary and unique keys: (constraint, table, key columns, kind).
-KEY_CONSTRAINTS = [
-    ("pk_dim_users", "dim_users", ["user_uuid"], "primary_key"),
-    ("pk_dim_locations", "dim_locations", ["location_key"], "primary_key"),
-    ("uq_dim_locations_address", "dim_locations", ADDRESS_KEY, "unique"),
-    ("pk_fact", "fact_user_registrations", ["registration_id"], "primary_key"),
-    ("uq_fact_user", "fact_user_registrations", ["user_uuid"], "unique"),
-]
-
 # Names of the five staging checks, in reporting order.
 STAGING_CHECKS = [
     "dq_staging_not_empty",

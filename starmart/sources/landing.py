@@ -41,9 +41,11 @@ def land(df: DataFrame, path: str) -> None:
 
 
 def read_landing(spark: SparkSession, path: str, columns: list[str] = LANDED_COLUMNS) -> DataFrame:
-    """The whole landing area with the batch date back in its declared position."""
-    df = spark.read.parquet(path)
-    return df.select(*[c for c in columns if c in df.columns])
+    """The whole landing area with the batch date back in its declared position.
+
+    An area to which nothing has been accepted yet has no rows.
+    """
+    return spark.read.schema(LANDING_DDL + ", batch_date date").parquet(path).select(*columns)
 
 
 def read_batch(landed: DataFrame, batch_date: dt.date) -> DataFrame:

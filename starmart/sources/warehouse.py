@@ -4,32 +4,35 @@ Plain Parquet has no MERGE, transactions or table versions, and overwriting a
 path that is being read destroys it. So every table is partitioned by a load
 version ``_version``:
 
-* replaced tables (the type-1 user dimension) write their whole new state as
-  one new version; readers take the latest committed version;
+* the type-1 user dimension writes only the users that a load adds or changes;
+  readers take each user's rows from the newest version that has them, and
+  :meth:`Warehouse.compact` now and then writes the whole state as one version;
 * insert-only tables (locations, dates, facts) write only their new rows as a
   new version; readers take every committed version.
 
 A version becomes visible only when a row naming it is appended to the
 ``_commits`` table, after its data is fully written. An existing Parquet
 table can be adopted as a table's first version by path, without copying. A run that stops midway
-leaves an uncommitted partition that no reader sees; the retry reuses the
-same version number and overwrites that partition (dynamic partition
-overwrite), so nothing partial survives and writes are safe to repeat.
+leaves an uncommitted partition that no reader sees, and no later run uses its
+number again, so nothing partial ever surfaces and writes are safe to repeat.
 One writer runs at a time, as with a daily scheduler.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import WAREHOUSE_TABLES, columns, ddl
+from starmart.session import child_names, path_exists
 
-REPLACED = {"dim_users"}
-INSERT_ONLY = {"dim_locations", "dim_dates", "fact_user_registrations"}
-COMMITS_SCHEMA = "table_name string, version int, committed_at timestamp, source string"
+#: Tables whose rows a later version replaces, with the key that names them.
+REPLACED = {"dim_users": "user_uuid"}
+COMMITS_SCHEMA = "table_name string, version int, committed_at timestamp, source string, complete boolean"
 
 
 class Warehouse:
@@ -40,6 +43,7 @@ class Warehouse:
         self.root = root.rstrip("/")
         self._committed: dict[str, list[int]] | None = None
         self._sources: dict[tuple[str, int], str] = {}
+        self._complete: set[tuple[str, int]] = set()  # versions that hold a whole replaced table
 
     # ------------------------------------------------------------ layout
 
@@ -47,10 +51,9 @@ class Warehouse:
         return f"{self.root}/{name}"
 
     def _commits(self) -> DataFrame:
-        try:
+        if path_exists(self.spark, self.path("_commits")):
             return self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("_commits"))
-        except Exception:
-            return self.spark.createDataFrame([], COMMITS_SCHEMA)
+        return self.spark.createDataFrame([], COMMITS_SCHEMA)
 
     def committed(self) -> dict[str, list[int]]:
         """Committed versions per table (a few rows per run; collected once per instance).
@@ -64,12 +67,18 @@ class Warehouse:
                 committed.setdefault(r.table_name, set()).add(r.version)
                 if r.source:
                     self._sources[(r.table_name, r.version)] = r.source
+                if r.complete is not False:
+                    self._complete.add((r.table_name, r.version))
             self._committed = {t: sorted(v) for t, v in committed.items()}
         return self._committed
 
     def next_version(self) -> int:
+        """A number that neither a commit nor a stopped run has used."""
         versions = [v for vs in self.committed().values() for v in vs]
-        return (max(versions) if versions else 0) + 1
+        for name in WAREHOUSE_TABLES:
+            found = (re.fullmatch(r"_version=(\d+)", child) for child in child_names(self.spark, self.path(name)))
+            versions += [int(m[1]) for m in found if m]
+        return max(versions, default=0) + 1
 
     def exists(self, name: str) -> bool:
         return name in self.committed()
@@ -82,28 +91,42 @@ class Warehouse:
         versions = self.committed().get(name)
         if not versions:
             return self.spark.createDataFrame([], ddl(fields))
-        cols = columns(fields)
-        wanted = versions[-1:] if name in REPLACED else versions
-        adopted = [self._sources[(name, v)] for v in wanted if (name, v) in self._sources]
-        written = [v for v in wanted if (name, v) not in self._sources]
+        if name not in REPLACED:
+            return self._read_versions(name, versions).select(*columns(fields))
+        base = max(v for v in versions if (name, v) in self._complete or v == versions[0])
+        whole, changes = self._read_versions(name, [base]), [v for v in versions if v > base]
+        if not changes:
+            return whole.select(*columns(fields))
+        # Each changed user's rows come from the newest version that has them.
+        key, changed = REPLACED[name], self._read_versions(name, changes)
+        newest = changed.groupBy(key).agg(F.max("_version").alias("_version"))
+        current = changed.join(newest, [key, "_version"], "left_semi")
+        return whole.join(newest, key, "left_anti").unionByName(current).select(*columns(fields))
+
+    def _read_versions(self, name: str, versions: list[int]) -> DataFrame:
+        """Rows of the given versions, with ``_version``."""
+        fields = WAREHOUSE_TABLES[name]
         frames = [
-            self.spark.read.parquet(src).select(*[F.col(c).cast(t).alias(c) for c, t in fields]) for src in adopted
+            self.spark.read.parquet(self._sources[(name, v)])
+            .select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+            .withColumn("_version", F.lit(v))
+            for v in versions
+            if (name, v) in self._sources
         ]
-        if written:
+        written = [v for v in versions if (name, v) not in self._sources]
+        if written and path_exists(self.spark, self.path(name)):
             df = self.spark.read.schema(ddl(fields) + ", _version int").parquet(self.path(name))
-            frames.append(df.where(F.col("_version").isin(written)).select(*cols))
-        out = frames[0]
-        for f in frames[1:]:
-            out = out.unionByName(f)
-        return out
+            frames.append(df.where(F.col("_version").isin(written)))
+        empty = self.spark.createDataFrame([], ddl(fields) + ", _version int")
+        return reduce(DataFrame.unionByName, frames) if frames else empty
 
     # ------------------------------------------------------------ writes
 
     def write(self, name: str, rows: DataFrame, version: int) -> None:
         """Write ``rows`` as ``version`` of ``name`` (uncommitted until :meth:`commit`).
 
-        For a replaced table ``rows`` is the whole new state; for an
-        insert-only table only the new rows.
+        ``rows`` are the new rows only, for the user dimension also all rows of
+        changed users. A version committed as ``complete`` holds a whole table.
         """
         fields = WAREHOUSE_TABLES[name]
         out = rows.select(*[F.col(c).cast(t).alias(c) for c, t in fields]).withColumn("_version", F.lit(version))
@@ -114,20 +137,30 @@ class Warehouse:
             .parquet(self.path(name))
         )
 
-    def commit(self, names: list[str], version: int, sources: dict[str, str] | None = None) -> None:
+    def commit(self, names: list[str], version: int, sources: dict[str, str] | None = None, complete: bool = False) -> None:
         """Make ``version`` of each table visible: one small append to the commit log.
 
         ``sources`` names tables whose version is an existing Parquet path.
+        ``complete`` says that the version has whole tables, not only changes.
         """
         now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
         sources = sources or {}
-        rows = [(n, version, now, sources.get(n)) for n in names]
+        rows = [(n, version, now, sources.get(n), complete) for n in names]
         self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_commits"))
         committed = self.committed()
         for n in names:
             committed[n] = sorted(set(committed.get(n, [])) | {version})
             if n in sources:
                 self._sources[(n, version)] = sources[n]
+            if complete:
+                self._complete.add((n, version))
+
+    def compact(self, name: str) -> int:
+        """Write the current state of a replaced table as one complete version; reads then skip the older ones."""
+        version = self.next_version()
+        self.write(name, self.read(name), version)
+        self.commit([name], version, complete=True)
+        return version
 
     def seed(self, tables: dict[str, DataFrame], paths: dict[str, str] | None = None) -> None:
         """Start the warehouse from existing tables as its first version.
@@ -139,7 +172,7 @@ class Warehouse:
         for name, df in tables.items():
             self.write(name, df, version)
         paths = paths or {}
-        self.commit([*tables, *paths], version, sources=paths)
+        self.commit([*tables, *paths], version, sources=paths, complete=True)
 
     # ------------------------------------------------------------ staging
 

@@ -21,7 +21,7 @@ from starmart.plans.ingest import batch_verdicts, extract_rows
 from starmart.schema import STAGING_COLUMNS
 from starmart.session import fresh_dir
 from starmart.sources import landing, responses
-from starmart.streaming.source import run_available, table_stream
+from starmart.streaming.source import latest_versions, run_available, table_stream
 
 
 def maintain_landing(stream: DataFrame, root: str, checkpoint: str) -> None:
@@ -34,16 +34,9 @@ def maintain_landing(stream: DataFrame, root: str, checkpoint: str) -> None:
         if not touched:
             return
         frames = [rows]
-        try:
-            latest = (
-                spark.read.parquet(index_path)
-                .where((F.col("epoch") < epoch) & F.col("batch_date").isin(touched))
-                .groupBy("batch_date").agg(F.max("epoch").alias("epoch")).collect()
-            )
-        except Exception:
-            latest = []
+        latest = latest_versions(spark, index_path, epoch, touched)
         if latest:
-            paths = [f"{state_path}/epoch={r.epoch}/batch_date={r.batch_date}" for r in latest]
+            paths = [f"{state_path}/epoch={e}/batch_date={d}" for d, e in latest.items()]
             frames.append(spark.read.option("basePath", state_path).parquet(*paths).drop("epoch").select(*rows.columns))
         merged = frames[0]
         for f in frames[1:]:
@@ -65,11 +58,8 @@ def maintain_landing(stream: DataFrame, root: str, checkpoint: str) -> None:
 
 def landed_rows(spark: SparkSession, root: str) -> DataFrame:
     """Landing rows of the dates whose current verdict is accepted."""
-    accepted = spark.read.parquet(f"{root}/verdicts").where(~F.col("refused")).select("batch_date")
-    try:
-        rows = landing.read_landing(spark, f"{root}/landing", STAGING_COLUMNS)
-    except Exception:
-        return spark.createDataFrame([], spark.read.parquet(f"{root}/verdicts").schema).limit(0)
+    accepted = spark.read.schema("refused boolean, batch_date date").parquet(f"{root}/verdicts").where(~F.col("refused")).select("batch_date")
+    rows = landing.read_landing(spark, f"{root}/landing", STAGING_COLUMNS)
     return rows.join(F.broadcast(accepted), "batch_date", "left_semi")
 
 

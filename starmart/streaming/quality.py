@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from starmart.operators import quality
 from starmart.session import fresh_dir
-from starmart.streaming.source import run_available, table_stream
+from starmart.streaming.source import latest_versions, run_available, table_stream
 
 
 def partial_counts(rows: DataFrame) -> DataFrame:
@@ -64,16 +64,9 @@ def maintain_report(stream: DataFrame, root: str, checkpoint: str) -> None:
         if not touched:
             return
         frames = [partial]
-        try:
-            index = spark.read.parquet(index_path)
-            latest = (
-                index.where((F.col("epoch") < epoch) & F.col("batch_date").isin(touched))
-                .groupBy("batch_date").agg(F.max("epoch").alias("epoch")).collect()
-            )
-        except Exception:
-            latest = []
+        latest = latest_versions(spark, index_path, epoch, touched)
         if latest:
-            paths = [f"{state_path}/epoch={r.epoch}/batch_date={r.batch_date}" for r in latest]
+            paths = [f"{state_path}/epoch={e}/batch_date={d}" for d, e in latest.items()]
             frames.append(spark.read.option("basePath", state_path).parquet(*paths).drop("epoch"))
         merged = _merge(frames)
         merged.withColumn("epoch", F.lit(epoch)).write.mode("overwrite").option(

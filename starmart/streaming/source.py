@@ -5,24 +5,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.session import apply_settings, table_path
+from starmart.session import apply_settings, path_exists, table_path
 
 
 def table_stream(spark: SparkSession, base: str, name: str, max_files: int | None = None) -> DataFrame:
-    """Files ``<base>/<name>*.parquet`` read as a file stream; new files are picked up as they land.
+    """The files of table ``name`` as a stream, whether it is one file or a folder of part files.
 
-    The schema is taken from the table's first file, never inferred per batch.
+    New part files are picked up as they land in the folder. The schema is
+    that of the table as it stands, never inferred per batch.
     """
     apply_settings(spark)
-    import glob
-    import os
-
-    first = sorted(glob.glob(os.path.join(base, f"{name}*.parquet")))
-    schema = spark.read.parquet(first[0] if first else table_path(base, name)).schema
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", f"{name}*.parquet")
+    path = table_path(base, name)
+    reader = spark.readStream.schema(spark.read.parquet(path).schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
-    return reader.parquet(base)
+    # Written as a pattern: a plain path would have to be a folder.
+    return reader.parquet(path.replace(f"{name}.", f"{name}[.]"))
 
 
 def run_available(writer, checkpoint: str) -> StreamingQuery:
@@ -34,3 +32,17 @@ def run_available(writer, checkpoint: str) -> StreamingQuery:
     query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
     query.awaitTermination()
     return query
+
+
+def latest_versions(spark: SparkSession, index_path: str, epoch: int, touched: list) -> dict:
+    """Per touched batch date, the last epoch before ``epoch`` that holds its state.
+
+    The index is missing only before the first micro-batch has ended. An index
+    that is there but cannot be read raises: going on without the earlier state
+    would lose it.
+    """
+    if not path_exists(spark, index_path):
+        return {}
+    index = spark.read.schema("batch_date date, epoch int").parquet(index_path)
+    rows = index.where((index["epoch"] < epoch) & index["batch_date"].isin(touched)).groupBy("batch_date").max("epoch").collect()
+    return {r[0]: r[1] for r in rows}

@@ -14,11 +14,11 @@ AS_OF = dt.datetime(2026, 6, 2)
 
 def row(uuid, **kw):
     base = dict(
-        batch_date=B, uuid=uuid, username="janedoe", title="Ms", first_name="Jane", last_name="Doe",
-        gender="female", email="jane.doe@example.com", phone="123-456-7890", cell="987-654-3210",
-        nationality="US", street_number=123, street_name="Main St", city="Springfield", state="Illinois",
-        country="USA", postcode="62704", latitude="39.78", longitude="-89.65", timezone_offset="-5:00",
-        timezone_desc="CST", dob_date="2008-02-29", dob_age=18, registered_date="2020-01-01", registered_age=6,
+        batch_date=B, uuid=uuid, username="tern_41", title="Mx", first_name="Ilvar", last_name="Quenby",
+        gender=None, email="ilvar@quenby.example", phone="+00 5550", cell=None,
+        nationality="NZ", street_number=7, street_name="Lantern Quay", city="Orrest", state="Vell",
+        country="Norland", postcode="QV-19", latitude="-41.25", longitude="174.5", timezone_offset="+12:00",
+        timezone_desc="made up", dob_date="2008-02-29", dob_age=18, registered_date="2020-01-01", registered_age=6,
     )
     base.update(kw)
     return tuple(base[name] for name, _ in STAGING_USERS)
@@ -50,15 +50,15 @@ def test_two_null_uuids_fail_key_checks_and_tab_email_passes(spark):
 
 def test_upsert_overwrites_with_null_and_keeps_username(spark):
     users = spark.createDataFrame(
-        [("a", "oldname", "Ms", "Jane", "Doe", "female", "old@example.com", "111", "222", "US", dt.datetime(2026, 1, 1)),
-         ("z", "zed", "Mr", "Zed", "Zee", "male", "z@example.com", "333", "444", "US", dt.datetime(2026, 1, 1))],
+        [("a", "oldname", None, "Ilva", "Quen", None, "old@quenby.example", "111", "222", "AU", dt.datetime(2026, 1, 1)),
+         ("z", None, None, "Osk", "Brell", None, "z@brell.example", "333", "444", "NO", dt.datetime(2026, 1, 1))],
         star.ddl_of("dim_users"),
     )
     out = star.load_users(users, staged(spark, [row("a", username="newname", phone=None), row("n")]), AS_OF)
     got = {r.user_uuid: r for r in out.collect()}
-    assert got["a"].username == "oldname" and got["a"].phone is None and got["a"].email == "jane.doe@example.com"
+    assert got["a"].username == "oldname" and got["a"].phone is None and got["a"].email == "ilvar@quenby.example"
     assert got["a"].updated_at == AS_OF and got["z"].updated_at == dt.datetime(2026, 1, 1)
-    assert got["n"].username == "janedoe" and len(got) == 3
+    assert got["n"].username == "tern_41" and len(got) == 3
 
 
 def test_upsert_refuses_repeated_uuid_and_long_username(spark):
@@ -81,9 +81,10 @@ def test_locations_first_uuid_wins_and_null_keys_repeat(spark):
     assert again.count() == 2 and sorted(r.location_key for r in again.collect()) == [4, 5]
 
 
-def test_locations_refuse_unreadable_coordinates(spark):
+@pytest.mark.parametrize("latitude", ["1000", "12.5\n", "12,5", ""])
+def test_locations_refuse_unreadable_coordinates(spark, latitude):
     with pytest.raises(star.LoadAuditError):
-        star.load_locations(empty(spark, "dim_locations"), staged(spark, [row("a", latitude="1000")]))
+        star.load_locations(empty(spark, "dim_locations"), staged(spark, [row("a", latitude=latitude)]))
 
 
 def test_fact_keys_and_ages_for_a_leap_day_birth(spark):
@@ -119,9 +120,12 @@ def test_custom_check_truthiness(spark):
         ("semicolon", "SELECT COUNT(*) = 1 FROM staging_users;  "),
         ("first_column", "SELECT * FROM staging_users"),
         ("broken", "SELEC nothing FROM staging_users"),
+        ("fails_while_running", "SELECT CAST(username AS INT) = 1 FROM staging_users"),
+        ("almost_one", "SELECT 1.00000000000000000001 FROM staging_users"),
+        ("double_one", "SELECT 1e0 FROM staging_users"),
     ]
     out = {r.rule_name: (r.outcome, r.passed) for r in checks.run_checks(spark, s, [B], rules).collect()}
-    passing = {"bool_true", "one", "one_point_zero", "text_one", "text_t", "text_true", "count_check", "semicolon"}
+    passing = {"bool_true", "one", "one_point_zero", "text_one", "text_t", "text_true", "count_check", "semicolon", "double_one"}
     for name, _ in rules:
         if name in passing:
             assert out[name] == ("pass", True), name
@@ -151,3 +155,11 @@ def test_null_street_number_repeats_by_default_and_not_with_null_safe_keys(spark
     assert star.load_locations(safe_first, s, null_safe_keys=True).count() == 0
     safe_facts = star.load_facts(empty(spark, "fact_user_registrations"), safe_first, cal, s, AS_OF, null_safe_keys=True)
     assert safe_facts.count() == 1
+
+
+def test_a_rule_that_fails_on_one_batch_keeps_its_other_verdicts(spark):
+    other = dt.date(2026, 6, 3)
+    s = staged(spark, [row("a", username="1"), row("b", batch_date=other)])
+    rules = [("numeric", "SELECT CAST(username AS INT) = 1 FROM staging_users"), ("any", "SELECT COUNT(*) = 1 FROM staging_users")]
+    out = {(r.batch_date, r.rule_name): r.passed for r in checks.run_checks(spark, s, [B, other], rules).collect()}
+    assert out == {(B, "numeric"): True, (other, "numeric"): False, (B, "any"): True, (other, "any"): True}

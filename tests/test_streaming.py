@@ -12,19 +12,13 @@ from starmart.streaming.source import table_stream
 from tests.oracle import spark_rows
 
 
-def _split(src_base, name, out_dir, parts, reverse_dates=True):
-    """Write the table as several files, later batch dates first, to arrive out of order."""
-    table = pq.read_table(os.path.join(src_base, f"{name}.parquet"))
-    df = table.to_pandas()
-    df = df.sort_values("batch_date", ascending=not reverse_dates, kind="stable")
-    os.makedirs(out_dir, exist_ok=True)
-    chunks = [df.iloc[i::parts] for i in range(parts)]
-    for i, chunk in enumerate(chunks):
-        pq.write_table(
-            __import__("pyarrow").Table.from_pandas(chunk, schema=table.schema, preserve_index=False),
-            os.path.join(out_dir, f"{name}-{i:03d}.parquet"),
-        )
-    return out_dir
+def _split(src_base, name, out_dir, parts):
+    """Write the table as a folder of part files, later batch dates first, to arrive out of order."""
+    table = pq.read_table(os.path.join(src_base, f"{name}.parquet")).sort_by([("batch_date", "descending")])
+    folder = os.path.join(out_dir, f"{name}.parquet")
+    os.makedirs(folder)
+    for i in range(parts):
+        pq.write_table(table.take(list(range(i, table.num_rows, parts))), os.path.join(folder, f"part-{i:05d}.parquet"))
 
 
 @pytest.fixture(scope="module")
@@ -35,22 +29,47 @@ def split_dir(sf001, tmp_path_factory):
     return d
 
 
+def _arriving(split_dir, name, target, files):
+    """Copy some part files of a table to where a stream watches."""
+    os.makedirs(f"{target}/{name}.parquet", exist_ok=True)
+    for i in files:
+        shutil.copy(f"{split_dir}/{name}.parquet/part-{i:05d}.parquet", f"{target}/{name}.parquet")
+
+
 def test_quality_report_matches_batch_report_after_restart(spark, sf001, split_dir, scratch):
     root = scratch + "/q"
-    files = sorted(f for f in os.listdir(split_dir) if f.startswith("landed_users"))
-    # First run sees two of the files and stops; the restart finds the rest.
-    partial_dir = scratch + "/partial"
-    os.makedirs(partial_dir)
-    for f in files[:2]:
-        shutil.copy(os.path.join(split_dir, f), partial_dir)
-    quality.maintain_report(table_stream(spark, partial_dir, "landed_users", max_files=1), root, root + "/_checkpoint")
-    for f in files[2:]:
-        shutil.copy(os.path.join(split_dir, f), partial_dir)
-    quality.maintain_report(table_stream(spark, partial_dir, "landed_users", max_files=1), root, root + "/_checkpoint")
+    for files in ((0, 1), (2, 3)):  # the restart finds the rest
+        _arriving(split_dir, "landed_users", scratch + "/partial", files)
+        quality.maintain_report(table_stream(spark, scratch + "/partial", "landed_users", max_files=1), root, root + "/_checkpoint")
     got = spark.read.parquet(root + "/report").select("batch_date", "check_name", "violations", "passed")
     assert spark_rows(got) == spark_rows(staging_checks.staging_quality_gate(spark, sf001))
 
 
+def test_an_unreadable_state_index_stops_the_stream(spark, split_dir, scratch):
+    root = scratch + "/q"
+    _arriving(split_dir, "landed_users", scratch + "/partial", (0,))
+    quality.maintain_report(table_stream(spark, scratch + "/partial", "landed_users"), root, root + "/_checkpoint")
+    for folder, _, files in os.walk(root + "/state_index"):
+        for name in files:
+            if name.endswith(".parquet"):
+                with open(os.path.join(folder, name), "wb") as f:
+                    f.write(b"deliberately damaged for the test")
+                if os.path.exists(crc := os.path.join(folder, f".{name}.crc")):
+                    os.remove(crc)
+    _arriving(split_dir, "landed_users", scratch + "/partial", (1,))
+    with pytest.raises(Exception, match="(?i)parquet"):
+        quality.maintain_report(table_stream(spark, scratch + "/partial", "landed_users"), root, root + "/_checkpoint")
+
+
+def test_response_landing_in_several_batches_with_a_restart(spark, sf001, split_dir, scratch):
+    root = scratch + "/l"
+    for files in ((0, 1), (2,)):
+        _arriving(split_dir, "api_responses", scratch + "/partial", files)
+        landing.maintain_landing(table_stream(spark, scratch + "/partial", "api_responses", max_files=1), root, root + "/_checkpoint")
+    want = ingest.extract_rows(spark.read.parquet(os.path.join(sf001, "api_responses.parquet")))
+    assert spark_rows(landing.landed_rows(spark, root).select(*want.columns)) == spark_rows(want)
+
+
 def test_landing_stream_matches_batch_extract(spark, sf001, split_dir):
     got = landing.stream_responses_to_landing(spark, split_dir)
     want = ingest.extract_rows(spark.read.parquet(os.path.join(sf001, "api_responses.parquet")))
@@ -67,7 +86,7 @@ def test_user_stream_is_order_independent(spark, sf001, split_dir):
     assert spark_rows(one.select(*cols)) == spark_rows(many.select(*cols))
 
 
-def test_windowed_counts_cover_every_row(spark, sf001):
-    df = counts.stream_windowed_record_counts(spark, sf001)
+def test_windowed_counts_cover_every_row(spark, sf001, split_dir):
+    df = counts.stream_windowed_record_counts(spark, split_dir)
     total = spark.read.parquet(os.path.join(sf001, "landed_users.parquet")).count()
     assert df.agg({"rows": "sum"}).first()[0] == total
