@@ -22,7 +22,7 @@ from starmart.operators import calendar, star
 from starmart.plans.audit_reports import batch_acceptance
 from starmart.plans.ingest import landing_table_for
 from starmart.schema import DIM_USERS, FACT_REGISTRATIONS, columns
-from starmart.session import fresh_dir
+from starmart.session import fresh_dir, path_exists
 from starmart.sources import landing, tables
 from starmart.sources.warehouse import Warehouse
 
@@ -105,7 +105,6 @@ def run_daily_load(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
     stop_before_fact: bool = False,
-    stored_usernames: bool = True,
 ) -> RunResult:
     """Run the daily load of one batch.
 
@@ -124,12 +123,8 @@ def run_daily_load(
             return result
         version = wh.next_version()
         result.version = version
-        # The gate has audited every staged value the loads use; only the
-        # stored usernames of matched users remain to be checked.
-        current_users = wh.read("dim_users")
-        if stored_usernames:
-            star.audit_stored_usernames(current_users, staging)
-        users = star.load_users(current_users, staging, as_of, audit=False)
+        # The gate has audited every staged value the loads use.
+        users = star.changed_users(wh.read("dim_users"), staging, as_of)
         locations = star.load_locations(wh.read("dim_locations"), staging, audit=False)
         dates = star.new_dates(wh.read("dim_dates"), start, end)
         wh.write("dim_users", users, version)
@@ -245,7 +240,7 @@ def replay(
         if done is not None and d <= done:
             continue
         as_of = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
-        res = run_daily_load(spark, wh, landed, d, as_of, stored_usernames=False)
+        res = run_daily_load(spark, wh, landed, d, as_of)
         results.append(res)
         if res.status == "loaded":
             _mark_replayed(wh, d)
@@ -257,11 +252,9 @@ def _progress_path(wh: Warehouse) -> str:
 
 
 def _replayed_through(wh: Warehouse) -> dt.date | None:
-    try:
-        row = wh.spark.read.parquet(_progress_path(wh)).agg(F.max("batch_date")).first()
-        return row[0]
-    except Exception:
+    if not path_exists(wh.spark, _progress_path(wh)):
         return None
+    return wh.spark.read.schema("batch_date date").parquet(_progress_path(wh)).agg(F.max("batch_date")).first()[0]
 
 
 def _mark_replayed(wh: Warehouse, d: dt.date) -> None:
@@ -383,10 +376,14 @@ def backfill_warehouse(spark: SparkSession, base: str, root: str) -> Warehouse:
     The version commits only after all four tables are written, so a stopped
     backfill leaves the seeded warehouse as it was and can simply be rerun.
     """
-    wh = seed_warehouse(spark, base, root)
+    return commit_backfill(seed_warehouse(spark, base, root), tables.landed_users(spark, base))
+
+
+def commit_backfill(wh: Warehouse, landed: DataFrame) -> Warehouse:
+    """Load all accepted batches of ``landed`` into a warehouse as one version."""
     result = backfill(
-        spark,
-        tables.landed_users(spark, base),
+        wh.spark,
+        landed,
         wh.read("dim_users"),
         wh.read("dim_locations"),
         wh.read("dim_dates"),
@@ -395,7 +392,8 @@ def backfill_warehouse(spark: SparkSession, base: str, root: str) -> Warehouse:
     version = wh.next_version()
     for name, df in result.items():
         wh.write(name, df, version)
-    wh.commit(list(result), version)
+    wh.commit([name for name in result if name != "dim_users"], version)
+    wh.commit(["dim_users"], version, complete=True)
     return wh
 
 
@@ -420,16 +418,24 @@ def replay_batch_report(spark: SparkSession, base: str) -> DataFrame:
     Computed set-wise like :func:`backfill`: each user, address and fact is
     credited to the first accepted batch that brings it.
     """
+    return batch_effects(
+        tables.landed_users(spark, base), tables.warehouse_users(spark, base),
+        tables.warehouse_locations(spark, base), tables.warehouse_registrations(spark, base),
+    )
+
+
+def batch_effects(landed: DataFrame, users: DataFrame, locations: DataFrame, facts: DataFrame) -> DataFrame:
+    """What each landed batch adds to a warehouse that holds the other three tables."""
     from starmart.functions.dates import in_range, parse_day
     from starmart.schema import ADDRESS_KEY, STAGING_COLUMNS
 
-    staged = tables.landed_users(spark, base).select(*STAGING_COLUMNS)
+    staged = landed.select(*STAGING_COLUMNS)
     verdicts = batch_acceptance(staged)
     accepted = [r.batch_date for r in verdicts.where("accepted").select("batch_date").collect()]
     rows = staged.where(F.col("batch_date").isin(accepted))
-    users = tables.warehouse_users(spark, base).select(F.col("user_uuid").alias("uuid")).distinct()
-    locations = tables.warehouse_locations(spark, base).where(star.has_address()).select(*ADDRESS_KEY).distinct()
-    facts = tables.warehouse_registrations(spark, base).select(F.col("user_uuid").alias("uuid")).distinct()
+    users = users.select(F.col("user_uuid").alias("uuid")).distinct()
+    locations = locations.where(star.has_address()).select(*ADDRESS_KEY).distinct()
+    facts = facts.select(F.col("user_uuid").alias("uuid")).distinct()
 
     new_users = (
         rows.groupBy("uuid").agg(F.min("batch_date").alias("batch_date")).join(users, "uuid", "left_anti")

@@ -192,14 +192,9 @@ def ensure_warehouse_tables(spark: SparkSession, base: str) -> DataFrame:
 def custom_sql_checks(spark: SparkSession, base: str) -> DataFrame:
     """Verdict of every stored custom SQL check on every landed batch."""
     landed = tables.landed_users(spark, base)
-    layout = fresh_dir(spark, "checked_batches")
-    landing.land(landed, layout)
-    # The layout moves the partition column last; checks see the landed column order.
-    partitioned = spark.read.parquet(layout).select(*landed.columns)
-    sizes = {r.batch_date: r["count"] for r in partitioned.groupBy("batch_date").count().collect()}
-    dates = sorted(sizes)
+    dates = [r.batch_date for r in landed.select("batch_date").distinct().sort("batch_date").collect()]
     rules = [(r.rule_name, r.sql_text) for r in tables.quality_rules(spark, base).collect()]
-    return checks.run_checks(spark, partitioned, dates, rules, batch_rows=sizes)
+    return checks.run_checks(spark, landed, dates, rules)
 
 
 # The jobs above stated as DuckDB SQL; the tests compare the two. For the
