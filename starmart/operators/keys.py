@@ -17,6 +17,17 @@ from pyspark.sql import functions as F
 from starmart.session import state_root
 
 
+def _in_ranges(rows: DataFrame, order: list[str | Column], partitions: int | None = None) -> DataFrame:
+    """``rows`` sorted into range partitions that stay as they are, each row with its partition as ``_pid``."""
+    state_root(rows.sparkSession)
+    # Materialise the new rows once: the range partitioner samples its input
+    # in a separate pass, which would otherwise recompute the whole plan
+    # that produced them.
+    materialised = rows.checkpoint(eager=True)
+    ordered = materialised.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
+    return ordered.checkpoint(eager=True).withColumn("_pid", F.spark_partition_id())
+
+
 def assign_keys(
     rows: DataFrame,
     order: list[str | Column],
@@ -30,15 +41,7 @@ def assign_keys(
     deterministic. Without ``partitions``, adaptive execution sizes them to the data. ``start_after`` may be a literal or a one-row aggregate
     column such as the current largest key.
     """
-    spark = rows.sparkSession
-    state_root(spark)
-    # Materialise the new rows once: the range partitioner samples its input
-    # in a separate pass, which would otherwise recompute the whole plan
-    # that produced them.
-    materialised = rows.checkpoint(eager=True)
-    ordered = materialised.repartitionByRange(*([partitions] if partitions else []), *order).sortWithinPartitions(*order)
-    pinned = ordered.checkpoint(eager=True)
-    numbered = pinned.withColumn("_pid", F.spark_partition_id()).withColumn(
+    numbered = _in_ranges(rows, order, partitions).withColumn(
         "_local", F.monotonically_increasing_id() - F.shiftleft(F.spark_partition_id().cast("bigint"), 33)
     )
     counts = numbered.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
@@ -65,17 +68,17 @@ def with_previous(rows: DataFrame, order: list[str], group: str, carry: list[str
 
     A lag over a window partitioned by ``group`` sorts a whole group in one
     task, which a group holding a third of all rows cannot afford. Here the
-    rows get dense global positions (range-partitioned, see
-    :func:`assign_keys`) and are joined to themselves on position - 1: an
-    equi-join on a unique key, so no task receives more than its share.
-    ``order`` must start with ``group`` and be a total order over the rows.
-    Rows without a predecessor in their group are dropped.
+    window runs over range partitions, which split a large group, and the
+    first row of each takes over from the last row before it: one boundary
+    row per partition, small enough to broadcast. ``order`` must start with
+    ``group`` and be a total order over the rows. Rows without a predecessor
+    in their group are dropped.
     """
-    numbered = assign_keys(rows, order, "_pos")
-    prev = numbered.select(
-        (F.col("_pos") + F.lit(1)).alias("_pos"),
-        F.col(group).alias("_prev_group"),
-        *[F.col(c).alias(f"prev_{c}") for c in carry],
-    )
-    joined = numbered.join(prev, "_pos").where(F.col(group) == F.col("_prev_group"))
-    return joined.drop("_pos", "_prev_group")
+    ranged = _in_ranges(rows, order)
+    own = F.struct(F.col(group).alias("_group"), *[F.col(c).alias(f"prev_{c}") for c in carry])
+    last = ranged.groupBy("_pid").agg(F.max_by(own, F.struct(*order)).alias("_last"))
+    boundary = last.select("_pid", F.lag("_last").over(Window.orderBy("_pid")).alias("_boundary"))
+    within = F.lag(own).over(Window.partitionBy("_pid").orderBy(*order))
+    paired = ranged.withColumn("_before", within).join(F.broadcast(boundary), "_pid")
+    previous = paired.withColumn("_before", F.coalesce("_before", "_boundary")).where(F.col("_before._group") == F.col(group))
+    return previous.select(*rows.columns, *[f"_before.prev_{c}" for c in carry])

@@ -131,8 +131,8 @@ def user_attribute_changes(spark: SparkSession, base: str) -> DataFrame:
     """Each change of a user's email or phone between consecutive landed appearances.
 
     Appearances tied on (batch, extraction) are reduced to distinct values
-    first. The previous appearance comes from a global ordering joined on
-    position (:func:`keys.with_previous`), not from a window per uuid, so a
+    first. The previous appearance comes from range partitions of all
+    appearances (:func:`keys.with_previous`), not from a window per uuid, so a
     user with a huge history is spread over many tasks.
     """
     landed = tables.landed_users(spark, base).where(~is_blank("uuid"))

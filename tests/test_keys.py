@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 from starmart.operators import keys
 
 
@@ -16,12 +18,20 @@ def test_assign_keys_dense_in_order(spark):
     assert [row for _, row in got] == ordered
 
 
-def test_with_previous_matches_python_with_hot_group(spark):
+@pytest.mark.parametrize("merged", ["true", "false"])
+def test_with_previous_matches_python_with_hot_group(spark, merged):
+    """In one merged partition and in several, where boundary rows link the parts of the hot group."""
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, merged)
     rnd = random.Random(11)
     rows = [("hot", i, rnd.choice(["x", "y", None])) for i in range(800)]
     rows += [(f"g{g}", i, rnd.choice(["x", "y"])) for g in range(30) for i in range(rnd.randint(1, 4))]
     df = spark.createDataFrame(rows, "g string, t int, v string")
-    out = keys.with_previous(df, ["g", "t"], "g", ["v"]).collect()
+    try:
+        out = keys.with_previous(df, ["g", "t"], "g", ["v"]).collect()
+    finally:
+        spark.conf.set(setting, before)
     got = sorted((r.g, r.t, r.v, r.prev_v) for r in out)
     want = []
     by = {}
