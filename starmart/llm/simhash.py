@@ -76,7 +76,7 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     connect may be missing in very large groups.
     """
     # The bit left out (-1: none) is part of the signature, and its value tells the two sides apart.
-    index = fingerprints.selectExpr("fingerprint", "explode(array(0, 1)) AS half").selectExpr(
+    index = _spread(fingerprints).selectExpr("fingerprint", "explode(array(0, 1)) AS half").selectExpr(
         "fingerprint", "half", f"{_HALF} AS bits", "explode(sequence(-1, 31)) AS wildcard"
     ).selectExpr(
         "fingerprint",
@@ -99,6 +99,11 @@ def near_links(fingerprints: DataFrame) -> DataFrame:
     return pairs.unionByName(joined).unionByName(neighbour_links(many)).distinct()
 
 
+def _spread(fingerprints: DataFrame) -> DataFrame:
+    """The rows dealt over all shuffle partitions: each is about to become 66, and few small files would mean few large tasks."""
+    return fingerprints.repartition(int(fingerprints.sparkSession.conf.get("spark.sql.shuffle.partitions")), "fingerprint")
+
+
 def neighbour_links(fingerprints: DataFrame) -> DataFrame:
     """Pairs that connect fingerprints at two or fewer differing bits, without comparing all with all.
 
@@ -106,7 +111,7 @@ def neighbour_links(fingerprints: DataFrame) -> DataFrame:
     and any two with a common neighbour are within two bits. Linking the members
     of each neighbourhood (65 at most) to its smallest one connects them all.
     """
-    around = fingerprints.selectExpr("fingerprint AS b", "explode(sequence(-1, 63)) AS bit").selectExpr(
+    around = _spread(fingerprints).selectExpr("fingerprint AS b", "explode(sequence(-1, 63)) AS bit").selectExpr(
         "b", "CASE WHEN bit < 0 THEN b ELSE b ^ shiftleft(1L, bit) END AS neighbour"
     )
     groups = around.groupBy("neighbour").agg(F.collect_list("b").alias("members")).where("size(members) > 1")
