@@ -13,6 +13,9 @@ the same links with 65 rows per fingerprint.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Iterator
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -25,6 +28,10 @@ from starmart.llm.components import connected
 SHINGLE_WORDS = 3
 SEED = 42
 
+#: Texts are hashed in stretches of about this many bytes, which end at white space.
+STRETCH_BYTES = 1 << 17
+SPACE = re.compile(rb"[ \t-\r]")
+
 #: Fingerprints that share a signature are paired up to this many; larger groups go through their neighbours.
 PAIRED_GROUP = 32
 
@@ -42,21 +49,29 @@ def fingerprint(text: str | None, shingle_words: int = SHINGLE_WORDS) -> int:
     Words are runs of characters other than ASCII white space, after
     lower-casing A to Z. A text with fewer words than a shingle is one shingle.
     """
+    set_in, total = np.zeros(64, np.int64), 0
+    for hashes in _shingle_hashes((text or "").encode("utf-8", "replace").lower(), shingle_words):  # lower() treats ASCII only
+        set_in += np.unpackbits(hashes.astype(">u8").view(np.uint8).reshape(-1, 8), axis=1).sum(axis=0, dtype=np.int64)
+        total += len(hashes)
+    return int.from_bytes(np.packbits(2 * set_in > total).tobytes(), "big") if total else 0
+
+
+def _shingle_hashes(text: bytes, shingle_words: int) -> Iterator[np.ndarray]:
+    """The hashes of all word shingles, stretch by stretch, so that a very long text takes little memory."""
     import xxhash
 
-    words = (text or "").encode("utf-8", "replace").lower().split()  # both treat ASCII characters only
-    if not words:
-        return 0
-    joined, last = b" ".join(words), min(shingle_words, len(words)) - 1
-    ends = np.cumsum([len(w) + 1 for w in words]) - 1
-    starts = np.concatenate([[0], ends[:-1] + 1])
-    spans = zip(starts[: len(words) - last].tolist(), ends[last:].tolist(), strict=True)
-    hashes = np.array([xxhash.xxh64_intdigest(joined[a:b], SEED) for a, b in spans], dtype=np.uint64)
-    set_in = np.zeros(64, np.int64)
-    for at in range(0, len(hashes), 100_000):
-        bits = np.unpackbits(hashes[at : at + 100_000].astype(">u8").view(np.uint8).reshape(-1, 8), axis=1)
-        set_in += bits.sum(axis=0, dtype=np.int64)
-    return int.from_bytes(np.packbits(2 * set_in > len(hashes)).tobytes(), "big")
+    words, at, found = [], 0, False
+    while at < len(text):
+        border = SPACE.search(text, at + STRETCH_BYTES)
+        end = border.start() if border else len(text)
+        words, at = words + text[at:end].split(), end
+        if len(words) >= shingle_words:
+            shingles = map(b" ".join, zip(*[words[i:] for i in range(shingle_words)], strict=False))
+            yield np.array([xxhash.xxh64_intdigest(s, SEED) for s in shingles], dtype=np.uint64)
+            # The words that also begin shingles of the next stretch.
+            words, found = words[len(words) - shingle_words + 1 :], True
+    if words and not found:
+        yield np.array([xxhash.xxh64_intdigest(b" ".join(words), SEED)], dtype=np.uint64)
 
 
 def with_fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFrame:

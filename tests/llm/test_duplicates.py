@@ -40,6 +40,16 @@ def test_fingerprints_follow_the_definition(spark, odd):
         assert simhash.fingerprint(text) == plain_fingerprint(text)
 
 
+@pytest.mark.parametrize("stretch", [1, 7, 64])
+@pytest.mark.parametrize("size", [1, 3, 5])
+def test_fingerprints_do_not_depend_on_the_stretches_read(monkeypatch, stretch, size):
+    monkeypatch.setattr(simhash, "STRETCH_BYTES", stretch)
+    rng = random.Random(stretch)
+    for count in [*range(8), 200]:
+        text = "".join(rng.choice([" ", "  ", "\n"]) + "Ab" * rng.randint(1, 9) for _ in range(count)) + " " * rng.randint(0, 9)
+        assert simhash.fingerprint(text, size) == plain_fingerprint(text, size)
+
+
 @pytest.mark.parametrize("paired_group", [0, 3, 1000])
 def test_near_links_connect_what_all_pairs_connect(spark, monkeypatch, paired_group):
     monkeypatch.setattr(simhash, "PAIRED_GROUP", paired_group)
