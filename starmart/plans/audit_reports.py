@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START
@@ -105,12 +107,36 @@ def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+def _off_calendar(key: str) -> Column:
+    """A date key that is not the midnight of a calendar day; such keys need no lookup."""
+    first, last = ((day - dt.date(1970, 1, 1)).days * 86400 for day in (CALENDAR_START, CALENDAR_END))
+    return F.col(key).isNotNull() & ~(F.col(key).between(first, last) & (F.col(key) % 86400 == 0))
+
+
 def _column_rules(df: DataFrame, table: str) -> DataFrame:
-    """NOT NULL and length violations of one table, counted in a single aggregate."""
+    """Violations of one table that a row shows by itself, counted in a single aggregate."""
     entries = [(f"nn_{table}_{c}", "not_null", F.count_if(F.col(c).isNull())) for c in NOT_NULL_SPEC.get(table, [])]
     entries += [
         (f"len_{table}_{c}", "length", F.count_if(audits.over_length(c, n))) for c, n in LENGTH_SPEC.get(table, {}).items()
     ]
+    if table == FACTS:
+        entries += [(f"fk_{d}_date", "foreign_key", F.count_if(_off_calendar(f"{d}_date_key"))) for d in ("dob", "reg")]
+    return _listed(df, entries)
+
+
+def _reference_rules(facts: DataFrame, key: str, parent: DataFrame, foreign: str, unique: str | None = None) -> DataFrame:
+    """Facts whose ``key`` has no parent row and, with ``unique``, those that share it, from one count per key value."""
+    uses = facts.where(F.col(key).isNotNull()).groupBy(key).agg(F.count("*").alias("n"))
+    known = parent.select(F.col(key).alias("_known")).distinct()
+    rows_where = lambda broken: F.coalesce(F.sum(F.when(broken, F.col("n"))), F.lit(0))
+    entries = [(foreign, "foreign_key", rows_where(F.col("_known").isNull()))]
+    if unique:
+        entries.append((unique, "unique", rows_where(F.col("n") > 1)))
+    return _listed(uses.join(known, F.col(key) == F.col("_known"), "left"), entries)
+
+
+def _listed(df: DataFrame, entries: list[tuple[str, str, Column]]) -> DataFrame:
+    """One row per (constraint, kind, aggregate over ``df``)."""
     wide = df.agg(*[agg.alias(f"_{i}") for i, (_, _, agg) in enumerate(entries)])
     stacked = F.array(
         *[
@@ -122,25 +148,19 @@ def _column_rules(df: DataFrame, table: str) -> DataFrame:
 
 
 def constraint_audit_summary(spark: SparkSession, base: str) -> DataFrame:
-    """One violation count and verdict per declared warehouse constraint."""
+    """One violation count and verdict per declared warehouse constraint; each key column of the facts is grouped once."""
     wh = _warehouse(spark, base)
-    columns_rules = audits._union([_column_rules(wh[t], t) for t in (USERS, LOCATIONS, FACTS)])
-    kinds = {name: ("primary_key" if pk else "unique") for name, _, _, pk in KEY_SPEC}
-    kind_col = F.when(F.col("constraint_name").isin(*[n for n, k in kinds.items() if k == "primary_key"]), "primary_key").otherwise("unique")
-    ky = key_audit(spark, base).select(
-        "constraint_name",
-        kind_col.alias("kind"),
-        F.when(kind_col == "primary_key", F.col("null_key_rows") + F.col("duplicate_rows"))
-        .otherwise(F.col("duplicate_rows"))
-        .alias("violations"),
-    )
-    fk_counts = foreign_key_audit(spark, base).groupBy("constraint_name").agg(F.count(F.lit(1)).alias("n"))
-    fk_names = spark.createDataFrame([(n,) for n in ("fk_user", "fk_location", "fk_dob_date", "fk_reg_date")], "constraint_name string")
-    fk = fk_names.join(F.broadcast(fk_counts), "constraint_name", "left").select(
-        "constraint_name", F.lit("foreign_key").alias("kind"), F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("violations")
-    )
-    out = columns_rules.unionByName(ky).unionByName(fk)
-    return out.withColumn("passed", F.col("violations") == 0)
+    frames = [_column_rules(wh[t], t) for t in (USERS, LOCATIONS, FACTS)]
+    frames += [
+        _reference_rules(wh[FACTS], "user_uuid", wh[USERS], "fk_user", unique="uq_fact_user"),
+        _reference_rules(wh[FACTS], "location_key", wh[LOCATIONS], "fk_location"),
+    ]
+    for name, table, keys, primary in KEY_SPEC:
+        if name != "uq_fact_user":
+            counts = audits.key_counts(wh[table], table, name, keys, primary)
+            kind = F.lit("primary_key" if primary else "unique").alias("kind")
+            frames.append(counts.select("constraint_name", kind, (F.col("null_key_rows") + F.col("duplicate_rows")).alias("violations")))
+    return audits._union(frames).withColumn("passed", F.col("violations") == 0)
 
 
 # The audits above stated as DuckDB SQL; the tests compare the two.

@@ -1,4 +1,5 @@
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.plans import audit_reports as ar
 from tests.oracle import assert_same
@@ -36,3 +37,23 @@ def test_constraint_summary_is_consistent(spark, sf001):
     fk = ar.foreign_key_audit(spark, sf001).where("constraint_name = 'fk_user'").count()
     assert rows["fk_user"].violations == fk
     assert all(r.passed == (r.violations == 0) for r in rows.values())
+
+
+def test_constraint_summary_counts_broken_fact_keys(spark, sf0001, scratch):
+    for name in (ar.USERS, ar.LOCATIONS, ar.FACTS):
+        table = spark.read.parquet(f"{sf0001}/{name}.parquet")
+        if name == ar.FACTS:  # keys broken on purpose: off midnight, before the calendar, after it, missing, repeated, without parent
+            table = table.limit(12).unionByName(table.limit(3)).withColumn("n", F.monotonically_increasing_id() % 7)
+            for key, shift in (("dob_date_key", "array(0, 1, -2000000000, 0, 86400, 0, NULL)[n]"), ("reg_date_key", "array(0, 0, 0, 900000000, -1, NULL, 0)[n]")):
+                table = table.withColumn(key, F.expr(f"CAST(1200009600 - 1200009600 % 86400 + {shift} AS INT)"))
+            table = table.withColumn("user_uuid", F.expr("CASE n WHEN 2 THEN 'nobody' WHEN 3 THEN NULL ELSE user_uuid END"))
+            table = table.withColumn("location_key", F.expr("CASE n WHEN 1 THEN -5 WHEN 4 THEN NULL ELSE location_key END")).drop("n")
+        table.write.parquet(f"{scratch}/{name}.parquet")
+    found = {r.constraint_name: r.violations for r in ar.constraint_audit_summary(spark, scratch).collect()}
+    orphans = ar.foreign_key_audit(spark, scratch).groupBy("constraint_name").count().collect()
+    assert len(orphans) == 4
+    for r in orphans:
+        assert found[r["constraint_name"]] == r["count"]
+    for r in ar.key_audit(spark, scratch).collect():
+        assert found[r.constraint_name] == r.null_key_rows + r.duplicate_rows
+    assert found["uq_fact_user"] > 0 and found["pk_fact"] > 0
