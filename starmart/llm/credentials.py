@@ -21,7 +21,8 @@ MIN_VALUE = 6
 ACCESS = r"AKIA[A-Z0-9]{16,}"
 HEX = r"[0-9a-f]{24,}"
 #: Weak parts: an unlabelled secret key, and an endpoint (URL, or IPv4 address with optional port).
-KEY = r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_=-])"
+#: A key may follow an equals sign (NAME=key); one before it is padding of longer data.
+KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_=-])"
 ENDPOINT = r"""https?://[A-Za-z0-9][^\s"'<>]*|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b(?::[0-9]{1,5})?"""
 
 #: Kinds in the order in which spans with the same start are listed.

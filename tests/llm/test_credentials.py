@@ -45,6 +45,12 @@ def test_base_spans_follow_the_definition(spark, odd_docs, odd):
         assert found == texts
 
 
+def test_a_key_may_follow_an_equals_sign(spark):
+    text = f"AWS_ACCESS_KEY_ID={ACCESS}\nAWS_SECRET_ACCESS_KEY={KEY}\nPADDED={KEY[::-1]}="
+    found = c.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string"))
+    assert found.select(c.joined(F.col("weak"))).first()[0] == f"key:{text.index(KEY)}:{text.index(KEY) + 40}"
+
+
 def test_weak_parts_need_an_access_identifier_near_them(spark, no_docs):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     found = c.find_secrets(docs).select("doc_id", c.joined(F.col("weak")).alias("weak")).collect()
