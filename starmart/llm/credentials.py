@@ -3,8 +3,10 @@
 Three kinds of spans are reported wherever they stand: assignments of a secret,
 access identifiers and long hexadecimal runs. Other parts of a credential say
 little alone: an unlabelled 40-character key, a service endpoint. They are
-reported only near an access identifier, found by an interval join within a
-scope of a few hundred characters. Everything is built from DataFrame functions.
+reported only near a part with another role in the same credential, found by an
+interval join within a scope of a few hundred characters. The roles are access
+identifier, secret (assigned or unlabelled) and endpoint. Everything is built
+from DataFrame functions.
 """
 
 from __future__ import annotations
@@ -28,6 +30,9 @@ ENDPOINT = r"""https?://[A-Za-z0-9][^\s"'<>]*|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b(
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 
+#: What a kind is in a credential. Hexadecimal runs have no role: most are checksums.
+ROLES = {"assign": "secret", "access": "identifier", "key": "secret", "endpoint": "endpoint"}
+
 #: Parts of one credential lie at most this many characters apart.
 SCOPE_CHARS = 400
 
@@ -78,14 +83,13 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
     """
     text = F.coalesce(docs["text"], F.lit(""))
     read = keyed(docs.select("doc_id", text.alias("text")), F.col("doc_id"), F.col("text"))
-    access = spans(F.col("text"), ACCESS, "access")
     none = F.array().cast("array<struct<start:int,rank:int,end:int>>")
-    weak = F.concat(spans(F.col("text"), KEY, "key"), spans(F.col("text"), ENDPOINT, "endpoint"))
+    strong = [spans(F.col("text"), pattern, kind) for pattern, kind in ((ASSIGN, "assign"), (ACCESS, "access"), (HEX, "hex"))]
     found = persisted(
         read.select(
             "id_key", "row_hash", "doc_id",
-            F.concat(spans(F.col("text"), ASSIGN, "assign"), access, spans(F.col("text"), HEX, "hex")).alias("base"),
-            F.when(F.col("text").rlike(ACCESS), weak).otherwise(none).alias("parts"),
+            F.concat(*strong).alias("base"),
+            F.concat(spans(F.col("text"), KEY, "key"), spans(F.col("text"), ENDPOINT, "endpoint")).alias("parts"),
         ),
         "secret-parts",
     )
@@ -94,17 +98,22 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
 
 
 def _linked(found: DataFrame, scope_chars: int) -> DataFrame:
-    """The weak parts within ``scope_chars`` of an access identifier of the same text.
+    """The weak parts within ``scope_chars`` of a part of the same text that has another role.
 
     An interval join: both sides are dealt by text and stretch of
-    ``scope_chars`` characters, an identifier to all stretches it can reach.
+    ``scope_chars`` characters, a partner to all stretches it can reach.
     """
     key = ["id_key", "row_hash"]
-    with_parts = found.where(F.size("parts") > 0).dropDuplicates(key)
+    role = lambda span: F.get(F.array(*[F.lit(ROLES.get(k)) for k in KINDS]), span["rank"])
+    # Most texts with a weak part hold nothing that it could belong to.
+    roles = F.array_compact(F.array_distinct(F.transform(F.concat("base", "parts"), role)))
+    with_parts = found.where((F.size("parts") > 0) & (F.size(roles) > 1)).dropDuplicates(key)
     part = with_parts.select(*key, F.explode("parts").alias("part")).withColumn("stretch", F.expr(f"part.start DIV {scope_chars}"))
-    anchor = with_parts.select(*key, F.explode("base").alias("anchor")).where(F.col("anchor.rank") == KINDS.index("access"))
-    reach = F.expr(f"explode(sequence(greatest(anchor.start - 2 * {scope_chars}, 0) DIV {scope_chars}, (anchor.end + {scope_chars}) DIV {scope_chars}))")
-    near = part.join(anchor.withColumn("stretch", reach), [*key, "stretch"]).where(
-        (F.col("part.start") <= F.col("anchor.end") + scope_chars) & (F.col("anchor.start") <= F.col("part.end") + scope_chars)
+    partner = with_parts.select(*key, F.explode(F.concat("base", "parts")).alias("partner")).where(role(F.col("partner")).isNotNull())
+    reach = F.expr(f"explode(sequence(greatest(partner.start - 2 * {scope_chars}, 0) DIV {scope_chars}, (partner.end + {scope_chars}) DIV {scope_chars}))")
+    near = part.join(partner.withColumn("stretch", reach), [*key, "stretch"]).where(
+        (role(F.col("part")) != role(F.col("partner")))
+        & (F.col("part.start") <= F.col("partner.end") + scope_chars)
+        & (F.col("partner.start") <= F.col("part.end") + scope_chars)
     )
     return near.groupBy(*key).agg(F.collect_set("part").alias("weak"))

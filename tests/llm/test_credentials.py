@@ -28,11 +28,14 @@ KEY = "aB3dE6gH9jK2mN5pQ8rS1tU4vW7xY0zA3bC6dE9f"
 TEXTS = [
     f"id {ACCESS} key {KEY} at https://store.example.com/x and done",
     f"id {ACCESS}" + " filler" * 200 + f" key {KEY}",
-    f"key {KEY} and 10.0.0.1:80 alone",
+    f"key {KEY} and 10.0.0.1:80 without an identifier",
     "secret=token: abcdefgh password = 'hunter22' API_KEY:\"abc\" apikey==xyz123",
     "token=ab token=abcdef é🙂 token=abcdef " + "0123456789abcdef" * 2 + " AKIAAKIA" + "0" * 16,
     "deadbeef" * 3 + "g" + "deadbeef" * 2 + ("Passwd:secret=abc def " * 50),
     "🙂" * 500 + f" {ACCESS} 10.1.2.3",
+    "password=hunter22 for https://store.example.com/x",
+    f"password=hunter22 {KEY} " + "deadbeef" * 4,
+    "see https://store.example.com/x or 10.0.0.1, checksum " + "deadbeef" * 4,
 ]
 
 
@@ -51,12 +54,14 @@ def test_a_key_may_follow_an_equals_sign(spark):
     assert found.select(c.joined(F.col("weak"))).first()[0] == f"key:{text.index(KEY)}:{text.index(KEY) + 40}"
 
 
-def test_weak_parts_need_an_access_identifier_near_them(spark, no_docs):
+def test_weak_parts_need_a_part_with_another_role_near_them(spark, no_docs):
     docs = spark.createDataFrame(list(enumerate(TEXTS)), "doc_id long, text string")
     found = c.find_secrets(docs).select("doc_id", c.joined(F.col("weak")).alias("weak")).collect()
     weak = {r["doc_id"]: r["weak"] for r in found}
     key, url = TEXTS[0].index(KEY), TEXTS[0].index("https")
     assert weak[0] == f"key:{key}:{key + 40},endpoint:{url}:{url + 27}"
-    assert weak[1] == weak[2] == weak[3] == ""
+    assert weak[1] == weak[3] == weak[8] == weak[9] == ""
+    assert weak[2] == "key:4:44,endpoint:49:60"
+    assert weak[7] == "endpoint:22:49"
     assert weak[6].startswith("endpoint:522:")
     assert c.find_secrets(no_docs).count() == 0
