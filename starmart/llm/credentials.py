@@ -101,17 +101,19 @@ def _linked(found: DataFrame, scope_chars: int) -> DataFrame:
     """The weak parts within ``scope_chars`` of a part of the same text that has another role.
 
     An interval join: both sides are dealt by text and stretch of
-    ``scope_chars`` characters, a partner to all stretches it can reach.
+    ``scope_chars`` characters, a part to all stretches it touches and a partner
+    to all that it can reach. Pairs that meet in several stretches count once.
     """
     key = ["id_key", "row_hash"]
     role = lambda span: F.get(F.array(*[F.lit(ROLES.get(k)) for k in KINDS]), span["rank"])
     # Most texts with a weak part hold nothing that it could belong to.
     roles = F.array_compact(F.array_distinct(F.transform(F.concat("base", "parts"), role)))
     with_parts = found.where((F.size("parts") > 0) & (F.size(roles) > 1)).dropDuplicates(key)
-    part = with_parts.select(*key, F.explode("parts").alias("part")).withColumn("stretch", F.expr(f"part.start DIV {scope_chars}"))
+    part = with_parts.select(*key, F.explode("parts").alias("part"))
+    touched = F.expr(f"explode(sequence(part.start DIV {scope_chars}, part.end DIV {scope_chars}))")
     partner = with_parts.select(*key, F.explode(F.concat("base", "parts")).alias("partner")).where(role(F.col("partner")).isNotNull())
-    reach = F.expr(f"explode(sequence(greatest(partner.start - 2 * {scope_chars}, 0) DIV {scope_chars}, (partner.end + {scope_chars}) DIV {scope_chars}))")
-    near = part.join(partner.withColumn("stretch", reach), [*key, "stretch"]).where(
+    reach = F.expr(f"explode(sequence(greatest(partner.start - {scope_chars}, 0) DIV {scope_chars}, (partner.end + {scope_chars}) DIV {scope_chars}))")
+    near = part.withColumn("stretch", touched).join(partner.withColumn("stretch", reach), [*key, "stretch"]).where(
         (role(F.col("part")) != role(F.col("partner")))
         & (F.col("part.start") <= F.col("partner.end") + scope_chars)
         & (F.col("partner.start") <= F.col("part.end") + scope_chars)

@@ -65,3 +65,11 @@ def test_weak_parts_need_a_part_with_another_role_near_them(spark, no_docs):
     assert weak[7] == "endpoint:22:49"
     assert weak[6].startswith("endpoint:522:")
     assert c.find_secrets(no_docs).count() == 0
+
+
+def test_long_endpoints_are_linked_by_their_end_and_their_inside(spark):
+    url = "https://store.example.com/" + "path/" * 1000
+    texts = [f"{url} {ACCESS}", f"{url}?id={ACCESS}&x={'path/' * 1000}", f"{ACCESS} {url}", url + " filler" * 60 + f" {ACCESS}"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = {r["doc_id"]: r["weak"] for r in c.find_secrets(docs).select("doc_id", c.joined(F.col("weak")).alias("weak")).collect()}
+    assert found == {0: f"endpoint:0:{len(url)}", 1: f"endpoint:0:{len(texts[1])}", 2: f"endpoint:21:{len(texts[2])}", 3: ""}
