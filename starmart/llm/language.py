@@ -15,6 +15,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common import persisted
+
 #: Characters in an n-gram, slots of the filter, and hash functions.
 GRAM = 4
 SLOTS = 1 << 20
@@ -149,8 +151,10 @@ def learn(examples: DataFrame, per_language: int = SAMPLE_PER_LANGUAGE) -> Langu
             yield pd.DataFrame({"lang": lang, "code": list(own), "n": list(own.values())})
 
     counted = sample.select("text", "lang").mapInPandas(count, "lang string, code long, n long")
-    # Rarer n-grams can't reach the least frequency in any sample of this size.
-    total = counted.groupBy("lang", "code").agg(F.sum("n").alias("n")).where("n > 1").toPandas()
+    counts = persisted(counted.groupBy("lang", "code").agg(F.sum("n").alias("n")), "gram-counts")
+    # Rare n-grams stay out, measured by all n-grams of their own language: at most 1 / MIN_FREQUENCY a language remain.
+    totals = counts.groupBy("lang").agg(F.sum("n").alias("grams"))
+    total = counts.join(F.broadcast(totals), "lang").where(F.col("n") >= MIN_FREQUENCY * F.col("grams")).select("lang", "code", "n").toPandas()
     return LanguageFilters.build(
         {lang: (own["code"].to_numpy(np.int64).view(np.uint64), own["n"].to_numpy()) for lang, own in total.groupby("lang")}
     )

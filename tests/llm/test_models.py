@@ -80,6 +80,13 @@ def test_languages_of_odd_documents(spark, odd_docs, no_docs):
     assert {r["lang_pred"] for r in language.predict(odd_docs, nothing, "doc_id").collect()} == {"und"}
 
 
+def test_few_short_texts_keep_ngrams_seen_once(spark):
+    """Made-up languages: one has a single text in which no n-gram repeats."""
+    rows = [("lorem ipsum dolor sit amet " * 20, "aa")] * 20 + [("quick brown fox jumps", "bb")]
+    filters = language.learn(spark.createDataFrame(rows, "text string, lang string"))
+    assert filters.predict("a brown fox")[0] == "bb" and filters.predict("dolor sit")[0] == "aa"
+
+
 def test_bloom_counts_are_corrected_for_false_positives():
     codes = np.arange(1, 200_001, dtype=np.uint64) * np.uint64(7919)
     filters = language.LanguageFilters.build({"aa": (codes, np.full(200_000, 2)), "bb": (codes[:10] + np.uint64(1), np.full(10, 2))})
