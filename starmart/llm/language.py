@@ -25,9 +25,7 @@ HASHES = 2
 #: Documents to learn from, per language. The sample is random, with a fixed seed.
 SAMPLE_PER_LANGUAGE = 1_500
 
-#: An n-gram belongs to a language that has at least this share of its relative frequency.
-MIN_SHARE = 0.5
-#: ... and makes up at least this part of its n-grams.
+#: An n-gram belongs to every language in which it makes up at least this part of all n-grams.
 MIN_FREQUENCY = 2e-6
 
 #: Texts are read in stretches of this many characters to bound memory; they overlap, so no n-gram is lost.
@@ -89,16 +87,10 @@ class LanguageFilters:
     def build(cls, counts: dict[str, tuple[np.ndarray, np.ndarray]]) -> LanguageFilters:
         """From (distinct codes, counts) per language."""
         languages = sorted(counts)
-        codes = np.unique(np.concatenate([counts[name][0] for name in languages])) if languages else np.zeros(0, np.uint64)
-        share = np.zeros((len(languages), len(codes)))
-        for row, name in enumerate(languages):
-            own, number = counts[name]
-            share[row, np.searchsorted(codes, own)] = number / max(1, number.sum())
-        total = share.sum(axis=0)
         planes = np.zeros((-(-len(languages) // 64), SLOTS), np.uint64)
-        for row in range(len(languages)):
-            member = codes[(share[row] >= MIN_SHARE * total) & (share[row] >= MIN_FREQUENCY)]
-            for slot in slots(member):
+        for row, name in enumerate(languages):
+            codes, number = counts[name]
+            for slot in slots(codes[number >= MIN_FREQUENCY * number.sum()]):
                 planes[row // 64, slot] |= np.uint64(1) << np.uint64(row % 64)
         filled = [((planes[row // 64] >> np.uint64(row % 64)) & np.uint64(1)).mean() for row in range(len(languages))]
         usual = max(languages, key=lambda name: counts[name][1].sum(), default=UNKNOWN)

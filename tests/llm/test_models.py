@@ -87,6 +87,14 @@ def test_few_short_texts_keep_ngrams_seen_once(spark):
     assert filters.predict("a brown fox")[0] == "bb" and filters.predict("dolor sit")[0] == "aa"
 
 
+def test_ngrams_belong_to_every_language_that_uses_them():
+    """Three made-up related languages share all n-grams of a text; a fourth is the most common."""
+    texts = {"aa": "shared words", "bb": "shared words", "cc": "shared words", "dd": "quite other text " * 9}
+    filters = language.LanguageFilters.build({lang: np.unique(language.gram_codes(text), return_counts=True) for lang, text in texts.items()})
+    found, score = filters.predict("shared words")
+    assert found in ("aa", "bb", "cc") and abs(score - 1 / 3) < 0.01
+
+
 def test_bloom_counts_are_corrected_for_false_positives():
     codes = np.arange(1, 200_001, dtype=np.uint64) * np.uint64(7919)
     filters = language.LanguageFilters.build({"aa": (codes, np.full(200_000, 2)), "bb": (codes[:10] + np.uint64(1), np.full(10, 2))})
