@@ -22,14 +22,17 @@ from pyspark.sql import functions as F
 #: Edits allowed per character of an item: one in fifteen, so that pieces have about 15 characters.
 ERROR_RATE = 1 / 15
 
-#: Items shorter than this say too little to tell a leak from chance.
-MIN_ITEM_CHARS = 40
+#: Items shorter than this say too little to tell a leak with edits from chance: they must occur exactly, as whole words.
+MIN_EDITED_CHARS = 40
 
 #: Characters of benchmark text sent to the tasks at once.
 BLOCK_CHARS = 20_000_000
 
 SPACE = re.compile(r"\s")
 
+#: A character of a word, in scripts that put spaces between words (not Thai, Lao, Burmese, Khmer, Chinese or Japanese).
+WORD = re.compile(r"[^\W\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3005-\u30ff\u3400-\u9fff\uf900-\ufaff\U00020000-\U0003ffff]")
+
 _MATCHES = "array<struct<item_id:{id},distance:int,match_start:long,match_end:long>>"
 
 
@@ -47,6 +50,11 @@ def pieces(item: str, errors: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
 
 
+def stands_alone(text: str, start: int, end: int) -> bool:
+    """Whether neither end of a stretch of ``text`` cuts a word."""
+    return not any(0 < at < len(text) and WORD.match(text[at - 1]) and WORD.match(text[at]) for at in (start, end))
+
+
 def myers_search(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
     """(fewest edits, end) over all places in ``text`` where a pattern of ``size`` characters may end.
 
@@ -79,9 +87,9 @@ class Matcher:
         found: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             item = folded(text)
-            errors = int(len(item) * error_rate)
+            errors = int(len(item) * error_rate) if len(item) >= MIN_EDITED_CHARS else 0
             masks: dict[str, int] = {}
-            for i, char in enumerate(item):
+            for i, char in enumerate(item if len(item) >= MIN_EDITED_CHARS else ""):
                 masks[char] = masks.get(char, 0) | 1 << i
             for offset, piece in pieces(item, errors):
                 found.setdefault(piece, []).append((len(self.items), offset))
@@ -104,6 +112,10 @@ class Matcher:
                 if number in best and best[number][0] == 0 or tried.get(number) == start:
                     continue
                 tried[number] = start
+                if len(item) < MIN_EDITED_CHARS:  # its only piece is the whole item
+                    if stands_alone(text, start, start + len(item)):
+                        best[number] = (0, start, start + len(item))
+                    continue
                 if start >= 0 and text.startswith(item, start):
                     best[number] = (0, start, start + len(item))
                     continue
@@ -120,13 +132,15 @@ def _matcher(items: tuple, error_rate: float) -> Matcher:
 
 
 def _blocks(benchmark: DataFrame, block_chars: int) -> Iterator[list[tuple]]:
-    """The usable items in blocks of about ``block_chars`` characters, each small enough for the driver."""
-    usable = benchmark.select("item_id", "text").where(F.length(F.trim("text")) >= MIN_ITEM_CHARS).distinct()
+    """The items that aren't blank in blocks of about ``block_chars`` characters, each small enough for the driver."""
+    usable = benchmark.select("item_id", "text").where(F.length(F.trim("text")) > 0).distinct()
     total = usable.agg(F.sum(F.length("text"))).first()[0] or 0
     count = -(-total // block_chars)
     for number in range(count):
         block = usable.where(F.pmod(F.xxhash64("text", "item_id"), F.lit(count)) == number)
-        yield [(r[0], r[1].strip()) for r in block.sort("item_id", "text").collect()]
+        items = [(r[0], r[1].strip()) for r in block.sort("item_id", "text").collect() if r[1].strip()]
+        if items:
+            yield items
 
 
 def _finder(docs: DataFrame, block: list[tuple], error_rate: float, kind: str) -> Column:
@@ -156,8 +170,8 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_
     start is exact for matches without edits) and ``distance`` counts the edits,
     at most ``error_rate`` per character of the item.
 
-    NULL and empty texts match nothing. NULL items and items under
-    ``MIN_ITEM_CHARS`` are skipped. Repeated documents are reported each,
+    NULL and empty texts match nothing, and neither do NULL and blank items. Items
+    under ``MIN_EDITED_CHARS`` match without edits and as whole words only. Repeated documents are reported each,
     repeated items once. An empty table on either side gives no rows. Other
     columns are ignored.
     """

@@ -83,3 +83,15 @@ def test_blocks_of_items_find_the_same(spark):
     docs = spark.createDataFrame([(n, f"before {text} after {items[0][1]}") for n, text in items], "doc_id long, text string")
     one, many = (d.with_matches(docs, bench, block_chars=size).selectExpr("doc_id", "inline(benchmark_matches)") for size in (10**6, 200))
     assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect())) and one.count() == 23
+
+
+def test_short_items_match_exactly_and_as_whole_words(spark):
+    """The items and texts are made up."""
+    items = [(1, "Who wrote it?"), (2, " art "), (3, "何年ですか"), (4, " \n\u00a0"), (5, "x" * 39)]
+    texts = ["So: who\nwrote it? Nobody", "Who wrote if?", "start, artful", "start of Art.", "art", "それは何年ですかと", "x" * 40, "x" * 38 + "y", f"({'X' * 39})", " \n\u00a0"]
+    bench = spark.createDataFrame(items, "item_id long, text string")
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = sorted(map(tuple, d.find_leaks(docs, bench).collect()))
+    assert found == [(0, 1, 0, 4, 17), (3, 2, 0, 9, 12), (4, 2, 0, 0, 3), (5, 3, 0, 3, 8), (8, 5, 0, 1, 40)]
+    assert [r["doc_id"] for r in d.without_leaks(docs, bench).sort("doc_id").collect()] == [1, 2, 6, 7, 9]
+    assert d.find_leaks(docs, bench.where("item_id = 4")).count() == 0
