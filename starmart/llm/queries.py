@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.llm import bfd_pack, chunk_dedup, concat_pack, credentials, decontaminate, language, quality, simhash, warc
+from starmart.llm import bfd_pack, chunk_dedup, concat_pack, credentials, decontaminate, language, quality, simhash, vector_dedup, warc
 from starmart.llm.block_labeller import extract_main_text
 from starmart.llm.common import table
 
@@ -76,3 +76,8 @@ def exact_duplicate_groups(spark: SparkSession, base: str) -> DataFrame:
 def packed_pieces(spark: SparkSession, base: str) -> DataFrame:
     """Where each part of every document lies in the packed token sequences."""
     return concat_pack.pack(table(spark, base, "documents")).drop("ids")
+
+
+def near_duplicate_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """All vectors with the number of near-duplicates under their label, and their group."""
+    return vector_dedup.near_duplicates(table(spark, base, "embeddings"))
