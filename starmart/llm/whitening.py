@@ -11,6 +11,7 @@ from __future__ import annotations
 import dataclasses
 
 import numpy as np
+from pyspark import StorageLevel
 from pyspark.ml.functions import array_to_vector
 from pyspark.mllib.linalg import Matrices
 from pyspark.mllib.linalg.distributed import BlockMatrix, IndexedRowMatrix
@@ -44,15 +45,14 @@ class Whitening:
 def scatter(matrix: BlockMatrix) -> np.ndarray:
     """The transpose of ``matrix`` times itself, for a matrix of one column of blocks.
 
-    One result block would gather all rows in one task. So the left factor's
-    blocks are spread over many block columns, each of which gives a part of the sum.
+    The product is one block, whose task would gather all rows. MLlib can split
+    the dimension summed over, so that each task multiplies a bounded part and
+    only the parts' sums meet; its Python class doesn't pass that option on.
     """
-    rows, width = matrix.numRows(), matrix.numCols()
-    parts = -(-rows // (matrix.rowsPerBlock * BLOCKS_A_TASK))
-    spread = matrix.blocks.map(lambda block: ((block[0][0], block[0][0] % parts), block[1]))
-    left = BlockMatrix(spread, matrix.rowsPerBlock, width, rows, parts * width)
-    products = left.transpose().multiply(matrix)
-    return products.blocks.map(lambda block: block[1].toArray()).treeReduce(np.add)
+    splits = -(-matrix.numRows() // (matrix.rowsPerBlock * BLOCKS_A_TASK))
+    right = matrix._java_matrix_wrapper._java_model
+    product = matrix.transpose()._java_matrix_wrapper.call("multiply", right, splits)
+    return BlockMatrix(product, matrix.colsPerBlock, matrix.colsPerBlock).toLocalMatrix().toArray()
 
 
 def whiten(vectors: DataFrame, components: int = 16, column: str = "embedding") -> Whitening:
@@ -85,6 +85,7 @@ def whiten(vectors: DataFrame, components: int = 16, column: str = "embedding")
     variances, axes, total = np.zeros(0), np.zeros((width, 0)), 1.0
     if fitted > 1:
         matrix = IndexedRowMatrix(MLUtils.convertVectorColumnsFromML(rows, "vector"), fitted, width).toBlockMatrix(BLOCK_ROWS, width)
+        matrix.persist(StorageLevel.MEMORY_AND_DISK)  # used three times; lost blocks are made again
         covariance = scatter(matrix) / fitted
         variances, axes = np.linalg.eigh((covariance + covariance.T) / 2)
         total = np.trace(covariance)
@@ -98,10 +99,10 @@ def whiten(vectors: DataFrame, components: int = 16, column: str = "embedding")
     weights = Matrices.dense(width, len(variances), (axes / np.sqrt(variances)).ravel(order="F"))
     context = vectors.sparkSession.sparkContext
     whitened = matrix.multiply(BlockMatrix(context.parallelize([((0, 0), weights)], 1), width, len(variances)))
+    whitened.persist(StorageLevel.MEMORY_AND_DISK)
     projected = whitened.toIndexedRowMatrix().rows.map(lambda r: (r.index, r.vector.toArray().tolist()))
     projected = persisted(projected.toDF("row long, whitened array<double>"), "whitened-vectors")
-    again = BlockMatrix(whitened.blocks, BLOCK_ROWS, len(variances), fitted, len(variances))
-    error = float(np.abs(scatter(again) / fitted - np.eye(len(variances))).max())
+    error = float(np.abs(scatter(whitened) / fitted - np.eye(len(variances))).max())
     named = indexed.select("row", "__high", "__low").join(projected, "row").drop("row")
     out = usable.select(*[F.col(f"`{c}`") for c in vectors.columns if c != column], *names).join(named, ["__high", "__low"]).drop("__high", "__low")
     return Whitening(out, fitted, sums, variances, variances / total, error)
