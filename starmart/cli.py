@@ -4,7 +4,7 @@
     python -m starmart.cli backfill --tables DIR --warehouse DIR
 
 ``daily`` runs the load of one batch into the warehouse at ``--warehouse``
-(adopting the existing tables of ``--tables`` the first time) and exits
+(on top of the existing tables of ``--tables``) and exits
 non-zero when the batch is refused or the load fails. ``backfill`` replays
 every landed batch set-wise into a new warehouse. Both print a JSON summary.
 """
@@ -38,16 +38,13 @@ def main(argv: list[str] | None = None) -> int:
     spark = build_session(master=args.master)
     from starmart.plans import daily
     from starmart.sources import tables
-    from starmart.sources.warehouse import Warehouse
 
     if args.command == "backfill":
-        wh = daily.backfill_warehouse(spark, args.tables, args.warehouse)
-        print(json.dumps({"command": "backfill", "version": wh.next_version() - 1}))
+        wh = daily.load_history(daily.open_warehouse(spark, args.tables, args.warehouse), tables.landed_users(spark, args.tables))
+        print(json.dumps({"command": "backfill", "loads": len(wh.loads(daily.FACT))}))
         return 0
 
-    wh = Warehouse(spark, args.warehouse)
-    if not wh.exists(daily.FACT):
-        wh = daily.seed_warehouse(spark, args.tables, args.warehouse)
+    wh = daily.open_warehouse(spark, args.tables, args.warehouse)
     as_of = args.as_of or dt.datetime.combine(args.batch_date + dt.timedelta(days=1), dt.time())
     try:
         result = daily.run_daily_load(
@@ -60,7 +57,7 @@ def main(argv: list[str] | None = None) -> int:
     print(json.dumps({
         "command": "daily", "batch_date": str(result.batch_date), "status": result.status,
         "failed_checks": result.failed_checks, "audit_failures": result.audit_failures,
-        "version": result.version, "expired": [str(d) for d in result.expired],
+        "load_date": result.load_date and str(result.load_date), "expired": [str(d) for d in result.expired],
     }))
     return 0 if result.status == "loaded" else 2
 

@@ -3,9 +3,9 @@
 ``run_daily_load`` is the whole daily run for one batch date: replace
 staging, gate on the five checks and the load audits, write the three
 dimensions, then the fact, and expire old landing batches in any case.
-The warehouse is a :class:`~starmart.sources.warehouse.Warehouse`: every
-table write is versioned and becomes visible only on commit, so a run that
-stops midway leaves nothing half-written and is safe to run again.
+The warehouse is a :class:`~starmart.sources.warehouse.Warehouse`: a load
+writes the partitions of its date and reads only the others, so a run that
+stops midway is safe to run again.
 """
 
 from __future__ import annotations
@@ -20,9 +20,8 @@ from pyspark.sql import functions as F
 from starmart.functions.dates import CALENDAR_END, CALENDAR_START
 from starmart.operators import calendar, star
 from starmart.plans.audit_reports import batch_acceptance
-from starmart.plans.ingest import landing_table_for
-from starmart.schema import DIM_USERS, FACT_REGISTRATIONS, columns
-from starmart.session import fresh_dir, path_exists
+from starmart.schema import DIM_USERS, columns
+from starmart.session import fresh_dir
 from starmart.sources import landing, tables
 from starmart.sources.warehouse import Warehouse
 
@@ -44,28 +43,23 @@ class RunResult:
     status: str  # loaded, refused, failed or stopped
     failed_checks: list[str]
     audit_failures: int
-    version: int | None = None
+    load_date: dt.date | None = None
     expired: list[dt.date] = dataclasses.field(default_factory=list)
     error: str | None = None
 
 
-def seed_warehouse(spark: SparkSession, base: str, root: str) -> Warehouse:
-    """A warehouse at ``root`` over the existing tables of ``base``.
+def open_warehouse(spark: SparkSession, base: str, root: str) -> Warehouse:
+    """The warehouse at ``root``, on top of the existing tables of ``base``.
 
-    The user, location and fact tables are adopted in place, not copied; the
-    dates dimension starts with the days the existing facts refer to.
+    Before the first load, the dates dimension holds the days that the existing facts refer to.
     """
-    wh = Warehouse(spark, root)
     facts = tables.warehouse_registrations(spark, base)
-    wh.seed(
-        {"dim_dates": calendar.calendar_for_keys(facts)},
-        paths={
-            "dim_users": tables.table_path(base, "warehouse_users"),
-            "dim_locations": tables.table_path(base, "warehouse_locations"),
-            FACT: tables.table_path(base, "warehouse_registrations"),
-        },
-    )
-    return wh
+    return Warehouse(spark, root, {
+        "dim_users": tables.warehouse_users(spark, base),
+        "dim_locations": tables.warehouse_locations(spark, base),
+        "dim_dates": calendar.calendar_for_keys(facts),
+        FACT: facts,
+    })
 
 
 def stage(wh: Warehouse, landed: DataFrame, batch_date: dt.date) -> DataFrame:
@@ -81,18 +75,6 @@ def gate(staging: DataFrame) -> tuple[list[str], int]:
     return list(row.failed_checks), int(row.audit_failures)
 
 
-def expire(spark: SparkSession, files: DataFrame | None, as_of: dt.datetime, days_to_keep: int, landing_table: str | None) -> list[dt.date]:
-    """Landing retention by file modification time; a failed drop is reported, not raised."""
-    if files is None:
-        return []
-    report = landing.expiry_report(files, as_of, days_to_keep)
-    expired = [r.batch_date for r in report.where("expired").select("batch_date").collect()]
-    if landing_table:
-        for d, err in landing.drop_batches(spark, landing_table, expired):
-            log.warning("retention could not drop %s: %s", d, err)
-    return expired
-
-
 def run_daily_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -110,7 +92,11 @@ def run_daily_load(
 
     A refused batch (failed check or load audit) writes nothing and returns
     status ``refused``. A failure inside a load propagates after retention
-    has run. ``stop_before_fact`` stops after the dimensions are committed.
+    has run. ``stop_before_fact`` stops after the dimensions are written.
+
+    The load's date is that of ``as_of``; a second run with the same date
+    replaces the first. With ``landing_table``, batches whose ``files`` are past
+    retention are deleted from it, whatever became of the load.
     """
     result = RunResult(batch_date, "failed", [], 0)
     try:
@@ -121,24 +107,19 @@ def run_daily_load(
             result.status = "refused"
             log.warning("batch %s refused: checks %s, %d rows break load rules", batch_date, failed, audit_failures)
             return result
-        version = wh.next_version()
-        result.version = version
+        load, own = as_of.date(), [as_of.date()]
+        result.load_date = load
         # The gate has audited every staged value the loads use.
-        users = star.changed_users(wh.read("dim_users"), staging, as_of)
-        locations = star.load_locations(wh.read("dim_locations"), staging, audit=False)
-        dates = star.new_dates(wh.read("dim_dates"), start, end)
-        wh.write("dim_users", users, version)
-        wh.write("dim_locations", locations, version)
-        wh.write("dim_dates", dates, version)
-        wh.commit(DIMENSIONS, version)
+        wh.write("dim_users", star.changed_users(wh.read("dim_users", own), staging, as_of), load)
+        wh.write("dim_locations", star.load_locations(wh.read("dim_locations", own), staging, audit=False), load)
+        wh.write("dim_dates", star.new_dates(wh.read("dim_dates", own), start, end), load)
         if stop_before_fact:
             result.status = "stopped"
             raise RunStopped(f"stopped after the dimensions of batch {batch_date}")
         facts = star.load_facts(
-            wh.read(FACT), wh.read("dim_locations"), wh.read("dim_dates"), staging, as_of, audit=False, start=start, end=end
+            wh.read(FACT, own), wh.read("dim_locations"), wh.read("dim_dates"), staging, as_of, audit=False, start=start, end=end
         )
-        wh.write(FACT, facts, version)
-        wh.commit([FACT], version)
+        wh.write(FACT, facts, load)
         result.status = "loaded"
         return result
     except RunStopped:
@@ -147,7 +128,8 @@ def run_daily_load(
         result.error = str(exc)
         raise
     finally:
-        result.expired = expire(spark, files, as_of, days_to_keep, landing_table)
+        if files is not None:
+            result.expired = landing.expire_batches(spark, landing_table, files, as_of, days_to_keep)
 
 
 # ------------------------------------------------------------------ queries
@@ -156,13 +138,15 @@ def run_daily_load(
 def daily_star_load(
     spark: SparkSession, base: str, batch_date: dt.date = DEFAULT_BATCH, as_of: dt.datetime = DEFAULT_AS_OF
 ) -> DataFrame:
-    """The fact table after the daily run for one batch date over the existing warehouse."""
-    wh = seed_warehouse(spark, base, fresh_dir(spark, "warehouse"))
+    """The fact table after the daily run for one batch date over the existing warehouse.
+
+    The landing table is filled first, and afterwards holds no batch that is past retention.
+    """
+    wh = open_warehouse(spark, base, fresh_dir(spark, "warehouse"))
+    table = landing.create_table(spark)
+    landing.fill_table(table, tables.landed_users(spark, base))
     files = tables.landing_files(spark, base)
-    run_daily_load(
-        spark, wh, tables.landed_users(spark, base), batch_date, as_of, files=files,
-        landing_table=landing_table_for(spark, files),
-    )
+    run_daily_load(spark, wh, landing.read_table(spark, table), batch_date, as_of, files=files, landing_table=table)
     return wh.read(FACT)
 
 
@@ -184,7 +168,7 @@ def _compare_runs(first: dict[str, DataFrame], second: dict[str, DataFrame]) ->
 
 def rerun_batch_idempotent(spark: SparkSession, base: str, batch_date: dt.date = DEFAULT_BATCH) -> DataFrame:
     """Run the daily load twice for one batch; report what the rerun changed per table."""
-    wh = seed_warehouse(spark, base, fresh_dir(spark, "warehouse"))
+    wh = open_warehouse(spark, base, fresh_dir(spark, "warehouse"))
     landed = tables.landed_users(spark, base)
     files = tables.landing_files(spark, base)
     names = ["dim_users", "dim_locations", FACT]
@@ -203,14 +187,14 @@ def resume_after_failed_fact_load(
 ) -> DataFrame:
     """Stop a daily run after its dimensions, restart it from the persisted tables, return the facts."""
     root = fresh_dir(spark, "warehouse")
-    wh = seed_warehouse(spark, base, root)
+    wh = open_warehouse(spark, base, root)
     landed = tables.landed_users(spark, base)
     files = tables.landing_files(spark, base)
     try:
         run_daily_load(spark, wh, landed, batch_date, as_of, files=files, stop_before_fact=True)
     except RunStopped:
         log.info("first attempt stopped before the fact load")
-    restarted = Warehouse(spark, root)
+    restarted = open_warehouse(spark, base, root)
     run_daily_load(spark, restarted, landed, batch_date, as_of, files=files)
     return restarted.read(FACT)
 
@@ -224,43 +208,16 @@ def replay(
 ) -> tuple[Warehouse, list[RunResult]]:
     """Run the daily load for every landed batch in date order; refused batches are skipped.
 
-    Each batch runs with as_of = the next day at midnight. Progress is the
-    warehouse itself: with ``resume``, batches up to the last one whose fact
-    load committed are not run again, so a stopped replay continues where it
-    stopped without doubling anything.
+    Each batch runs with as_of = the next day at midnight. With ``resume``,
+    batches up to the last one whose facts are in the warehouse are not run
+    again, so a stopped replay continues where it stopped.
     """
-    wh = Warehouse(spark, root)
-    if not wh.exists(FACT):
-        wh = seed_warehouse(spark, base, root)
+    wh = open_warehouse(spark, base, root)
     landed = landed if landed is not None else tables.landed_users(spark, base)
     dates = [r.batch_date for r in landed.select("batch_date").distinct().orderBy("batch_date").collect()]
-    done = _replayed_through(wh) if resume else None
-    results = []
-    for d in dates:
-        if done is not None and d <= done:
-            continue
-        as_of = dt.datetime.combine(d + dt.timedelta(days=1), dt.time())
-        res = run_daily_load(spark, wh, landed, d, as_of)
-        results.append(res)
-        if res.status == "loaded":
-            _mark_replayed(wh, d)
-    return wh, results
-
-
-def _progress_path(wh: Warehouse) -> str:
-    return wh.path("_replay_progress")
-
-
-def _replayed_through(wh: Warehouse) -> dt.date | None:
-    if not path_exists(wh.spark, _progress_path(wh)):
-        return None
-    return wh.spark.read.schema("batch_date date").parquet(_progress_path(wh)).agg(F.max("batch_date")).first()[0]
-
-
-def _mark_replayed(wh: Warehouse, d: dt.date) -> None:
-    wh.spark.createDataFrame([(d,)], "batch_date date").write.mode("append").parquet(_progress_path(wh))
-
-
+    done = max(wh.loads(FACT), default=dt.date.min) if resume else dt.date.min
+    as_of = {d: dt.datetime.combine(d + dt.timedelta(days=1), dt.time()) for d in dates}
+    return wh, [run_daily_load(spark, wh, landed, d, as_of[d]) for d in dates if as_of[d].date() > done]
 
 
 # ------------------------------------------------------------------ backfill
@@ -276,7 +233,10 @@ def backfill(
     start: dt.date = CALENDAR_START,
     end: dt.date = CALENDAR_END,
 ) -> dict[str, DataFrame]:
-    """The warehouse after replaying every accepted landed batch in date order, computed set-wise.
+    """The rows that replaying every accepted landed batch in date order writes, computed set-wise.
+
+    Each has the ``load_date`` of the batch that writes it last. Users are those
+    that a batch adds or overwrites; the other tables have new rows only.
 
     Equal to running :func:`run_daily_load` batch after batch (each with
     as_of = the next midnight), but in a handful of shuffles instead of one
@@ -318,8 +278,9 @@ def backfill(
     )
     insert_map = {"user_uuid": F.col("s.uuid"), "username": F.col("s.username")}
     insert_map.update({c: F.col(f"s.{c}") for c in USER_UPDATE_COLUMNS})
-    new_users = merge.type1_upsert(
-        users.select(*columns(DIM_USERS)), source, "user_uuid", "uuid", USER_UPDATE_COLUMNS, insert_map, "updated_at", F.col("s.stamp")
+    matched = users.select(*columns(DIM_USERS)).join(source.select(F.col("uuid").alias("user_uuid")), "user_uuid", "left_semi")
+    changed_users = merge.type1_upsert(
+        matched, source, "user_uuid", "uuid", USER_UPDATE_COLUMNS, insert_map, "updated_at", F.col("s.stamp")
     )
 
     # Locations: first accepted batch holding each new complete address.
@@ -333,8 +294,8 @@ def backfill(
     )
     keyed_locs = keys.assign_keys(
         new_locs, ["batch_date", *ADDRESS_KEY, "uuid", "city"], "location_key", keys.max_key(locations, "location_key")
-    ).select(*columns(DIM_LOCATIONS))
-    all_locs = locations.select(*columns(DIM_LOCATIONS)).unionByName(keyed_locs)
+    )
+    all_locs = locations.select(*columns(DIM_LOCATIONS)).unionByName(keyed_locs.select(*columns(DIM_LOCATIONS)))
 
     # Dates: the first accepted batch adds every missing calendar day.
     new_dates = star.new_dates(dates, start, end) if accepted_dates else dates.limit(0)
@@ -361,52 +322,46 @@ def backfill(
     )
     keyed_facts = keys.assign_keys(
         measured, ["batch_date", "user_uuid"], "registration_id", keys.max_key(facts, "registration_id")
-    ).select(*columns(FACT_REGISTRATIONS))
+    )
+    first_load = min(accepted_dates, default=start) + dt.timedelta(days=1)
     return {
-        "dim_users": new_users,
-        "dim_locations": keyed_locs,
-        "dim_dates": new_dates,
-        FACT: keyed_facts,
+        "dim_users": changed_users.withColumn("load_date", F.to_date("updated_at")),
+        "dim_locations": keyed_locs.withColumn("load_date", F.date_add("batch_date", 1)),
+        "dim_dates": new_dates.withColumn("load_date", F.lit(first_load)),
+        FACT: keyed_facts.withColumn("load_date", F.date_add("batch_date", 1)),
     }
 
 
-def backfill_warehouse(spark: SparkSession, base: str, root: str) -> Warehouse:
-    """Seed a warehouse from the existing tables and commit the backfilled history as one version.
+def load_history(wh: Warehouse, landed: DataFrame) -> Warehouse:
+    """Load all accepted batches of ``landed`` into a warehouse, dimensions before facts.
 
-    The version commits only after all four tables are written, so a stopped
-    backfill leaves the seeded warehouse as it was and can simply be rerun.
+    Every batch's rows go to the partition of its own load date, as daily loads
+    would put them. A stopped run is repeated: it reads only what was there before.
     """
-    return commit_backfill(seed_warehouse(spark, base, root), tables.landed_users(spark, base))
-
-
-def commit_backfill(wh: Warehouse, landed: DataFrame) -> Warehouse:
-    """Load all accepted batches of ``landed`` into a warehouse as one version."""
-    result = backfill(
-        wh.spark,
-        landed,
-        wh.read("dim_users"),
-        wh.read("dim_locations"),
-        wh.read("dim_dates"),
-        wh.read(FACT),
-    )
-    version = wh.next_version()
-    for name, df in result.items():
-        wh.write(name, df, version)
-    wh.commit([name for name in result if name != "dim_users"], version)
-    wh.commit(["dim_users"], version, complete=True)
+    own = load_dates(landed)
+    before = [wh.read(name, own) for name in ("dim_users", "dim_locations", "dim_dates", FACT)]
+    for name, rows in backfill(wh.spark, landed, *before).items():
+        wh.write_loads(name, rows)
     return wh
 
 
+def load_dates(landed: DataFrame) -> list[dt.date]:
+    """The load dates of all landed batches: the day after each."""
+    return [r.batch_date + dt.timedelta(days=1) for r in landed.select("batch_date").distinct().sort("batch_date").collect()]
+
+
+def _replayed(spark: SparkSession, base: str) -> Warehouse:
+    return load_history(open_warehouse(spark, base, fresh_dir(spark, "replay")), tables.landed_users(spark, base))
+
+
 def replay_landing_history(spark: SparkSession, base: str) -> DataFrame:
     """The user dimension after replaying every landed batch in date order (set-wise backfill)."""
-    wh = backfill_warehouse(spark, base, fresh_dir(spark, "replay"))
-    return wh.read("dim_users").select(*columns(DIM_USERS))
+    return _replayed(spark, base).read("dim_users")
 
 
 def replay_fact_registrations(spark: SparkSession, base: str) -> DataFrame:
     """The fact table after replaying every landed batch in date order (set-wise backfill)."""
-    wh = backfill_warehouse(spark, base, fresh_dir(spark, "replay"))
-    return wh.read(FACT).select(*columns(FACT_REGISTRATIONS))
+    return _replayed(spark, base).read(FACT)
 
 
 def replay_batch_report(spark: SparkSession, base: str) -> DataFrame:

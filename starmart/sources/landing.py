@@ -9,14 +9,18 @@ from __future__ import annotations
 
 import datetime as dt
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import LANDED_COLUMNS, RECORD_FIELDS, STAGING_COLUMNS
+from starmart.session import state_root
 
 log = logging.getLogger(__name__)
 
+LANDING_DDL = "extracted_at timestamp, " + ", ".join(f"{name} {t}" for name, t in RECORD_FIELDS)
+
 
 class EmptyBatchError(ValueError):
     """A batch date with no landed rows: the load refuses it."""
@@ -103,26 +107,63 @@ def drop_batches(spark: SparkSession, table: str, dates: list[dt.date]) -> list[
     return failures
 
 
-LANDING_DDL = "extracted_at timestamp, " + ", ".join(f"{name} {t}" for name, t in RECORD_FIELDS)
+def create_table(spark: SparkSession) -> str:
+    """A new landing table in the catalog, partitioned by batch date.
 
+    It owns its files, so dropping a batch deletes them. They lie in the shared folder of the session.
+    """
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS starmart LOCATION '{state_root(spark)}/starmart/tables'")
+    table = f"starmart.landing_{uuid.uuid4().hex[:12]}"
+    spark.sql(f"CREATE TABLE {table} ({LANDING_DDL}, batch_date date) USING parquet PARTITIONED BY (batch_date)")
+    return table
 
-def register_landing_table(spark: SparkSession, table: str, location: str, dates: list[dt.date]) -> str:
-    """A catalog table over a landing area, partitioned by batch date, listing ``dates``.
 
-    The table is external (it owns no data): dropping a partition takes the
-    batch out of the table without deleting files, which stays the job of
-    the storage's own lifecycle rules.
+def fill_table(table: str, rows: DataFrame) -> None:
+    """Write rows into a landing table, replacing only the dates present in ``rows``.
+
+    Where the rows lack an extraction time, it is stored as NULL.
     """
-    spark.sql(
-        f"CREATE TABLE IF NOT EXISTS {table} ({LANDING_DDL}, batch_date date) USING parquet "
-        f"PARTITIONED BY (batch_date) LOCATION '{location}'"
-    )
-    for i in range(0, len(dates), 100):
-        specs = " ".join(f"PARTITION (batch_date = DATE'{d.isoformat()}')" for d in dates[i : i + 100])
-        spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS {specs}")
-    return table
+    if "extracted_at" not in rows.columns:
+        rows = rows.withColumn("extracted_at", F.lit(None).cast("timestamp"))
+    rows.select("extracted_at", *[name for name, _ in RECORD_FIELDS], "batch_date").hint("rebalance", "batch_date").write.insertInto(table, overwrite=True)
 
 
-def listed_batches(spark: SparkSession, table: str) -> list[dt.date]:
-    """Batch dates a landing table lists (catalog metadata only)."""
-    return sorted(dt.date.fromisoformat(r[0].split("=", 1)[1]) for r in spark.sql(f"SHOW PARTITIONS {table}").collect())
+def read_table(spark: SparkSession, table: str) -> DataFrame:
+    """All rows of a landing table, with the batch date in its declared position."""
+    return spark.table(table).select(*LANDED_COLUMNS)
+
+
+def stored_files(spark: SparkSession, table: str) -> DataFrame:
+    """``batch_date`` and ``modified_at`` of every file of a landing table that holds rows."""
+    files = spark.table(table).select("batch_date", "_metadata.file_path", "_metadata.file_modification_time")
+    return files.groupBy("batch_date", "file_path").agg(F.max("file_modification_time").alias("modified_at"))
+
+
+def expire_batches(spark: SparkSession, table: str | None, files: DataFrame, as_of: dt.datetime, days_to_keep: int = 3) -> list[dt.date]:
+    """Delete the batches whose files are too old, and return their dates. A failed deletion is logged, not raised."""
+    report = expiry_report(files, as_of, days_to_keep)
+    expired = [r.batch_date for r in report.where("expired").select("batch_date").sort("batch_date").collect()]
+    if table:
+        drop_batches(spark, table, expired)
+    return expired
+
+
+def erase_users(spark: SparkSession, table: str, requested: DataFrame) -> DataFrame:
+    """Delete the rows of requested users from a landing table; rows ``rows_removed`` and ``rows_left`` per batch.
+
+    ``requested`` has distinct lower-case uuids in column ``requested``. Dates
+    that hold none of them are found first and their files stay as they are.
+    """
+    rows = spark.table(table)
+    named = F.lower(rows["uuid"]) == requested["requested"]
+    touched = rows.join(requested, named, "left_semi").groupBy("batch_date").agg(F.count("*").alias("rows_removed"))
+    removed = {r.batch_date: r.rows_removed for r in touched.collect()}  # one row per day
+    stored = {r.batch_date: r["count"] for r in rows.groupBy("batch_date").count().collect()}
+    emptied = [d for d, n in removed.items() if n == stored[d]]
+    rewritten = [d for d in removed if d not in emptied]
+    if rewritten:
+        kept = rows.where(F.col("batch_date").isin(rewritten)).join(requested, named, "left_anti")
+        fill_table(table, kept)
+    drop_batches(spark, table, emptied)
+    counts = [(d, removed.get(d, 0), n - removed.get(d, 0)) for d, n in stored.items()]
+    return spark.createDataFrame(counts, "batch_date date, rows_removed bigint, rows_left bigint")

@@ -1,187 +1,79 @@
-"""A star-schema warehouse kept as plain Parquet tables with versioned commits.
-
-Plain Parquet has no MERGE, transactions or table versions, and overwriting a
-path that is being read destroys it. So every table is partitioned by a load
-version ``_version``:
-
-* the type-1 user dimension writes only the users that a load adds or changes;
-  readers take each user's rows from the newest version that has them, and
-  :meth:`Warehouse.compact` now and then writes the whole state as one version;
-* insert-only tables (locations, dates, facts) write only their new rows as a
-  new version; readers take every committed version.
-
-A version becomes visible only when a row naming it is appended to the
-``_commits`` table, after its data is fully written. An existing Parquet
-table can be adopted as a table's first version by path, without copying. A run that stops midway
-leaves an uncommitted partition that no reader sees, and no later run uses its
-number again, so nothing partial ever surfaces and writes are safe to repeat.
-One writer runs at a time, as with a daily scheduler.
+"""A star-schema warehouse of plain Parquet tables, each partitioned by load date.
+
+A load writes its rows of every table as the partition of its date. Running it
+again replaces that partition, and it is computed from the other partitions
+only, so a run that stopped anywhere is simply repeated. Insert-only tables hold
+new rows in each partition. The user dimension holds the users that a load adds
+or overwrites, and readers take each user from the newest load.
+
+The tables that existed before the first load are read where they are and never
+changed. One writer runs at a time, as with a daily scheduler.
 """
 
 from __future__ import annotations
 
 import datetime as dt
-import re
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import WAREHOUSE_TABLES, columns, ddl
-from starmart.session import child_names, path_exists
+from starmart.session import child_names
 
-#: Tables whose rows a later version replaces, with the key that names them.
+#: Tables whose rows a later load replaces, with the key that names them.
 REPLACED = {"dim_users": "user_uuid"}
-COMMITS_SCHEMA = "table_name string, version int, committed_at timestamp, source string, complete boolean"
 
 
 class Warehouse:
-    """Tables of one warehouse under folder ``root``."""
+    """Tables of one warehouse under folder ``root``, on top of ``existing`` tables."""
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, existing: dict[str, DataFrame] | None = None):
         self.spark = spark
         self.root = root.rstrip("/")
-        self._committed: dict[str, list[int]] | None = None
-        self._sources: dict[tuple[str, int], str] = {}
-        self._complete: set[tuple[str, int]] = set()  # versions that hold a whole replaced table
-
-    # ------------------------------------------------------------ layout
+        self.existing = existing or {}
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def _commits(self) -> DataFrame:
-        if path_exists(self.spark, self.path("_commits")):
-            return self.spark.read.schema(COMMITS_SCHEMA).parquet(self.path("_commits"))
-        return self.spark.createDataFrame([], COMMITS_SCHEMA)
+    def loads(self, name: str) -> list[dt.date]:
+        """The dates of the loads that have written table ``name``."""
+        found = (child.split("=", 1) for child in child_names(self.spark, self.path(name)) if child.startswith("load_date="))
+        return sorted(dt.date.fromisoformat(value) for _, value in found)
 
-    def committed(self) -> dict[str, list[int]]:
-        """Committed versions per table (a few rows per run; collected once per instance).
-
-        This instance is the only writer, so its own commits keep the cache current.
-        """
-        if self._committed is None:
-            rows = self._commits().collect()
-            committed: dict[str, set[int]] = {}
-            for r in rows:
-                committed.setdefault(r.table_name, set()).add(r.version)
-                if r.source:
-                    self._sources[(r.table_name, r.version)] = r.source
-                if r.complete is not False:
-                    self._complete.add((r.table_name, r.version))
-            self._committed = {t: sorted(v) for t, v in committed.items()}
-        return self._committed
-
-    def next_version(self) -> int:
-        """A number that neither a commit nor a stopped run has used."""
-        versions = [v for vs in self.committed().values() for v in vs]
-        for name in WAREHOUSE_TABLES:
-            found = (re.fullmatch(r"_version=(\d+)", child) for child in child_names(self.spark, self.path(name)))
-            versions += [int(m[1]) for m in found if m]
-        return max(versions, default=0) + 1
-
-    def exists(self, name: str) -> bool:
-        return name in self.committed()
-
-    # ------------------------------------------------------------ reads
-
-    def read(self, name: str) -> DataFrame:
-        """Current rows of table ``name`` (empty with its declared schema if never written)."""
+    def read(self, name: str, without: list[dt.date] | None = None) -> DataFrame:
+        """Current rows of a table, or what they would be without the loads of some dates."""
         fields = WAREHOUSE_TABLES[name]
-        versions = self.committed().get(name)
-        if not versions:
-            return self.spark.createDataFrame([], ddl(fields))
-        if name not in REPLACED:
-            return self._read_versions(name, versions).select(*columns(fields))
-        base = max(v for v in versions if (name, v) in self._complete or v == versions[0])
-        whole, changes = self._read_versions(name, [base]), [v for v in versions if v > base]
-        if not changes:
-            return whole.select(*columns(fields))
-        # Each changed user's rows come from the newest version that has them.
-        key, changed = REPLACED[name], self._read_versions(name, changes)
-        newest = changed.groupBy(key).agg(F.max("_version").alias("_version"))
-        current = changed.join(newest, [key, "_version"], "left_semi")
-        return whole.join(newest, key, "left_anti").unionByName(current).select(*columns(fields))
-
-    def _read_versions(self, name: str, versions: list[int]) -> DataFrame:
-        """Rows of the given versions, with ``_version``."""
-        fields = WAREHOUSE_TABLES[name]
-        frames = [
-            self.spark.read.parquet(self._sources[(name, v)])
-            .select(*[F.col(c).cast(t).alias(c) for c, t in fields])
-            .withColumn("_version", F.lit(v))
-            for v in versions
-            if (name, v) in self._sources
-        ]
-        written = [v for v in versions if (name, v) not in self._sources]
-        if written and path_exists(self.spark, self.path(name)):
-            df = self.spark.read.schema(ddl(fields) + ", _version int").parquet(self.path(name))
-            frames.append(df.where(F.col("_version").isin(written)))
-        empty = self.spark.createDataFrame([], ddl(fields) + ", _version int")
-        return reduce(DataFrame.unionByName, frames) if frames else empty
-
-    # ------------------------------------------------------------ writes
-
-    def write(self, name: str, rows: DataFrame, version: int) -> None:
-        """Write ``rows`` as ``version`` of ``name`` (uncommitted until :meth:`commit`).
-
-        ``rows`` are the new rows only, for the user dimension also all rows of
-        changed users. A version committed as ``complete`` holds a whole table.
-        """
-        fields = WAREHOUSE_TABLES[name]
-        out = rows.select(*[F.col(c).cast(t).alias(c) for c, t in fields]).withColumn("_version", F.lit(version))
-        (
-            out.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("_version")
-            .parquet(self.path(name))
-        )
-
-    def commit(self, names: list[str], version: int, sources: dict[str, str] | None = None, complete: bool = False) -> None:
-        """Make ``version`` of each table visible: one small append to the commit log.
-
-        ``sources`` names tables whose version is an existing Parquet path.
-        ``complete`` says that the version has whole tables, not only changes.
-        """
-        now = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        sources = sources or {}
-        rows = [(n, version, now, sources.get(n), complete) for n in names]
-        self.spark.createDataFrame(rows, COMMITS_SCHEMA).coalesce(1).write.mode("append").parquet(self.path("_commits"))
-        committed = self.committed()
-        for n in names:
-            committed[n] = sorted(set(committed.get(n, [])) | {version})
-            if n in sources:
-                self._sources[(n, version)] = sources[n]
-            if complete:
-                self._complete.add((n, version))
-
-    def compact(self, name: str) -> int:
-        """Write the current state of a replaced table as one complete version; reads then skip the older ones."""
-        version = self.next_version()
-        self.write(name, self.read(name), version)
-        self.commit([name], version, complete=True)
-        return version
-
-    def seed(self, tables: dict[str, DataFrame], paths: dict[str, str] | None = None) -> None:
-        """Start the warehouse from existing tables as its first version.
-
-        ``paths`` are existing Parquet tables adopted in place (never copied
-        or changed); ``tables`` are DataFrames written into the warehouse.
-        """
-        version = self.next_version()
-        for name, df in tables.items():
-            self.write(name, df, version)
-        paths = paths or {}
-        self.commit([*tables, *paths], version, sources=paths, complete=True)
+        before = self.existing.get(name)
+        before = self.spark.createDataFrame([], ddl(fields)) if before is None else before.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
+        if not self.loads(name):
+            return before
+        loaded = self.spark.read.schema(ddl(fields) + ", load_date date").parquet(self.path(name))
+        if without:
+            loaded = loaded.where(~F.col("load_date").isin(without))
+        if name in REPLACED:
+            key = REPLACED[name]
+            newest = loaded.groupBy(key).agg(F.max("load_date").alias("load_date"))
+            loaded = loaded.join(newest, [key, "load_date"], "left_semi")
+            before = before.join(newest, key, "left_anti")
+        return before.select(*columns(fields)).unionByName(loaded.select(*columns(fields)))
+
+    def write(self, name: str, rows: DataFrame, load_date: dt.date) -> None:
+        """Write one load's rows of a table: for the user dimension all rows of changed users, else the new rows."""
+        self._typed(name, rows).write.mode("overwrite").parquet(f"{self.path(name)}/load_date={load_date.isoformat()}")
+
+    def write_loads(self, name: str, rows: DataFrame) -> None:
+        """Write the rows of several loads at once; column ``load_date`` says which one each row belongs to."""
+        typed = self._typed(name, rows, "load_date").hint("rebalance", "load_date")
+        typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(self.path(name))
+
+    def _typed(self, name: str, rows: DataFrame, *more: str) -> DataFrame:
+        return rows.select(*[F.col(c).cast(t).alias(c) for c, t in WAREHOUSE_TABLES[name]], *more)
 
     # ------------------------------------------------------------ staging
 
     def replace_staging(self, batch: DataFrame) -> DataFrame:
         """Overwrite the staging table with one batch and return it as read back."""
-        fields = WAREHOUSE_TABLES["staging_users"]
-        batch.select(*[F.col(c).cast(t).alias(c) for c, t in fields]).write.mode("overwrite").parquet(
-            self.path("staging_users")
-        )
+        self._typed("staging_users", batch).write.mode("overwrite").parquet(self.path("staging_users"))
         return self.staging()
 
     def replace_staging_jdbc(self, batch: DataFrame, url: str, table: str, properties: dict | None = None) -> None:
@@ -190,14 +82,8 @@ class Warehouse:
         The table is truncated and reloaded in inserts of 1,000 rows, each
         task writing its own partition over its own connection.
         """
-        fields = WAREHOUSE_TABLES["staging_users"]
-        (
-            batch.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
-            .write.mode("overwrite")
-            .option("truncate", "true")
-            .option("batchsize", 1000)
-            .jdbc(url, table, properties=properties or {})
-        )
+        writer = self._typed("staging_users", batch).write.mode("overwrite").option("truncate", "true").option("batchsize", 1000)
+        writer.jdbc(url, table, properties=properties or {})
 
     def staging(self) -> DataFrame:
         return self.spark.read.schema(ddl(WAREHOUSE_TABLES["staging_users"])).parquet(self.path("staging_users"))

@@ -17,7 +17,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.plans.ingest import batch_verdicts, extract_rows
+from starmart.plans.ingest import extract_rows, request_outcomes
 from starmart.schema import STAGING_COLUMNS
 from starmart.session import fresh_dir
 from starmart.sources import landing, responses
@@ -50,7 +50,7 @@ def maintain_landing(stream: DataFrame, root: str, checkpoint: str) -> None:
         ).option("partitionOverwriteMode", "dynamic").partitionBy("epoch").parquet(index_path)
         current = spark.read.option("basePath", state_path).parquet(f"{state_path}/epoch={epoch}").drop("epoch")
         landing.land(extract_rows(current), land_path)
-        verdicts = batch_verdicts(responses.parse(current)).select("batch_date", "refused")
+        verdicts = request_outcomes(current).groupBy("batch_date").agg(F.max("refused").alias("refused"))
         verdicts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("batch_date").parquet(verdict_path)
 
     run_available(stream.writeStream.foreachBatch(per_batch), checkpoint)

@@ -4,8 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import daily
-from starmart.sources import tables
-from starmart.sources.warehouse import Warehouse
+from starmart.sources import landing, tables
 
 WEEK = (dt.date(2026, 3, 13), dt.date(2026, 3, 19))
 
@@ -25,34 +24,29 @@ def test_backfill_equals_batch_by_batch_replay(spark, sf0001, week, scratch):
     statuses = {r.batch_date: r.status for r in results}
     assert "refused" in statuses.values() and "loaded" in statuses.values()
 
-    seeded = daily.seed_warehouse(spark, sf0001, scratch + "/set")
-    out = daily.backfill(
-        spark, week, seeded.read("dim_users"), seeded.read("dim_locations"), seeded.read("dim_dates"),
-        seeded.read("fact_user_registrations"),
-    )
-    assert _rows(out["dim_users"]) == _rows(wh.read("dim_users"))
-    locs = seeded.read("dim_locations").unionByName(out["dim_locations"])
-    assert _rows(locs, drop=("location_key",)) == _rows(wh.read("dim_locations"), drop=("location_key",))
-    facts = seeded.read("fact_user_registrations").unionByName(out["fact_user_registrations"])
-    ignore = ("registration_id", "location_key")
-    assert _rows(facts, drop=ignore) == _rows(wh.read("fact_user_registrations"), drop=ignore)
-    dates = seeded.read("dim_dates").unionByName(out["dim_dates"])
-    assert _rows(dates) == _rows(wh.read("dim_dates"))
+    once = daily.load_history(daily.open_warehouse(spark, sf0001, scratch + "/set"), week)
+    for name, ignore in (("dim_users", ()), ("dim_dates", ()), ("dim_locations", ("location_key",)), (daily.FACT, ("registration_id", "location_key"))):
+        assert _rows(once.read(name), drop=ignore) == _rows(wh.read(name), drop=ignore)
+    loaded = [d + dt.timedelta(days=1) for d, status in statuses.items() if status == "loaded"]
+    assert set(once.loads(daily.FACT)) <= set(loaded) == set(wh.loads(daily.FACT))
+    # Loading the same history again replaces its own rows.
+    daily.load_history(once, week)
+    assert _rows(once.read(daily.FACT), drop=("registration_id", "location_key")) == _rows(wh.read(daily.FACT), drop=("registration_id", "location_key"))
+    assert once.read("dim_locations").count() == wh.read("dim_locations").count()
 
 
 def test_refused_batch_writes_nothing(spark, sf0001, scratch):
-    wh = daily.seed_warehouse(spark, sf0001, scratch + "/wh")
-    before = wh.next_version()
+    wh = daily.open_warehouse(spark, sf0001, scratch + "/wh")
     landed = tables.landed_users(spark, sf0001)
     res = daily.run_daily_load(spark, wh, landed, dt.date(2026, 3, 18), dt.datetime(2026, 3, 19))
     assert res.status == "refused" and res.failed_checks
-    assert Warehouse(spark, scratch + "/wh").next_version() == before
+    assert not any(wh.loads(name) for name in (*daily.DIMENSIONS, daily.FACT))
 
 
 def test_missing_batch_is_refused_before_any_write(spark, sf0001, scratch):
     from starmart.sources.landing import EmptyBatchError
 
-    wh = daily.seed_warehouse(spark, sf0001, scratch + "/wh")
+    wh = daily.open_warehouse(spark, sf0001, scratch + "/wh")
     with pytest.raises(EmptyBatchError):
         daily.run_daily_load(spark, wh, tables.landed_users(spark, sf0001), dt.date(2026, 4, 11), dt.datetime(2026, 4, 12))
 
@@ -99,3 +93,15 @@ def test_replay_resumes_after_a_stop_without_doubling(spark, sf0001, week, scrat
     assert _rows(wh.read("fact_user_registrations"), drop=ignore) == _rows(straight.read("fact_user_registrations"), drop=ignore)
     assert _rows(wh.read("dim_users")) == _rows(straight.read("dim_users"))
     assert wh.read("dim_locations").count() == straight.read("dim_locations").count()
+
+
+def test_expired_files_are_gone_after_a_failed_load_too(spark, sf0001, scratch):
+    landed = tables.landed_users(spark, sf0001).where(F.col("batch_date") >= F.lit(dt.date(2026, 6, 20)))
+    table = landing.create_table(spark)
+    landing.fill_table(table, landed)
+    wh = daily.open_warehouse(spark, sf0001, scratch + "/wh")
+    files = landed.select("batch_date", F.col("batch_date").cast("timestamp").alias("modified_at")).distinct()
+    with pytest.raises(landing.EmptyBatchError):
+        daily.run_daily_load(spark, wh, landing.read_table(spark, table), dt.date(2026, 5, 30), dt.datetime(2026, 6, 28), files=files, landing_table=table)
+    left = {f.file.split("batch_date=")[1][:10] for f in spark.table(table).select(F.input_file_name().alias("file")).distinct().collect()}
+    assert left == {f"2026-06-{d}" for d in (25, 26, 27, 28, 29, 30)}

@@ -24,15 +24,21 @@ def test_ingest_matches_sql_on_odd_rows(spark, odd, query, sql):
     assert_same(query(spark, odd), sql, odd)
 
 
-def test_expired_batches_leave_the_landing_table(spark, sf001):
+def test_expired_batches_are_deleted(spark, sf0001, monkeypatch):
+    import glob
+
     from starmart.sources import landing, tables
 
-    files = tables.landing_files(spark, sf001)
-    table = ig.landing_table_for(spark, files)
-    report = ig.expire_landing_batches(spark, sf001, landing_table=table)
-    kept = sorted(r.batch_date for r in report.where("NOT expired").collect())
-    assert landing.listed_batches(spark, table) == kept
-    assert 0 < len(kept) < report.count()
+    made = []
+    create = landing.create_table
+    monkeypatch.setattr(landing, "create_table", lambda session: made.append(create(session)) or made[-1])
+    report = {r.batch_date: r.expired for r in ig.expire_landing_batches(spark, sf0001).collect()}
+    landed = {r.batch_date for r in tables.landed_users(spark, sf0001).select("batch_date").distinct().collect()}
+    kept = {d for d in landed if not report.get(d, False)}
+    assert {r.batch_date for r in spark.table(made[0]).select("batch_date").distinct().collect()} == kept
+    location = spark.sql(f"DESCRIBE FORMATTED {made[0]}").where("col_name = 'Location'").first().data_type.removeprefix("file:")
+    assert {f.split("batch_date=")[1][:10] for f in glob.glob(location + "/*/*.parquet")} == {str(d) for d in kept}
+    assert 0 < len(kept) < len(landed)
 
 
 def test_retention_cutoff_is_strict(spark):

@@ -1,10 +1,12 @@
 """Retention, erasure, user versions, drift and catch-up loads over the landed history."""
 
+import datetime as dt
+
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.plans import daily, ingest, lifecycle
-from starmart.sources import tables
+from starmart.sources import landing, tables
 from starmart.sources.warehouse import Warehouse
 from tests.oracle import assert_same
 
@@ -59,35 +61,68 @@ def test_outcomes_of_stored_responses(spark, sf001):
             assert (r.new_users, r.updated_users, r.new_locations, r.new_facts) == (0, 0, 0, 0)
 
 
-def test_a_stopped_write_never_surfaces_and_changed_users_replace_the_old(spark, sf0001, scratch):
-    wh = daily.seed_warehouse(spark, sf0001, scratch + "/wh")
+def test_a_load_writes_changed_users_only(spark, sf0001, scratch):
+    wh = daily.open_warehouse(spark, sf0001, scratch + "/wh")
     before = wh.read("dim_users").count()
-    stopped = wh.next_version()
-    wh.write("dim_locations", wh.read("dim_locations").limit(5), stopped)  # and then the run stops
-    again = Warehouse(spark, scratch + "/wh")
-    assert again.next_version() > stopped
-    result = daily.run_daily_load(spark, again, tables.landed_users(spark, sf0001), daily.DEFAULT_BATCH, daily.DEFAULT_AS_OF)
-    written = spark.read.parquet(scratch + "/wh/dim_users").where(F.col("_version") == result.version)
+    result = daily.run_daily_load(spark, wh, tables.landed_users(spark, sf0001), daily.DEFAULT_BATCH, daily.DEFAULT_AS_OF)
+    written = spark.read.parquet(f"{scratch}/wh/dim_users/load_date={result.load_date}")
     batch = tables.landed_users(spark, sf0001).where(F.col("batch_date") == F.lit(daily.DEFAULT_BATCH))
-    assert written.count() <= 2 * batch.count() < before
-    state = sorted(map(repr, again.read("dim_users").collect()))
-    assert len(state) > before and again.read("dim_locations").count() < tables.warehouse_locations(spark, sf0001).count() + batch.count() + 1
-    again.compact("dim_users")
-    assert sorted(map(repr, Warehouse(spark, scratch + "/wh").read("dim_users").collect())) == state
-
-
-def test_a_damaged_commit_log_raises(spark, sf0001, scratch):
-    import glob
-    import os
-
-    daily.seed_warehouse(spark, sf0001, scratch + "/wh")
-    for path in glob.glob(scratch + "/wh/_commits/*.parquet"):
-        with open(path, "wb") as f:
-            f.write(b"deliberately damaged for the test")
-        if os.path.exists(crc := os.path.join(os.path.dirname(path), f".{os.path.basename(path)}.crc")):
-            os.remove(crc)
-    with pytest.raises(Exception, match="(?i)parquet"):
-        Warehouse(spark, scratch + "/wh").next_version()
+    assert 0 < written.count() <= 2 * batch.count() < before < wh.read("dim_users").count()
+
+
+def test_responses_load_resumes_after_a_stop(spark, sf001, scratch, monkeypatch):
+    """Stopped between the dimensions and the facts, the same call gives the report and facts of an uninterrupted run."""
+    rows = lambda df, *drop: sorted(map(repr, df.drop(*drop).collect()))
+    whole = rows(lifecycle.load_responses(spark, sf001, scratch + "/whole"))
+    write = Warehouse.write_loads
+
+    def stop_before_facts(self, name, loaded):
+        if name == daily.FACT:
+            raise KeyboardInterrupt
+        write(self, name, loaded)
+
+    monkeypatch.setattr(Warehouse, "write_loads", stop_before_facts)
+    with pytest.raises(KeyboardInterrupt):
+        lifecycle.load_responses(spark, sf001, scratch + "/stopped")
+    monkeypatch.undo()
+    stopped = daily.open_warehouse(spark, sf001, scratch + "/stopped/warehouse")
+    assert stopped.loads("dim_users") and not stopped.loads(daily.FACT)
+    assert rows(lifecycle.load_responses(spark, sf001, scratch + "/stopped")) == whole
+    straight = daily.open_warehouse(spark, sf001, scratch + "/whole/warehouse")
+    for name in ("dim_users", "dim_locations", daily.FACT):
+        assert rows(stopped.read(name), "location_key", "registration_id") == rows(straight.read(name), "location_key", "registration_id")
+
+
+def test_old_landed_files_are_deleted_after_a_responses_load(spark, sf0001, scratch, monkeypatch):
+    made = []
+    create = landing.create_table
+    monkeypatch.setattr(landing, "create_table", lambda session: made.append(create(session)) or made[-1])
+    monkeypatch.setattr(daily, "load_history", lambda *_: 1 / 0)  # the load fails
+    with pytest.raises(ZeroDivisionError):
+        lifecycle.load_responses(spark, sf0001, scratch, as_of=dt.datetime.now() + dt.timedelta(days=9))
+    assert spark.table(made[0]).count() == 0
+
+
+def test_erasure_leaves_files_of_other_dates_alone(spark, sf0001):
+    table = landing.create_table(spark)
+    landing.fill_table(table, tables.landed_users(spark, sf0001))
+    files = lambda: {tuple(r) for r in spark.table(table).select("batch_date", "_metadata.file_path", "_metadata.file_modification_time").distinct().collect()}
+    before, day = files(), dt.date(2026, 3, 1)
+    whole = spark.table(table).where(F.col("batch_date") == F.lit(dt.date(2026, 3, 2))).select("uuid")
+    some = spark.table(table).where(F.col("batch_date") == F.lit(day)).select("uuid").limit(1)
+    uuids = some.union(whole).select(F.lower("uuid").alias("requested")).where("requested IS NOT NULL").distinct().collect()
+    requested = spark.createDataFrame(uuids, "requested string")
+    report = {r.batch_date: r for r in landing.erase_users(spark, table, requested).collect()}
+    touched = {d for d, r in report.items() if r.rows_removed}
+    assert day in touched and len(touched) < len(report) and report[dt.date(2026, 3, 2)].rows_left == 0
+    assert {f for f in before if f[0] not in touched} == {f for f in files() if f[0] not in touched}
+    assert spark.table(table).join(requested, F.lower("uuid") == F.col("requested")).count() == 0
+    assert {r[0]: r[1] for r in spark.table(table).groupBy("batch_date").count().collect()} == {d: r.rows_left for d, r in report.items() if r.rows_left}
+
+
+def test_drift_does_not_depend_on_the_order_of_rows(spark, sf0001, scratch):
+    tables.landed_users(spark, sf0001).repartition(7, "uuid").write.parquet(scratch + "/landed_users.parquet")
+    assert sorted(map(tuple, lifecycle.batch_drift_report(spark, scratch).collect())) == sorted(map(tuple, lifecycle.batch_drift_report(spark, sf0001).collect()))
 
 
 def test_clusters_need_a_shared_folder(monkeypatch):

@@ -74,7 +74,7 @@ def test_keys_do_not_depend_on_partitioning(spark):
 
 
 def test_daily_load_never_changes_existing_location_keys(spark, sf0001, scratch):
-    wh = daily.seed_warehouse(spark, sf0001, scratch + "/wh")
+    wh = daily.open_warehouse(spark, sf0001, scratch + "/wh")
     before = {tuple(r) for r in wh.read("dim_locations").collect()}
     daily.run_daily_load(spark, wh, tables.landed_users(spark, sf0001), dt.date(2026, 6, 30), dt.datetime(2026, 7, 1))
     after = {tuple(r) for r in wh.read("dim_locations").collect()}
