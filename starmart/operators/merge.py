@@ -68,6 +68,15 @@ def new_keys_only(source: DataFrame, target: DataFrame, keys: list[str], null_sa
     return source.join(existing, cond, "left_anti")
 
 
+def within_batch(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
+    """The stored rows whose key the batch holds.
+
+    Spark broadcasts the keys of a small batch, by its stored size. The stored
+    table is then filtered where it is read, and only what is left gets shuffled.
+    """
+    return stored.join(batch.select(*keys), keys, "left_semi")
+
+
 def first_per_key(rows: DataFrame, keys: list[str], order: list[str], cols: list[str]) -> DataFrame:
     """One row per key, the one first in ``order`` (a min over a struct led by ``order``).
 

@@ -81,3 +81,19 @@ def test_daily_load_never_changes_existing_location_keys(spark, sf0001, scratch)
     assert before <= after
     keys_after = [r.location_key for r in wh.read("dim_locations").select("location_key").collect()]
     assert len(keys_after) == len(set(keys_after))
+
+
+def test_a_small_batch_does_not_shuffle_the_stored_keys(spark, sf001):
+    """The stored tables are filtered by the batch's broadcast keys before any exchange."""
+    staged = landing.read_batch(tables.landed_users(spark, sf001), dt.date(2026, 6, 30))
+    new = star.new_locations(tables.warehouse_locations(spark, sf001), staged)
+    tree = new._jdf.queryExecution().executedPlan().toString().splitlines()
+    scan = next(i for i, line in enumerate(tree) if "warehouse_locations" in line)
+    depth = lambda line: len(line) - len(line.lstrip(" :+-"))
+    above, level = [], depth(tree[scan])
+    for line in reversed(tree[:scan]):
+        if depth(line) < level:
+            above.append(line)
+            level = depth(line)
+    joined = next(i for i, line in enumerate(above) if "LeftSemi" in line)
+    assert "BroadcastHashJoin" in above[joined] and not any("Exchange" in line for line in above[:joined])
