@@ -1,15 +1,14 @@
 """Custom SQL checks: user-written queries decided by the first cell they return.
 
-A check is arbitrary SQL over ``staging_users``, a table holding one batch.
-For each batch every check is wrapped unchanged in a subquery whose
-``WITH staging_users AS (...)`` names that batch's rows, and the checks of
-several batches are combined into one statement. Where the rows are stored by
-batch date, each part reads only its own partition. Statements are submitted
-from a few threads; every check returns one verdict row per batch, so only
-(batch, check, verdict) rows ever reach the Spark driver.
-
-A check that fails while it runs, on a cast for example, fails for its own
-batch only: the statement that held it is run again in parts.
+A check is arbitrary SQL over ``staging_users``, a table holding one batch. Its
+text stays as it is: it becomes a lateral subquery, run for every batch, whose
+``staging_users`` has the rows of that batch. Spark turns this into one plan over
+all batches, so a check reads the table once and only the columns it needs.
+
+Spark can't do this for every query, and a check may fail while it runs, on a
+cast for example. Then the check is run batch by batch, and fails for those
+batches only in which it can't run. Checks are submitted from a few threads, and
+only (batch, check, verdict) rows ever reach the Spark driver.
 """
 
 from __future__ import annotations
@@ -43,7 +42,7 @@ def _scoped(sql: str, source: str, batch_col: str, value) -> str:
     """
     rows = f"SELECT * FROM {source} WHERE {batch_col} = {_literal(value)}"
     body = sql.strip().rstrip(";").rstrip()
-    return f"WITH {VIEW} AS ({rows}) {body}"
+    return f"WITH {VIEW} AS ({rows}) SELECT * FROM ({body})"
 
 
 def check_statement(rule: tuple[str, str, str, int], source: str, batch_col: str, value) -> str:
@@ -63,6 +62,21 @@ def check_statement(rule: tuple[str, str, str, int], source: str, batch_col: str
     )
 
 
+def lateral_statement(rule: tuple[str, str, str, int], source: str, batch_col: str) -> str:
+    """SQL giving (batch, rule_name, outcome, passed) of one rule on every batch of ``source``."""
+    name, sql, ok, width = rule
+    body = sql.strip().rstrip(";").rstrip()
+    batch = f"SELECT * FROM {source} AS _rows WHERE _rows.{batch_col} = _batches._batch"
+    first = f"SELECT *, true FROM (WITH {VIEW} AS ({batch}) SELECT * FROM ({body})) LIMIT 1"
+    names = ", ".join(["v", *[f"_c{i}" for i in range(1, width)], "_found"])
+    return (
+        f"SELECT _batch, {_literal(name)} AS rule_name, CASE WHEN count(_found) = 0 THEN 'no_rows' "
+        f"WHEN {ok} THEN 'pass' ELSE 'fail' END AS outcome, count(_found) > 0 AND {ok} AS passed "
+        f"FROM (SELECT DISTINCT {batch_col} AS _batch FROM {source}) AS _batches "
+        f"LEFT JOIN LATERAL ({first}) AS _first({names}) ON true GROUP BY _batch"
+    )
+
+
 def run_checks(
     spark: SparkSession,
     rows: DataFrame,
@@ -70,7 +84,7 @@ def run_checks(
     rules: list[tuple[str, str]],
     batch_col: str = "batch_date",
     workers: int = 8,
-    batches_per_statement: int = 4,
+    batches_per_statement: int = 16,
 ) -> DataFrame:
     """Verdicts of every rule over every batch: (batch, rule_name, outcome, passed)."""
     schema_out = f"{batch_col} date, rule_name string, outcome string, passed boolean"
@@ -101,14 +115,20 @@ def run_checks(
             half = len(parts) // 2
             return verdicts(parts[:half]) + verdicts(parts[half:])
 
-    jobs = [
-        [(rule, value) for value in batch_values[i : i + batches_per_statement] for rule in typed]
-        for i in range(0, len(batch_values), batches_per_statement)
-        if typed
-    ]
+    def everywhere(rule: tuple) -> list[tuple]:
+        """The verdicts of one rule on all batches, from one statement if that is possible."""
+        try:
+            found = spark.sql(lateral_statement(rule, view, batch_col)).collect()
+            return [tuple(r) for r in found if r[0] in wanted]
+        except PySparkException as exc:
+            log.info("custom check %s is run batch by batch: %s", rule[0], str(exc).splitlines()[0])
+        groups = [batch_values[i : i + batches_per_statement] for i in range(0, len(batch_values), batches_per_statement)]
+        return [row for group in groups for row in verdicts([(rule, value) for value in group])]
+
+    wanted = set(batch_values)
     try:
-        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(jobs)))) as pool:
-            results = [row for part in pool.map(verdicts, jobs) for row in part]
+        with ThreadPoolExecutor(max_workers=max(1, min(workers, len(typed)))) as pool:
+            results = [row for part in pool.map(everywhere, typed) for row in part]
     finally:
         spark.catalog.dropTempView(view)
     return spark.createDataFrame(results + failed, schema_out)

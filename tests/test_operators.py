@@ -163,3 +163,23 @@ def test_a_rule_that_fails_on_one_batch_keeps_its_other_verdicts(spark):
     rules = [("numeric", "SELECT CAST(username AS INT) = 1 FROM staging_users"), ("any", "SELECT COUNT(*) = 1 FROM staging_users")]
     out = {(r.batch_date, r.rule_name): r.passed for r in checks.run_checks(spark, s, [B, other], rules).collect()}
     assert out == {(B, "numeric"): True, (other, "numeric"): False, (B, "any"): True, (other, "any"): True}
+
+
+def test_checks_on_all_batches_at_once_agree_with_single_batches(spark, sf0001, monkeypatch):
+    from starmart.sources import tables
+
+    landed = tables.landed_users(spark, sf0001)
+    dates = [r.batch_date for r in landed.select("batch_date").distinct().sort("batch_date").limit(12).collect()]
+    rules = [(r.rule_name, r.sql_text) for r in tables.quality_rules(spark, sf0001).collect()]
+    rules += [
+        ("repeats", "WITH r AS (SELECT uuid FROM staging_users GROUP BY uuid HAVING count(*) > 1) SELECT count(*) = 0 FROM r;"),
+        ("joined", "SELECT count(*) > 0 FROM staging_users a JOIN staging_users b ON a.uuid = b.uuid AND a.email <> b.email"),
+        ("ranked", "SELECT rank() OVER (ORDER BY username) = 1, username FROM staging_users ORDER BY username LIMIT 1"),
+        ("any_row", "SELECT true FROM staging_users WHERE dob_date IS NULL"),
+        ("cast", "SELECT max(CAST(latitude AS DOUBLE)) < 90 FROM staging_users"),
+        ("unknown", "SELECT no_such_column FROM staging_users"),
+    ]
+    verdicts = lambda: sorted(map(tuple, checks.run_checks(spark, landed, dates, rules).collect()))
+    together = verdicts()
+    monkeypatch.setattr(checks, "lateral_statement", lambda *_: "SELECT no_such_column")
+    assert together == verdicts() and len(together) == len(dates) * len(rules)
