@@ -27,6 +27,9 @@ HEX = r"[0-9a-f]{24,}"
 KEY = r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z0-9+/]*[0-9])(?=[A-Za-z0-9+/]*[a-z])(?=[A-Za-z0-9+/]*[A-Z])[A-Za-z0-9+/]{40}(?![A-Za-z0-9+/_=-])"
 ENDPOINT = r"""https?://[A-Za-z0-9][^\s"'<>]*|\b[0-9]{1,3}(?:\.[0-9]{1,3}){3}\b(?::[0-9]{1,5})?"""
 
+#: Matches whose positions are summed up together.
+BLOCK_MATCHES = 256
+
 #: Kinds in the order in which spans with the same start are listed.
 KINDS = ["assign", "access", "hex", "key", "endpoint"]
 
@@ -41,22 +44,34 @@ def spans(text: Column, pattern: str, kind: str) -> Column:
     """Start and end (code points, end exclusive) of each leftmost match of ``pattern`` that doesn't overlap the last.
 
     The text between the matches gives the positions: a match begins after all
-    matches and gaps before it.
+    matches and gaps before it. They are summed up in blocks of matches first and
+    then over the blocks, as a list that grows by one is copied each time.
     """
     gaps = F.transform(F.split(text, pattern), F.length)
     found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    steps = F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match")))
-    start = F.struct(
-        F.lit(0).alias("at"), F.array().cast("array<struct<start:int,end:int,match:string>>").alias("spans")
-    )
+    steps = F.filter(F.zip_with(gaps, found, lambda gap, match: F.struct(gap.alias("gap"), match.alias("match"))), lambda s: s["match"].isNotNull())
 
-    def add(state: Column, step: Column) -> Column:
-        begin = state["at"] + step["gap"]
-        end = begin + F.length(step["match"])
-        span = F.struct(begin.alias("start"), end.alias("end"), step["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
+    def blocks(all_steps: Column) -> Column:
+        last = F.floor(F.greatest(F.size(all_steps) - 1, F.lit(0)) / BLOCK_MATCHES).cast("int")
+        return F.transform(F.sequence(F.lit(0), last), lambda b: F.slice(all_steps, b * BLOCK_MATCHES + 1, BLOCK_MATCHES))
 
-    located = F.aggregate(F.filter(steps, lambda s: s["match"].isNotNull()), start, add, lambda state: state["spans"])
+    begin = lambda kind: F.struct(F.lit(0).alias("at"), F.array().cast(kind).alias("spans"))
+    spanned = lambda start, end, match: F.struct(start.alias("start"), end.alias("end"), match.alias("match"))
+
+    def add(state: Column, step: Column) -> Column:
+        start = state["at"] + step["gap"]
+        end = start + F.length(step["match"])
+        return F.struct(end.alias("at"), F.concat(state["spans"], F.array(spanned(start, end, step["match"]))).alias("spans"))
+
+    def append(state: Column, block: Column) -> Column:
+        moved = F.transform(block["spans"], lambda s: spanned(state["at"] + s["start"], state["at"] + s["end"], s["match"]))
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["spans"], F.array(moved)).alias("spans"))
+
+    span = "struct<start:int,end:int,match:string>"
+    # As the only element of an array, the steps are a value here; else each block would search the text again.
+    dealt = F.flatten(F.transform(F.array(steps), blocks))
+    within = F.transform(dealt, lambda block: F.aggregate(block, begin(f"array<{span}>"), add))
+    located = F.aggregate(within, begin(f"array<array<{span}>>"), append, lambda state: F.flatten(state["spans"]))
     if kind == "assign":
         located = F.filter(located, lambda s: F.length(F.regexp_extract(s["match"], ASSIGN, 2)) >= MIN_VALUE)
     rank = KINDS.index(kind)
@@ -79,6 +94,7 @@ def find_secrets(docs: DataFrame, scope_chars: int = SCOPE_CHARS) -> DataFrame:
 
     A NULL or empty text has no spans. Repeated rows come out as often as they
     went in, with equal spans. Rows without an id are scanned like any other.
+    Texts of any length are searched whole, in time that grows with their length.
     An empty table gives no rows. Other columns are ignored.
     """
     text = F.coalesce(docs["text"], F.lit(""))

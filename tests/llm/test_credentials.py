@@ -73,3 +73,10 @@ def test_long_endpoints_are_linked_by_their_end_and_their_inside(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = {r["doc_id"]: r["weak"] for r in c.find_secrets(docs).select("doc_id", c.joined(F.col("weak")).alias("weak")).collect()}
     assert found == {0: f"endpoint:0:{len(url)}", 1: f"endpoint:0:{len(texts[1])}", 2: f"endpoint:21:{len(texts[2])}", 3: ""}
+
+
+def test_a_text_with_very_many_matches(spark, monkeypatch):
+    monkeypatch.setattr(c, "BLOCK_MATCHES", 64)
+    text = ("0123456789abcdef01234567 é " * 20_000) + " token=abcdef"
+    (found,) = c.find_secrets(spark.createDataFrame([(1, text)], "doc_id long, text string")).collect()
+    assert sorted(map(tuple, found.base)) == plain_spans(text)
