@@ -5,8 +5,13 @@ pieces, at least one of them must then occur exactly. One pass over each text
 finds all exact piece hits with an Aho-Corasick automaton, and every hit is
 verified with Myers' bit-parallel edit distance around the place it points to.
 
+Short items occur by chance inside other words. So an end of an occurrence that
+cuts a word counts as an edit: an item too short for any edit must stand as whole
+words, and a long one may lose an end.
+
 The benchmark is the query set. It goes to the tasks in blocks of bounded size,
-each with its own pass over the corpus, so no broadcast grows with it.
+each with its own pass over the corpus, so neither a broadcast nor a task's memory
+grows with it.
 """
 
 from __future__ import annotations
@@ -19,14 +24,13 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmart.llm.common import persisted
+
 #: Edits allowed per character of an item: one in fifteen, so that pieces have about 15 characters.
 ERROR_RATE = 1 / 15
 
-#: Items shorter than this say too little to tell a leak with edits from chance: they must occur exactly, as whole words.
-MIN_EDITED_CHARS = 40
-
-#: Characters of benchmark text sent to the tasks at once.
-BLOCK_CHARS = 20_000_000
+#: Characters of benchmark text searched for in one pass; a task takes about 130 MB for them.
+BLOCK_CHARS = 2_000_000
 
 SPACE = re.compile(r"\s")
 
@@ -50,30 +54,36 @@ def pieces(item: str, errors: int) -> list[tuple[int, str]]:
     return [(a, item[a:b]) for a, b in zip(borders, borders[1:], strict=False)]
 
 
-def stands_alone(text: str, start: int, end: int) -> bool:
-    """Whether neither end of a stretch of ``text`` cuts a word."""
-    return not any(0 < at < len(text) and WORD.match(text[at - 1]) and WORD.match(text[at]) for at in (start, end))
+def cuts_word(text: str, at: int) -> int:
+    """1 if a border before character ``at`` of ``text`` would lie inside a word, else 0."""
+    return int(0 < at < len(text) and WORD.match(text[at - 1]) is not None and WORD.match(text[at]) is not None)
 
 
-def myers_search(masks: dict[str, int], size: int, text: str) -> tuple[int, int]:
-    """(fewest edits, end) over all places in ``text`` where a pattern of ``size`` characters may end.
+def myers_search(masks: dict[str, int], size: int, text: str, begin: int, stop: int, errors: int) -> tuple[int, int]:
+    """(fewest edits, end) of a pattern of ``size`` characters within ``text[begin:stop]``, with ``errors`` at most.
 
     ``masks`` has a bit for each position of the pattern where a character stands.
+    Without an occurrence, the edits are more than ``errors``. An end that cuts a word costs an edit.
     """
     full, top = (1 << size) - 1, 1 << (size - 1)
+    # What it costs to start at each place. Occurrences that start later would be too short.
+    starts = [cuts_word(text, at) for at in range(begin, min(begin + 2 * errors + 1, stop) + 1)]
     # Bits of the current column: where the distance rises (up) or falls (down) by one from row to row.
-    up, down, edits = full, 0, size
-    best, end = size, 0
-    for i, char in enumerate(text, 1):
+    up, down, edits = full, 0, size + starts[0]
+    best, end = errors + 1, begin
+    for i, char in enumerate(text[begin:stop], 1):
+        step = starts[i] - starts[i - 1] if i < len(starts) else 0
         match = masks.get(char, 0)
+        steady = match | down
+        if step < 0:
+            match |= 1
         same = (((match & up) + up) ^ up) | match
         rise, fall = down | (full & ~(same | up)), up & same
         edits += bool(rise & top) - bool(fall & top)
-        rise, fall = (rise << 1) & full, (fall << 1) & full
-        steady = match | down
+        rise, fall = (rise << 1) & full | (step > 0), (fall << 1) & full | (step < 0)
         up, down = fall | (full & ~(steady | rise)), rise & steady
-        if edits < best:
-            best, end = edits, i
+        if edits < best and (cost := edits + cuts_word(text, begin + i)) < best:
+            best, end = cost, begin + i
     return best, end
 
 
@@ -87,9 +97,9 @@ class Matcher:
         found: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             item = folded(text)
-            errors = int(len(item) * error_rate) if len(item) >= MIN_EDITED_CHARS else 0
+            errors = int(len(item) * error_rate)
             masks: dict[str, int] = {}
-            for i, char in enumerate(item if len(item) >= MIN_EDITED_CHARS else ""):
+            for i, char in enumerate(item if errors else ""):
                 masks[char] = masks.get(char, 0) | 1 << i
             for offset, piece in pieces(item, errors):
                 found.setdefault(piece, []).append((len(self.items), offset))
@@ -112,17 +122,13 @@ class Matcher:
                 if number in best and best[number][0] == 0 or tried.get(number) == start:
                     continue
                 tried[number] = start
-                if len(item) < MIN_EDITED_CHARS:  # its only piece is the whole item
-                    if stands_alone(text, start, start + len(item)):
-                        best[number] = (0, start, start + len(item))
-                    continue
-                if start >= 0 and text.startswith(item, start):
-                    best[number] = (0, start, start + len(item))
-                    continue
-                begin = max(0, start - errors)
-                edits, end = myers_search(masks, len(item), text[begin : start + len(item) + errors])
-                if edits <= errors and (number not in best or edits < best[number][0]):
-                    best[number] = (edits, max(0, start), begin + end)
+                stop = start + len(item)
+                if start >= 0 and text.startswith(item, start) and not cuts_word(text, start) and not cuts_word(text, stop):
+                    best[number] = (0, start, stop)
+                elif errors:
+                    edits, end = myers_search(masks, len(item), text, max(0, start - errors), min(len(text), stop + errors), errors)
+                    if edits <= errors and (number not in best or edits < best[number][0]):
+                        best[number] = (edits, max(0, start), end)
         return [(self.items[n][0], *found) for n, found in sorted(best.items())]
 
 
@@ -155,31 +161,34 @@ def _finder(docs: DataFrame, block: list[tuple], error_rate: float, kind: str) -
     return F.pandas_udf(find, kind).asNondeterministic()(docs["text"])
 
 
-def with_matches(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS) -> DataFrame:
-    """``docs`` with an array column ``benchmark_matches``, empty where a text holds no item."""
-    id_type = benchmark.schema["item_id"].dataType.simpleString()
-    columns = [_finder(docs, block, error_rate, _MATCHES.format(id=id_type)) for block in _blocks(benchmark, block_chars)]
-    empty = F.array().cast(_MATCHES.format(id=id_type))
-    return docs.withColumn("benchmark_matches", reduce(lambda a, b: F.concat(a, b), columns, empty))
+def _matched(docs: DataFrame, block: list[tuple], benchmark: DataFrame, error_rate: float) -> DataFrame:
+    """``docs`` with an array column ``benchmark_matches``, empty where a text holds no item of the block."""
+    kind = _MATCHES.format(id=benchmark.schema["item_id"].dataType.simpleString())
+    return docs.withColumn("benchmark_matches", _finder(docs, block, error_rate, kind))
 
 
-def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def find_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """One row per document and benchmark item found in it: the best occurrence.
 
     ``match_start`` and ``match_end`` are character positions in the text (the
     start is exact for matches without edits) and ``distance`` counts the edits,
-    at most ``error_rate`` per character of the item.
+    at most ``error_rate`` per character of the item. An end that cuts a word is an edit too.
 
-    NULL and empty texts match nothing, and neither do NULL and blank items. Items
-    under ``MIN_EDITED_CHARS`` match without edits and as whole words only. Repeated documents are reported each,
-    repeated items once. An empty table on either side gives no rows. Other
-    columns are ignored.
+    NULL and empty texts match nothing, and neither do NULL and blank items.
+    Repeated documents are reported each, repeated items once. An empty table on
+    either side gives no rows. Other columns are ignored.
     """
-    found = with_matches(docs.select("doc_id", "text"), benchmark, error_rate)
-    return found.select("doc_id", F.explode("benchmark_matches").alias("m")).select("doc_id", "m.*")
+    texts = docs.select("doc_id", "text")
+    found = [_matched(texts, block, benchmark, error_rate) for block in _blocks(benchmark, block_chars)]
+    found = found or [_matched(texts.limit(0), [], benchmark, error_rate)]
+    return reduce(DataFrame.union, [f.select("doc_id", F.explode("benchmark_matches").alias("m")).select("doc_id", "m.*") for f in found])
 
 
-def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE) -> DataFrame:
+def without_leaks(docs: DataFrame, benchmark: DataFrame, error_rate: float = ERROR_RATE, block_chars: int = BLOCK_CHARS) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    packed = docs.select(docs["text"].alias("text"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
-    return with_matches(packed, benchmark, error_rate).where(F.size("benchmark_matches") == 0).select("row.*")
+    kept = docs.select(docs["text"].alias("text"), F.struct(*[docs[f"`{c}`"] for c in docs.columns]).alias("row"))
+    for number, block in enumerate(_blocks(benchmark, block_chars)):
+        # Stored between the passes, so that a task has one block in memory at a time.
+        kept = persisted(kept, "clean-so-far") if number else kept
+        kept = _matched(kept, block, benchmark, error_rate).where(F.size("benchmark_matches") == 0).drop("benchmark_matches")
+    return kept.select("row.*")

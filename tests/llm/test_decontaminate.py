@@ -4,14 +4,15 @@ from starmart.llm import decontaminate as d
 
 
 def edit_search(pattern, text):
-    """Fewest edits of ``pattern`` against any stretch of ``text``, by the plain table."""
-    row = [0] * (len(text) + 1)
+    """Fewest edits of ``pattern`` against any stretch of ``text``, by the plain table; an end that cuts a word is one."""
+    cut = [int(0 < i < len(text) and text[i - 1].isalnum() and text[i].isalnum()) for i in range(len(text) + 1)]
+    row = cut
     for i, p in enumerate(pattern, 1):
-        new = [i]
+        new = [i + cut[0]]
         for j, t in enumerate(text, 1):
             new.append(min(row[j] + 1, new[-1] + 1, row[j - 1] + (p != t)))
         row = new
-    return min(row)
+    return min(cost + c for cost, c in zip(row, cut, strict=True))
 
 
 def masks(pattern):
@@ -23,10 +24,12 @@ def masks(pattern):
 
 def test_bit_parallel_distance_equals_the_plain_table():
     rng = random.Random(1)
-    for _ in range(300):
-        pattern = "".join(rng.choices("abc", k=rng.randint(1, 70)))
-        text = "".join(rng.choices("abc", k=rng.randint(0, 90)))
-        assert d.myers_search(masks(pattern), len(pattern), text)[0] == min(edit_search(pattern, text), len(pattern))
+    for _ in range(400):
+        pattern = "".join(rng.choices("abc ", k=rng.randint(1, 70)))
+        text = "".join(rng.choices("abc ", k=rng.randint(0, 90)))
+        errors = len(pattern) - 1  # all but nothing in common, so that every place is a start
+        found = d.myers_search(masks(pattern), len(pattern), text, 0, len(text), errors)[0]
+        assert found == min(edit_search(pattern, text), len(pattern))
 
 
 def edited(text, edits, rng):
@@ -76,22 +79,35 @@ def test_leaks_in_odd_documents(spark, odd_docs, no_docs):
     assert d.find_leaks(docs, nothing).count() == 0 and d.without_leaks(docs, nothing).count() == docs.count()
 
 
-def test_blocks_of_items_find_the_same(spark):
+def test_all_pairs_of_documents_and_items(spark):
+    """Against the plain table for every pair, with items of any length in one block and in several."""
     rng = random.Random(4)
-    items = [(n, "".join(rng.choices("abcdefgh ", k=80)).strip().ljust(60, "z")) for n in range(12)]
+    word = lambda: "".join(rng.choices("abcde", k=rng.randint(1, 6)))
+    items = [(n, " ".join(word() for _ in range(rng.choice([1, 2, 3, 5, 8, 12, 20])))) for n in range(40)]
+    texts = []
+    for _ in range(60):
+        parts = [edited(item, rng.choice([0, 0, 1, 2, 4]), rng).replace("#", rng.choice("x ")) or "x" for _, item in rng.sample(items, 3)]
+        texts.append(rng.choice([" ", "", " and "]).join(parts))
+    expected = {
+        (n, i): cost for n, text in enumerate(texts) for i, item in items if (cost := edit_search(item.strip(), text)) <= len(item.strip()) // 15
+    }
+    assert {len(items[i][1]) // 15 for _, i in expected} >= {0, 1, 2} and set(expected.values()) >= {0, 1, 2}
     bench = spark.createDataFrame(items, "item_id long, text string")
-    docs = spark.createDataFrame([(n, f"before {text} after {items[0][1]}") for n, text in items], "doc_id long, text string")
-    one, many = (d.with_matches(docs, bench, block_chars=size).selectExpr("doc_id", "inline(benchmark_matches)") for size in (10**6, 200))
-    assert sorted(map(tuple, one.collect())) == sorted(map(tuple, many.collect())) and one.count() == 23
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    for block_chars in (10**6, sum(len(t) for _, t in items) // 3 + 1):
+        found = d.find_leaks(docs, bench, block_chars=block_chars).collect()
+        assert {(r.doc_id, r.item_id): r.distance for r in found} == expected and len(found) == len(expected)
+        clean = {r.doc_id for r in d.without_leaks(docs, bench, block_chars=block_chars).collect()}
+        assert clean == set(range(len(texts))) - {n for n, _ in expected}
 
 
-def test_short_items_match_exactly_and_as_whole_words(spark):
+def test_short_items_stand_as_whole_words(spark):
     """The items and texts are made up."""
-    items = [(1, "Who wrote it?"), (2, " art "), (3, "何年ですか"), (4, " \n\u00a0"), (5, "x" * 39)]
-    texts = ["So: who\nwrote it? Nobody", "Who wrote if?", "start, artful", "start of Art.", "art", "それは何年ですかと", "x" * 40, "x" * 38 + "y", f"({'X' * 39})", " \n\u00a0"]
+    items = [(1, "Who wrote it?"), (2, " art "), (3, "何年ですか"), (4, " \n\u00a0"), (5, "x" * 14)]
+    texts = ["So: who\nwrote it? Nobody", "Who wrote if?", "start, artful", "start of Art.", "art", "それは何年ですかと", "x" * 15, "x" * 13 + "y", f"({'X' * 14})", " \n\u00a0"]
     bench = spark.createDataFrame(items, "item_id long, text string")
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     found = sorted(map(tuple, d.find_leaks(docs, bench).collect()))
-    assert found == [(0, 1, 0, 4, 17), (3, 2, 0, 9, 12), (4, 2, 0, 0, 3), (5, 3, 0, 3, 8), (8, 5, 0, 1, 40)]
+    assert found == [(0, 1, 0, 4, 17), (3, 2, 0, 9, 12), (4, 2, 0, 0, 3), (5, 3, 0, 3, 8), (8, 5, 0, 1, 15)]
     assert [r["doc_id"] for r in d.without_leaks(docs, bench).sort("doc_id").collect()] == [1, 2, 6, 7, 9]
     assert d.find_leaks(docs, bench.where("item_id = 4")).count() == 0
