@@ -30,6 +30,9 @@ PAGES, BATCH, STEPS = 1500, 24, 260
 #: Pages are labelled together up to this many blocks, padding included.
 BLOCKS_AT_ONCE = 16_384
 
+#: Blocks of one page that are turned into features together.
+FEATURES_AT_ONCE = 4096
+
 
 @lru_cache(maxsize=200_000)
 def _bucket(word: str, size: int) -> int:
@@ -118,19 +121,49 @@ class BlockLabeller:
         flat = given.reshape(-1, 4 * HIDDEN)
         return {f"{way}_in": x.reshape(-1, INPUTS).T @ flat, f"{way}_state": of_state, f"{way}_bias": flat.sum(axis=0)}
 
-    def scores(self, pages: list[np.ndarray]) -> list[np.ndarray]:
+    def scores(self, pages: list[list[tuple]]) -> list[np.ndarray]:
         """The log odds of being main text for every block of every page."""
         out: list[np.ndarray] = [np.zeros(0, np.float32)] * len(pages)
         order = sorted((i for i, p in enumerate(pages) if len(p)), key=lambda i: len(pages[i]))
         while order:
-            longest = len(pages[order[-1]])
-            group, order = order[-max(1, BLOCKS_AT_ONCE // longest) :], order[: -max(1, BLOCKS_AT_ONCE // longest)]
-            x, mask = _padded([pages[i] for i in group])
-            odds = self._forward(x, mask)[0]
-            for column, i in enumerate(group):
-                out[i] = odds[: len(pages[i]), column]
+            at_once = max(1, BLOCKS_AT_ONCE // len(pages[order[-1]]))
+            group, order = order[-at_once:], order[:-at_once]
+            for i, odds in zip(group, self._label([pages[i] for i in group]), strict=True):
+                out[i] = odds
         return out
 
+    def _label(self, pages: list[list[tuple]]) -> list[np.ndarray]:
+        """The log odds for a few pages, without the records that training needs.
+
+        Blocks are turned into features a part at a time, and only what the LSTMs
+        take from them is kept. Both run at once, the second from the end of each page.
+        """
+        w, longest = self.weights, max(map(len, pages))
+        taken = np.concatenate([w["forward_in"], w["backward_in"], w["out_in"][:, None]], axis=1)
+        bias = np.concatenate([w["forward_bias"], w["backward_bias"], w["out_bias"]])
+        # The three gates use the logistic function, which is a tanh of half the input.
+        half = np.repeat(np.array([0.5, 0.5, 0.5, 1], np.float32), HIDDEN)
+        gates, direct = np.zeros((longest, 2, len(pages), 4 * HIDDEN), np.float32), []
+        for column, page in enumerate(pages):
+            direct.append(np.zeros(len(page), np.float32))
+            for at in range(0, len(page), FEATURES_AT_ONCE):
+                given = features(page[at : at + FEATURES_AT_ONCE]) @ taken + bias
+                end = at + len(given)
+                gates[at:end, 0, column] = given[:, : 4 * HIDDEN] * half
+                gates[len(page) - end : len(page) - at, 1, column] = given[::-1, 4 * HIDDEN : -1] * half
+                direct[column][at:end] = given[:, -1]
+        recurrent = np.stack([w["forward_state"], w["backward_state"]]) * half
+        state = cell = np.zeros((2, len(pages), HIDDEN), np.float32)
+        voted = np.zeros((longest, 2, len(pages)), np.float32)
+        votes = w["out_state"].reshape(2, 1, HIDDEN)
+        for t in range(longest):
+            z = np.tanh(gates[t] + state @ recurrent)
+            let_in, forget, let_out = (z[..., i * HIDDEN : (i + 1) * HIDDEN] * 0.5 + 0.5 for i in range(3))
+            cell = forget * cell + let_in * z[..., 3 * HIDDEN :]
+            state = let_out * np.tanh(cell)
+            voted[t] = (state * votes).sum(axis=2)
+        return [odds + voted[: len(odds), 0, c] + voted[: len(odds), 1, c][::-1] for c, odds in enumerate(direct)]
+
     def _forward(self, x: np.ndarray, mask: np.ndarray) -> tuple[np.ndarray, np.ndarray, list, list]:
         ahead, kept_ahead = self._run("forward", x, mask)
         back, kept_back = self._run("backward", x, mask)
@@ -151,7 +184,7 @@ class BlockLabeller:
     def train(self, seed: int = 1, steps: int = STEPS) -> BlockLabeller:
         """Adam on pages composed for the purpose."""
         rng = np.random.default_rng(seed)
-        examples = [_example(rng) for _ in range(PAGES)]
+        examples = [(features(page), labels) for page, labels in (example_page(rng) for _ in range(PAGES))]
         first = {k: np.zeros_like(w) for k, w in self.weights.items()}
         second = {k: np.zeros_like(w) for k, w in self.weights.items()}
         for step in range(1, steps + 1):
@@ -168,10 +201,11 @@ class BlockLabeller:
         return self
 
 
-def _example(rng: np.random.Generator) -> tuple[np.ndarray, list[bool]]:
+def example_page(rng: np.random.Generator) -> tuple[list[tuple], list[bool]]:
+    """The blocks of a composed page, and which of them are main text."""
     page, main = sample_page(rng)
     found = blocks(page)
-    return features(found), [text in main for _, text, _ in found]
+    return found, [text in main for _, text, _ in found]
 
 
 def _padded(pages: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
@@ -191,7 +225,7 @@ def trained_labeller() -> BlockLabeller:
 def main_texts(pages: list[str | None], labeller: BlockLabeller) -> list[str]:
     """The main text of each page: its main blocks joined by one space."""
     found = [blocks(page or "") for page in pages]
-    scores = labeller.scores([features(page) for page in found])
+    scores = labeller.scores(found)
     return [" ".join(text for (_, text, _), s in zip(page, own, strict=True) if s > 0) for page, own in zip(found, scores, strict=True)]
 
 
@@ -204,6 +238,7 @@ def extract_main_text(pages: DataFrame, labeller: BlockLabeller | None = None, a
     NULL and empty html, and pages without main text, give an empty text.
     Repeated rows give equal results, rows without an id or url are extracted
     like any other, and an empty table gives no rows. Other columns are ignored.
+    Pages of any length are read whole; time and memory grow with the length.
     """
     model = pages.sparkSession.sparkContext.broadcast(labeller or trained_labeller())
 

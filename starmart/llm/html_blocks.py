@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from functools import lru_cache
 
 #: A comment, a declaration, or a tag with its attributes.
@@ -25,6 +26,9 @@ VOID = {"area", "base", "br", "col", "embed", "hr", "img", "input", "link", "met
 #: Elements that the next one of their kind ends, up to the container named.
 SELF_CLOSING = {"li": {"ul", "ol"}, "dt": {"dl"}, "dd": {"dl"}, "tr": {"table"}, "td": {"tr"}, "th": {"tr"}, "option": {"select"}}
 
+#: Elements nested deeper than this count as part of the one around them.
+MAX_DEPTH = 100
+
 _CLOSERS = {name: re.compile(f"</{name}", re.I) for name in SKIPPED}
 
 
@@ -39,9 +43,12 @@ def blocks(page: str) -> list[tuple[tuple[tuple[str, ...], ...], str, float]]:
     """(tag path, text, share of the text inside links) of each non-empty block, in page order.
 
     Character references are decoded and white space becomes single spaces.
-    Unclosed and wrongly nested tags are tolerated.
+    Unclosed and wrongly nested tags are tolerated. No text is lost to deep
+    nesting, and time grows with the length of the page.
     """
     found, stack = [], []  # the stack has (tag name, labels)
+    deeper: Counter[str] = Counter()  # open elements beyond the depth, by name
+    last = page.rfind(">") + 1  # what opens after it isn't markup
     parts: list[str] = []
     linked, in_link, at = 0, 0, 0
 
@@ -53,12 +60,14 @@ def blocks(page: str) -> list[tuple[tuple[tuple[str, ...], ...], str, float]]:
         parts.clear()
         linked = 0
 
-    while match := MARKUP.search(page, at):
+    while match := MARKUP.search(page, at, last):
         if match.start() > at:
             parts.append(page[at : match.start()])
             linked += in_link and match.start() - at
         at = match.end()
         if match[2] is None:
+            if match[0].startswith("<!--") and not match[0].endswith(("-->", "--!>")):
+                at = len(page)  # a comment without an end
             continue
         name, closing = match[2].lower(), match[1] == "/"
         if name == "br":
@@ -66,7 +75,9 @@ def blocks(page: str) -> list[tuple[tuple[tuple[str, ...], ...], str, float]]:
             continue
         if name not in INLINE:
             flush()
-        if closing:
+        if closing and deeper[name]:
+            deeper[name] -= 1
+        elif closing:
             if any(open_name == name for open_name, _ in stack):
                 while stack.pop()[0] != name:
                     pass
@@ -76,7 +87,10 @@ def blocks(page: str) -> list[tuple[tuple[tuple[str, ...], ...], str, float]]:
             parts.append(" ")
         elif name not in VOID and not match[3].endswith("/"):
             _close_before(name, stack)
-            stack.append((name, labels(name, match[3])))
+            if len(stack) < MAX_DEPTH:
+                stack.append((name, labels(name, match[3])))
+            else:
+                deeper[name] += 1
         in_link = any(open_name == "a" for open_name, _ in stack) if name == "a" or name not in INLINE else in_link
     parts.append(page[at:])
     flush()

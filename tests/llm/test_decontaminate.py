@@ -24,12 +24,13 @@ def masks(pattern):
 
 def test_bit_parallel_distance_equals_the_plain_table():
     rng = random.Random(1)
-    for _ in range(400):
+    for _ in range(600):
         pattern = "".join(rng.choices("abc ", k=rng.randint(1, 70)))
-        text = "".join(rng.choices("abc ", k=rng.randint(0, 90)))
-        errors = len(pattern) - 1  # all but nothing in common, so that every place is a start
+        errors = len(pattern) * 2 // 5
+        # A window is as long as an occurrence with all errors before, in or after it.
+        text = "".join(rng.choices("abc ", k=rng.randint(0, len(pattern) + 2 * errors)))
         found = d.myers_search(masks(pattern), len(pattern), text, 0, len(text), errors)[0]
-        assert found == min(edit_search(pattern, text), len(pattern))
+        assert min(found, errors + 1) == min(edit_search(pattern, text), errors + 1)
 
 
 def edited(text, edits, rng):

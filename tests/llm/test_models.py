@@ -1,12 +1,14 @@
 import os
 import random
+import time
+from html.parser import HTMLParser
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.llm import language, quality, queries
-from starmart.llm.block_labeller import BlockLabeller, _example, _padded, extract_main_text, main_texts, trained_labeller
+from starmart.llm.block_labeller import BlockLabeller, _padded, example_page, extract_main_text, features, main_texts, trained_labeller
 from starmart.llm.html_blocks import blocks
 
 
@@ -19,8 +21,8 @@ def test_blocks_of_broken_markup():
 
 def test_gradients_equal_differences():
     rng = np.random.default_rng(5)
-    model, made = BlockLabeller(3), [_example(rng) for _ in range(3)]
-    x, mask = _padded([page for page, _ in made])
+    model, made = BlockLabeller(3), [example_page(rng) for _ in range(3)]
+    x, mask = _padded([features(page) for page, _ in made])
     main = np.zeros(mask.shape, bool)
     for column, (_, labels) in enumerate(made):
         main[: len(labels), column] = labels
@@ -35,20 +37,73 @@ def test_gradients_equal_differences():
         assert slopes[name][at] == pytest.approx((losses[0] - losses[1]) / 0.02, rel=0.02, abs=1e-4)
 
 
+def test_labelling_equals_the_forward_pass_of_training():
+    rng, model = np.random.default_rng(6), trained_labeller()
+    pages = [example_page(rng)[0] for _ in range(5)]
+    x, mask = _padded([features(page) for page in pages])
+    odds = model._forward(x, mask)[0]
+    for column, found in enumerate(model.scores([*pages, []])[:-1]):
+        np.testing.assert_allclose(found, odds[: len(found), column], atol=1e-3)
+
+
 def test_labeller_on_layouts_it_has_not_seen():
     rng, model, wrong, total = np.random.default_rng(77), trained_labeller(), 0, 0
     for _ in range(150):
-        page, labels = _example(rng)
+        page, labels = example_page(rng)
         wrong += int(((model.scores([page])[0] > 0) != np.array(labels)).sum())
         total += len(labels)
     assert wrong / total < 0.01
 
 
+class ArticleText(HTMLParser):
+    """The text inside ``article`` elements, by the standard library's parser."""
+
+    def __init__(self):
+        super().__init__(convert_charrefs=True)
+        self.depth, self.skipped, self.parts = 0, 0, []
+
+    def handle_starttag(self, tag, attrs):
+        self.depth += tag == "article"
+        self.skipped += tag in ("script", "style")
+        if tag not in ("b", "i", "a", "em", "strong", "span"):
+            self.parts.append(" ")
+
+    def handle_endtag(self, tag):
+        self.handle_starttag("/" + tag if tag not in ("b", "i", "a", "em", "strong", "span") else tag, [])
+        self.depth -= tag == "article"
+        self.skipped -= tag in ("script", "style")
+
+    def handle_data(self, data):
+        if self.depth and not self.skipped:
+            self.parts.append(data)
+
+
 def test_articles_of_all_pages(spark, sf001):
-    pages = spark.read.parquet(f"{sf001}/pages.parquet")
-    inside = F.regexp_extract("html", "(?s)<article>(.*)</article>", 1)
-    for r in extract_main_text(pages).join(pages.select("page_id", inside.alias("article")), "page_id").collect():
-        assert r["text"] == " ".join(text for _, text, _ in blocks(r["article"])) and r["n_chars"] == len(r["text"])
+    pages = spark.read.parquet(f"{sf001}/pages.parquet").where("html LIKE '%<article>%</article>%'")
+    compared = 0
+    for r in extract_main_text(pages).join(pages.select("page_id", "html"), "page_id").collect():
+        parser = ArticleText()
+        parser.feed(r["html"])
+        assert r["text"] == " ".join("".join(parser.parts).split()) and r["n_chars"] == len(r["text"])
+        compared += 1
+    assert compared > 100
+
+
+@pytest.mark.parametrize("kind", ["unclosed tags", "nested elements", "short paragraphs", "open quotes"])
+def test_very_long_pages(kind):
+    """Two million characters of markup made up to be hard to read."""
+    page = {
+        "unclosed tags": "<p>kept</p>" + "<a " * 700_000,
+        "nested elements": "<div>" * 180_000 + "kept" + "</div>" * 180_000 + "<p>after</p>",
+        "short paragraphs": "<p>a word</p>" * 150_000,
+        "open quotes": "<p>kept</p>" + "<a href='x>" * 90_001 + "<b title=\"y>" * 90_001,
+    }[kind]
+    started = time.monotonic()
+    found = blocks(page)
+    assert len(trained_labeller().scores([found])[0]) == len(found)
+    assert time.monotonic() - started < 60
+    assert found[0][1] in ("kept", "a word") and max(len(path) for path, _, _ in found) <= 100
+    assert kind != "nested elements" or [text for _, text, _ in found] == ["kept", "after"]
 
 
 def test_odd_pages(spark):
