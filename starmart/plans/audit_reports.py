@@ -107,7 +107,7 @@ def foreign_key_audit(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
-def _off_calendar(key: str) -> Column:
+def off_calendar(key: str) -> Column:
     """A date key that is not the midnight of a calendar day; such keys need no lookup."""
     first, last = ((day - dt.date(1970, 1, 1)).days * 86400 for day in (CALENDAR_START, CALENDAR_END))
     return F.col(key).isNotNull() & ~(F.col(key).between(first, last) & (F.col(key) % 86400 == 0))
@@ -120,7 +120,7 @@ def _column_rules(df: DataFrame, table: str) -> DataFrame:
         (f"len_{table}_{c}", "length", F.count_if(audits.over_length(c, n))) for c, n in LENGTH_SPEC.get(table, {}).items()
     ]
     if table == FACTS:
-        entries += [(f"fk_{d}_date", "foreign_key", F.count_if(_off_calendar(f"{d}_date_key"))) for d in ("dob", "reg")]
+        entries += [(f"fk_{d}_date", "foreign_key", F.count_if(off_calendar(f"{d}_date_key"))) for d in ("dob", "reg")]
     return _listed(df, entries)
 
 

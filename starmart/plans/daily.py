@@ -75,6 +75,21 @@ def gate(staging: DataFrame) -> tuple[list[str], int]:
     return list(row.failed_checks), int(row.audit_failures)
 
 
+def load_dimensions(wh: Warehouse, staging: DataFrame, as_of: dt.datetime, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> None:
+    """Load audited rows into the three dimensions, as the load of the day of ``as_of``."""
+    load, own = as_of.date(), [as_of.date()]
+    wh.write("dim_users", star.changed_users(wh.read("dim_users", own), staging, as_of), load)
+    wh.write("dim_locations", star.load_locations(wh.read("dim_locations", own), staging, audit=False), load)
+    wh.write("dim_dates", star.new_dates(wh.read("dim_dates", own), start, end), load)
+
+
+def load_fact(wh: Warehouse, staging: DataFrame, as_of: dt.datetime, start: dt.date = CALENDAR_START, end: dt.date = CALENDAR_END) -> None:
+    """Load the facts of audited rows, once the dimensions hold them."""
+    known = wh.read(FACT, [as_of.date()])
+    facts = star.load_facts(known, wh.read("dim_locations"), wh.read("dim_dates"), staging, as_of, audit=False, start=start, end=end)
+    wh.write(FACT, facts, as_of.date())
+
+
 def run_daily_load(
     spark: SparkSession,
     wh: Warehouse,
@@ -107,19 +122,13 @@ def run_daily_load(
             result.status = "refused"
             log.warning("batch %s refused: checks %s, %d rows break load rules", batch_date, failed, audit_failures)
             return result
-        load, own = as_of.date(), [as_of.date()]
-        result.load_date = load
+        result.load_date = as_of.date()
         # The gate has audited every staged value the loads use.
-        wh.write("dim_users", star.changed_users(wh.read("dim_users", own), staging, as_of), load)
-        wh.write("dim_locations", star.load_locations(wh.read("dim_locations", own), staging, audit=False), load)
-        wh.write("dim_dates", star.new_dates(wh.read("dim_dates", own), start, end), load)
+        load_dimensions(wh, staging, as_of, start, end)
         if stop_before_fact:
             result.status = "stopped"
             raise RunStopped(f"stopped after the dimensions of batch {batch_date}")
-        facts = star.load_facts(
-            wh.read(FACT, own), wh.read("dim_locations"), wh.read("dim_dates"), staging, as_of, audit=False, start=start, end=end
-        )
-        wh.write(FACT, facts, load)
+        load_fact(wh, staging, as_of, start, end)
         result.status = "loaded"
         return result
     except RunStopped:

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.schema import WAREHOUSE_TABLES, columns, ddl
-from starmart.session import child_names
+from starmart.session import child_names, state_root
 
 #: Tables whose rows a later load replaces, with the key that names them.
 REPLACED = {"dim_users": "user_uuid"}
@@ -47,7 +47,7 @@ class Warehouse:
         before = self.spark.createDataFrame([], ddl(fields)) if before is None else before.select(*[F.col(c).cast(t).alias(c) for c, t in fields])
         if not self.loads(name):
             return before
-        loaded = self.spark.read.schema(ddl(fields) + ", load_date date").parquet(self.path(name))
+        loaded = self._loaded(name)
         if without:
             loaded = loaded.where(~F.col("load_date").isin(without))
         if name in REPLACED:
@@ -66,6 +66,27 @@ class Warehouse:
         typed = self._typed(name, rows, "load_date").hint("rebalance", "load_date")
         typed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("load_date").parquet(self.path(name))
 
+    def correct(self, name: str, key: str, keys: DataFrame, rows: DataFrame) -> None:
+        """Replace all loaded rows of some keys by ``rows``, which have a ``load_date`` each.
+
+        Only the partitions in which a row differs are written again.
+        """
+        state_root(self.spark)
+        rows = self._typed(name, rows, "load_date").checkpoint()
+        loaded = self._loaded(name)
+        theirs = loaded.join(keys, key, "left_semi").select(*rows.columns)  # rows are compared by position
+        differing = theirs.subtract(rows).unionByName(rows.subtract(theirs)).select(key, "load_date").checkpoint()
+        touched = [r.load_date for r in differing.select("load_date").distinct().collect()]  # one per load
+        changed, concerned = differing.select(key).distinct(), F.col("load_date").isin(touched)
+        result = loaded.where(concerned).join(changed, key, "left_anti").unionByName(rows.where(concerned).join(changed, key, "left_semi"))
+        left = {r.load_date for r in result.select("load_date").distinct().collect()}
+        self.write_loads(name, result)
+        for load_date in set(touched) - left:
+            self.write(name, rows.limit(0), load_date)
+
+    def _loaded(self, name: str) -> DataFrame:
+        return self.spark.read.schema(ddl(WAREHOUSE_TABLES[name]) + ", load_date date").parquet(self.path(name))
+
     def _typed(self, name: str, rows: DataFrame, *more: str) -> DataFrame:
         return rows.select(*[F.col(c).cast(t).alias(c) for c, t in WAREHOUSE_TABLES[name]], *more)
 
