@@ -15,6 +15,18 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+#: Rows that one side of a join may have to be broadcast. A broadcast passes through Spark's driver.
+BROADCAST_ROWS = 100_000
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """``rows`` as a side of joins: if they are many, they are shuffled and never broadcast.
+
+    Spark guesses the size of a few columns from that of the compressed file, so
+    it would broadcast millions of keys as if they were a few megabytes.
+    """
+    return rows.hint("merge") if rows.count() > BROADCAST_ROWS else rows
+
 
 def _key_match(left: DataFrame, right: DataFrame, pairs: list[tuple[str, str]]) -> Column:
     return reduce(lambda a, b: a & b, [left[lk] == right[rk] for lk, rk in pairs])
@@ -59,8 +71,9 @@ def new_keys_only(source: DataFrame, target: DataFrame, keys: list[str], null_sa
     """Source rows whose key no target row holds: ON CONFLICT DO NOTHING.
 
     NULL never matches unless ``null_safe``, which treats NULL parts as equal.
+    The distinct keys are shuffled already, so they are not broadcast as well.
     """
-    existing = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct()
+    existing = target.select(*[F.col(k).alias(f"_t_{k}") for k in keys]).distinct().hint("merge")
     if null_safe:
         cond = reduce(lambda a, b: a & b, [source[k].eqNullSafe(existing[f"_t_{k}"]) for k in keys])
     else:
@@ -71,8 +84,9 @@ def new_keys_only(source: DataFrame, target: DataFrame, keys: list[str], null_sa
 def within_batch(stored: DataFrame, batch: DataFrame, keys: list[str]) -> DataFrame:
     """The stored rows whose key the batch holds.
 
-    Spark broadcasts the keys of a small batch, by its stored size. The stored
-    table is then filtered where it is read, and only what is left gets shuffled.
+    Spark broadcasts the keys of a small batch. The stored table is then filtered
+    where it is read, and only what is left gets shuffled. Pass a batch that may be
+    large through :func:`sized`.
     """
     return stored.join(batch.select(*keys), keys, "left_semi")
 

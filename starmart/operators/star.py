@@ -91,7 +91,7 @@ def audit_user_source(staged: DataFrame) -> None:
 
 def changed_users(users: DataFrame, staged: DataFrame, as_of: dt.datetime) -> DataFrame:
     """Only the rows of users that one staged batch overwrites or adds: all that a load has to write."""
-    matched = users.join(staged.select(F.col("uuid").alias("user_uuid")), "user_uuid", "left_semi")
+    matched = merge.within_batch(users, merge.sized(staged.select(F.col("uuid").alias("user_uuid"))), ["user_uuid"])
     return load_users(matched, staged, as_of, audit=False)
 
 
@@ -130,7 +130,7 @@ def new_locations(locations: DataFrame, staged: DataFrame, null_safe_keys: bool
         every = merge.first_per_key(rows, ADDRESS_KEY, ["uuid"], cols)
         return merge.new_keys_only(every, locations, ADDRESS_KEY, null_safe=True).select(*cols)
     complete = merge.first_per_key(rows.where(has_address()), ADDRESS_KEY, ["uuid"], cols)
-    fresh = merge.new_keys_only(complete, merge.within_batch(locations, rows, ADDRESS_KEY), ADDRESS_KEY)
+    fresh = merge.new_keys_only(complete, merge.within_batch(locations, merge.sized(rows), ADDRESS_KEY), ADDRESS_KEY)
     partial = rows.where(~has_address())
     return fresh.select(*cols).unionByName(partial)
 
@@ -194,6 +194,7 @@ def new_facts(
     counts years from registration to ``as_of`` instead. ``null_safe_keys``
     lets an address with a NULL part match a location holding the same NULL.
     """
+    staged = merge.sized(staged)
     usable = locations if null_safe_keys else merge.within_batch(locations.where(has_address()), staged, ADDRESS_KEY)
     loc = usable.groupBy(*ADDRESS_KEY).agg(F.min("location_key").alias("location_key"))
     in_calendar = (F.col("full_date") >= F.lit(start)) & (F.col("full_date") <= F.lit(end))
@@ -215,7 +216,7 @@ def new_facts(
     )
     one = merge.first_per_key(matched, ["uuid"], ["location_key", "dob", "reg"], ["uuid", "location_key", "dob", "reg", "dob_date_key", "reg_date_key"])
     known = merge.within_batch(facts.select(F.col("user_uuid").alias("uuid")), staged, ["uuid"])
-    fresh = one.join(known.distinct(), "uuid", "left_anti")
+    fresh = one.join(known.distinct().hint("merge"), "uuid", "left_anti")  # both sides are shuffled by uuid already
     as_of_day = F.lit(as_of.date())
     age = completed_years("dob", "reg")
     years = completed_years("reg", as_of_day) if registered_years_to_as_of else age

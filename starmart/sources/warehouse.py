@@ -17,6 +17,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators import merge
 from starmart.schema import WAREHOUSE_TABLES, columns, ddl
 from starmart.session import child_names, state_root
 
@@ -52,7 +53,7 @@ class Warehouse:
             loaded = loaded.where(~F.col("load_date").isin(without))
         if name in REPLACED:
             key = REPLACED[name]
-            newest = loaded.groupBy(key).agg(F.max("load_date").alias("load_date"))
+            newest = merge.sized(loaded.select(key, "load_date")).groupBy(key).agg(F.max("load_date").alias("load_date"))
             loaded = loaded.join(newest, [key, "load_date"], "left_semi")
             before = before.join(newest, key, "left_anti")
         return before.select(*columns(fields)).unionByName(loaded.select(*columns(fields)))

@@ -6,6 +6,7 @@ import pytest
 
 from starmart.operators import calendar, checks, quality, star
 from starmart.schema import STAGING_USERS, ddl
+from starmart.sources.warehouse import Warehouse
 
 STAGING = ddl(STAGING_USERS)
 B = dt.date(2026, 6, 1)
@@ -183,3 +184,16 @@ def test_checks_on_all_batches_at_once_agree_with_single_batches(spark, sf0001,
     together = verdicts()
     monkeypatch.setattr(checks, "lateral_statement", lambda *_: "SELECT no_such_column")
     assert together == verdicts() and len(together) == len(dates) * len(rules)
+
+
+def test_keys_of_a_large_load_are_shuffled_not_broadcast(spark, scratch):
+    batch = staged(spark, [row("")]).drop("uuid").crossJoin(spark.range(150_000).selectExpr("md5(string(id)) AS uuid"))
+    wh = Warehouse(spark, scratch)
+    batch = wh.replace_staging(batch)
+    wh.write("dim_users", star.changed_users(wh.read("dim_users"), batch, AS_OF), B)
+    changed = star.changed_users(wh.read("dim_users"), batch, AS_OF)
+    known = wh.read("dim_users").select("user_uuid")
+    new = star.new_facts(known, wh.read("dim_locations"), calendar.calendar(spark), batch, AS_OF)
+    broadcasts = [f._jdf.queryExecution().executedPlan().toString().count("BroadcastHashJoin") for f in (known, changed, new)]
+    assert broadcasts == [0, 0, 2]  # the two calendar lookups
+    assert (known.count(), changed.count(), new.count()) == (150_000, 150_000, 0)
